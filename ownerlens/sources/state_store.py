@@ -124,10 +124,8 @@ class StateStore:
             paths = [r["path"] for r in self._manifest().where(F.col("table") == table)
                      .select("path").distinct().collect()]
             out = self._empty(table)
-            if paths:
-                out = out.unionByName(conform(self._read(table, paths[0]) if len(paths) == 1
-                                              else self.spark.read.schema(SCHEMAS[table])
-                                              .parquet(*paths), table))
+            for path in sorted(paths):
+                out = out.unionByName(conform(self._read(table, path), table))
             return out
         v = self.versions().get(table)
         if v is not None:

@@ -34,7 +34,8 @@ def relative_paths(df: DataFrame, root: str) -> DataFrame:
 
 def _file_stream(spark: SparkSession, folder: str, glob: str | None,
                  max_files: int | None) -> DataFrame:
-    r = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    r = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+         .option("recursiveFileLookup", "true"))
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files:
