@@ -171,3 +171,39 @@ def fetch_target_choice(search_results: DataFrame, entries: DataFrame,
     return j.select("company_id", "hit_pos", "hit_tier", "entry_pos", "entry_label", "entry_tier",
                     (F.col("hit_pos").isNotNull() & F.col("entry_pos").isNotNull())
                     .alias("fetchable"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+BEST_LIST_ENTRY_SQL = """
+WITH t AS (
+  SELECT company_id, pos, label,
+    CASE """ + "\n    ".join(
+    [f"WHEN regexp_matches(label, '\\d{{2}}[./]\\d{{2}}[./]\\d{{4}}') "
+     f"AND contains(label, '{x}') THEN {i}"
+     for i, x in enumerate(vocab.DATED_LIST_LABELS, start=1)]
+    + ["WHEN regexp_matches(label, '\\d{2}[./]\\d{2}[./]\\d{4}') "
+       "AND (contains(label, 'Gesellschafter') OR contains(label, 'shareholders')) THEN 9"]
+    + [f"WHEN contains(label, '{x}') THEN {i}"
+       for i, x in enumerate(vocab.UNDATED_LIST_LABELS, start=10)]) + """
+    END AS tier
+  FROM document_entries WHERE visible)
+SELECT company_id, pos, label, CAST(tier AS BIGINT) AS tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY tier, pos) AS r
+  FROM t WHERE tier IS NOT NULL) WHERE r = 1
+"""
+
+COURT_DIRECTORY_MATCH_SQL = """
+WITH c AS (SELECT DISTINCT court FROM companies WHERE court IS NOT NULL AND court <> '')
+SELECT court, entry, pos FROM (
+  SELECT c.court, d.entry, d.pos,
+         row_number() OVER (PARTITION BY c.court ORDER BY d.pos) AS r
+  FROM c LEFT JOIN court_directory d ON contains(lower(d.entry), lower(c.court)))
+WHERE r = 1
+"""
+
+CITY_TO_COURT_SQL = """
+SELECT city, CASE """ + " ".join(
+    f"WHEN contains(lower(city), '{k}') THEN '{v}'" for k, v in vocab.CITY_COURTS) + """
+  ELSE city END AS court
+FROM (SELECT DISTINCT city FROM companies WHERE city IS NOT NULL)
+"""

@@ -110,3 +110,55 @@ def funnel_rates_eta(companies: DataFrame) -> DataFrame:
 
 def stats_report(companies: DataFrame) -> DataFrame:
     return funnel_rates(funnel_stats(companies))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+PENDING_DOWNLOADS_SQL = """
+SELECT * FROM companies
+WHERE dk_downloaded = false AND register_num IS NOT NULL AND register_num <> ''
+"""
+
+PENDING_PARSING_SQL = """
+SELECT * FROM companies
+WHERE dk_downloaded = true AND pdf_parsed = false AND pdf_path IS NOT NULL
+"""
+
+BOUNDED_BATCH_SQL = """
+SELECT 'download' AS queue, id FROM companies
+WHERE dk_downloaded = false AND register_num IS NOT NULL AND register_num <> ''
+UNION ALL
+SELECT 'parse' AS queue, id FROM companies
+WHERE dk_downloaded = true AND pdf_parsed = false AND pdf_path IS NOT NULL
+"""
+
+DOWNLOAD_SCHEDULE_SQL = """
+SELECT id, rank, CAST(ceil(rank / 55.0) AS BIGINT) AS run,
+       CAST((rank - 1) * 65 AS BIGINT) AS offset_seconds
+FROM (SELECT id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS rank
+      FROM companies
+      WHERE dk_downloaded = false AND register_num IS NOT NULL AND register_num <> '')
+"""
+
+LOW_CONFIDENCE_REVIEW_SQL = """
+SELECT id, name, register_num, pdf_path, parsing_confidence, is_qualified
+FROM companies WHERE pdf_parsed = true AND parsing_confidence < 0.5
+"""
+
+FUNNEL_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE dk_downloaded) AS BIGINT) AS downloaded,
+       CAST(count(*) FILTER (WHERE pdf_parsed) AS BIGINT) AS parsed,
+       CAST(count(*) FILTER (WHERE is_qualified) AS BIGINT) AS qualified,
+       CAST(count(*) FILTER (WHERE dk_downloaded AND pdf_path IS NULL) AS BIGINT) AS no_gl
+FROM companies
+"""
+
+FUNNEL_RATES_ETA_SQL = """
+WITH s AS (""" + FUNNEL_STATS_SQL + """)
+SELECT round_even(100.0 * downloaded / greatest(total, 1), 1) AS pct_downloaded,
+       round_even(100.0 * parsed / greatest(total, 1), 1) AS pct_parsed,
+       round_even(100.0 * qualified / greatest(parsed, 1), 1) AS pct_qualified,
+       round_even((total - downloaded) * 65 / 3600.0, 1) AS backlog_hours,
+       round_even((total - downloaded) * 65 / 3600.0 / 24.0, 1) AS backlog_days
+FROM s
+"""

@@ -203,3 +203,39 @@ def with_event_ids(events: DataFrame, stage_log: DataFrame) -> DataFrame:
     out = with_new_ids(events.crossJoin(F.broadcast(floor)), F.col("m"),
                        ["stage", "company_id"]).drop("m")
     return out.select("id", "company_id", "stage", "status", "message", "created_at")
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+MISSING_DOCUMENTS_SQL = """
+SELECT c.id, c.pdf_path FROM companies c
+WHERE c.dk_downloaded AND NOT c.pdf_parsed AND c.pdf_path IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM landed_files f WHERE f.path = c.pdf_path)
+"""
+
+SHARED_DOCUMENT_PATHS_SQL = """
+WITH held AS (
+  SELECT DISTINCT path, company_id FROM (
+    SELECT pdf_path AS path, id AS company_id FROM companies WHERE pdf_path IS NOT NULL
+    UNION ALL
+    SELECT pdf_path, company_id FROM fetch_outcomes WHERE success AND pdf_path IS NOT NULL))
+SELECT h.path, h.company_id, CAST(n.companies AS BIGINT) AS companies
+FROM held h JOIN (SELECT path, count(*) AS companies FROM held GROUP BY path
+                  HAVING count(*) >= 2) n USING (path)
+"""
+
+APPLY_FETCH_OUTCOMES_SQL = """
+WITH o AS (
+  SELECT company_id, arg_max(struct_pack(success := success, pdf_path := pdf_path),
+                             struct_pack(t := attempted_at, p := pdf_path IS NOT NULL)) AS w
+  FROM fetch_outcomes GROUP BY company_id)
+SELECT c.id, c.source_id, c.name, c.city, c.court, c.register_type, c.register_num,
+       CASE WHEN o.company_id IS NOT NULL THEN true ELSE c.dk_downloaded END AS dk_downloaded,
+       c.pdf_parsed,
+       CASE WHEN o.company_id IS NULL THEN c.pdf_path
+            WHEN o.w.success THEN o.w.pdf_path END AS pdf_path,
+       c.natural_persons_count, c.legal_entities_count, c.parsing_confidence, c.is_qualified,
+       c.created_at,
+       CASE WHEN o.company_id IS NOT NULL THEN TIMESTAMPTZ '2025-07-01 00:00:00+00'
+            ELSE c.updated_at END AS updated_at
+FROM companies c LEFT JOIN o ON o.company_id = c.id
+"""
