@@ -22,6 +22,11 @@ from ownerlens.plans import jobs
 from ownerlens.sources.state_store import StateStore
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Landed files keep the time they were written upstream, which can be months old. The file
+# source skips, after its first batch, files older than this relative to the newest one
+# seen; it must cover the oldest file that can still arrive. The cost is a longer log of
+# seen files in the checkpoint.
+MAX_FILE_AGE = "3650d"
 
 
 def relative_paths(df: DataFrame, root: str) -> DataFrame:
@@ -35,7 +40,7 @@ def relative_paths(df: DataFrame, root: str) -> DataFrame:
 def _file_stream(spark: SparkSession, folder: str, glob: str | None,
                  max_files: int | None) -> DataFrame:
     r = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-         .option("recursiveFileLookup", "true"))
+         .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files:
@@ -104,8 +109,8 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
                                         store.load("stage_log"))
         store.commit({"companies": updated, "stage_log": events, APPLIED_TABLE: merged}, label)
 
-    stream = spark.readStream.schema(feed_schema).option("maxFilesPerTrigger",
-                                                        str(max_files_per_batch or 1000)).parquet(feed)
+    stream = (spark.readStream.schema(feed_schema).option("maxFileAge", MAX_FILE_AGE)
+              .option("maxFilesPerTrigger", str(max_files_per_batch or 1000)).parquet(feed))
     _run(stream, handle, checkpoint, "fetch_outcome_stream")
     return store.load("companies")
 
