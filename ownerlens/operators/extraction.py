@@ -105,33 +105,44 @@ def share_column(table: Column, share_terms: Sequence[str] = vocab.SHARE_COLUMN_
                                    lambda h: contains_any(h, share_terms)))
 
 
-def _table_owner_array(table: Column, block: Column) -> Column:
-    name_col = name_column(table)
-    share_col = share_column(table)
+def _table_layouts(tables: Column) -> Column:
+    """Per table: its rows, index and detected name and share columns (computed once)."""
+    tbl = F.coalesce(tables, F.array().cast("array<array<array<string>>>"))
+    return F.transform(tbl, lambda t, b: F.struct(
+        t.alias("rows"), b.alias("block"), name_column(t).cast("int").alias("name_col"),
+        share_column(t).cast("int").alias("share_col")))
+
+
+def _table_owner_array(meta: Column) -> Column:
+    table, block = meta["rows"], meta["block"]
+    name_col, share_col = meta["name_col"], meta["share_col"]
 
     def row_candidate(row: Column, i: Column) -> Column:
-        cell = F.get(row, name_col.cast("int"))
+        cell = F.get(row, name_col)
         t = ustrip(F.coalesce(cell, F.lit("")))
-        share_cell = F.get(row, share_col.cast("int"))
+        share_cell = F.get(row, share_col)
         share = F.when(share_col.isNotNull() & (F.coalesce(share_cell, F.lit("")) != ""),
                        share_normalize(share_cell))
         usable = (i >= 1) & (F.size(row) > name_col) & name_keep(t)
         return F.struct(usable.alias("usable"),
                         _candidate(block, i, name_clean(t), share, "table").alias("c"))
 
-    rows = F.filter(F.transform(table, row_candidate), lambda r: F.coalesce(r["usable"], F.lit(False)))
+    rows = F.filter(F.transform(table, row_candidate),
+                    lambda r: F.coalesce(r["usable"], F.lit(False)))
     usable_table = (F.size(table) >= 2) & name_col.isNotNull()
     return F.when(F.coalesce(usable_table, F.lit(False)),
                   F.transform(rows, lambda r: r["c"])).otherwise(
         F.array().cast(T.ArrayType(CANDIDATE_TYPE)))
 
 
+def table_owner_candidates_from_layouts(layouts: Column) -> Column:
+    return F.flatten(F.transform(layouts, _table_owner_array))
+
+
 def table_owner_candidates(tables: Column | str = "tables") -> Column:
     """All owner rows of all tables of a document, in (table, row) order."""
     tbl = F.col(tables) if isinstance(tables, str) else tables
-    per_table = F.transform(F.coalesce(tbl, F.array().cast("array<array<array<string>>>")),
-                            lambda t, b: _table_owner_array(t, b))
-    return F.flatten(per_table)
+    return table_owner_candidates_from_layouts(_table_layouts(tbl))
 
 
 # ---------------------------------------------------------------- text layouts
@@ -241,7 +252,9 @@ def qualifies(natural: Column, legal: Column, max_natural: int = 2, max_legal: i
 # expression into a projection that references it twice.
 def _with_candidates(filings: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stage 1-2: table owners, then the table-else-text choice as ``_cands``."""
-    staged = filings.select(*keep, "text", table_owner_candidates("tables").alias("_tab"))
+    meta = filings.select(*keep, "text", _table_layouts(F.col("tables")).alias("_meta"))
+    staged = meta.select(*keep, "text",
+                         table_owner_candidates_from_layouts(F.col("_meta")).alias("_tab"))
     return staged.select(*keep, "text", F.when(F.size("_tab") > 0, F.col("_tab"))
                          .otherwise(text_layout_candidates("text")).alias("_cands"))
 
@@ -255,7 +268,15 @@ def _with_owners(filings: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _explode_owners(df: DataFrame, arr: Column, keep: Sequence[str] = ("path",)) -> DataFrame:
-    return df.select(*keep, F.inline(arr)).select(*keep, *OWNER_FIELDS)
+    """One row per array element.
+
+    ``inline_outer`` plus a NULL filter, not ``inline``: for a plain generator Spark infers
+    a ``size(array) > 0`` filter below it and copies the whole array expression into that
+    filter, which would parse every document twice.
+    """
+    staged = df.select(*keep, arr.alias("_arr"))
+    return (staged.select(*keep, F.inline_outer("_arr"))
+            .where(F.col("block").isNotNull()).select(*keep, *OWNER_FIELDS))
 
 
 def table_cells(filings: DataFrame) -> DataFrame:
@@ -279,7 +300,8 @@ def table_column_detect(filings: DataFrame) -> DataFrame:
 
 def table_owners(filings: DataFrame) -> DataFrame:
     """Owner rows with shares from every extracted table."""
-    return _explode_owners(filings, table_owner_candidates("tables"))
+    meta = filings.select("path", _table_layouts(F.col("tables")).alias("_meta"))
+    return _explode_owners(meta, table_owner_candidates_from_layouts(F.col("_meta")))
 
 
 def text_owners(filings: DataFrame) -> DataFrame:
