@@ -1,0 +1,26 @@
+"""CSV import compared with a plain-Python reading of the same list files."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from ownerlens.operators import imports as im
+from ownerlens.session import read_table
+from ownerlens.sources import lists
+
+from . import brute
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
+def test_csv_candidates_match_plain_python(spark, data_dir, which):
+    lf = read_table(spark, os.path.join(data_dir, which), "list_files")
+    got = sorted(tuple(r) for r in im.csv_normalize(im.header_aliases(lists.csv_ingest(lf)))
+                 .select("path", "row_pos", "source_id", "name", "city", "court",
+                         "register_type", "register_num").collect())
+    want = []
+    for r in lf.where(~lists.is_workbook(F.col("path"))).collect():
+        want.extend(brute.csv_candidates(r["path"], bytes(r["content"])))
+    assert got == sorted(want)
