@@ -97,9 +97,9 @@ def company_import(csv_candidates: DataFrame, workbook_candidates: DataFrame,
 
 
 def stored_keys(companies: DataFrame) -> DataFrame:
-    """Stored ``(name, register_num)`` keys and their id."""
-    return (companies.select("name", F.coalesce("register_num", F.lit("")).alias("register_num"),
-                             "id")
+    """Stored ``(name, register_num)`` keys and their id, compared exactly: a stored NULL
+    number equals no candidate (candidates always carry a number or '')."""
+    return (companies.where(F.col("name").isNotNull() & F.col("register_num").isNotNull())
             .groupBy("name", "register_num").agg(F.min("id").alias("stored_id")))
 
 

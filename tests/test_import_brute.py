@@ -24,3 +24,54 @@ def test_csv_candidates_match_plain_python(spark, data_dir, which):
     for r in lf.where(~lists.is_workbook(F.col("path"))).collect():
         want.extend(brute.csv_candidates(r["path"], bytes(r["content"])))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_import_job_matches_plain_python(spark, data_dir, which, tmp_path):
+    """Stored rows unchanged; new keys get ids M+1.. in the arrival order of their first
+    record and take that record's values."""
+    from ownerlens.plans import jobs
+    from ownerlens.sources.state_store import StateStore
+
+    folder = os.path.join(data_dir, which)
+    lf = read_table(spark, folder, "list_files")
+    stored = read_table(spark, folder, "companies")
+    files = sorted(lf.select("path", "modification_time", "content").collect(),
+                   key=lambda r: (r["modification_time"], r["path"]))
+    cands = []
+    for r in files:
+        if r["path"].lower().endswith((".xlsx", ".xls")):
+            rows = lists.read_workbook_rows(bytes(r["content"])) or []
+            header = rows[0] if rows else []
+            for pos, row in enumerate(rows[1:]):
+                cells = {h: (row[i] if i < len(row) else None) for i, h in enumerate(header) if h}
+
+                def val(h):
+                    v = (cells.get(h) or "").strip()
+                    return "" if v == "nan" else v
+                name = val("Company Name")
+                if not name:
+                    continue
+                t, num, _ = brute.register(val("Register Number"), val("Location"))
+                cands.append((name, f"{t} {num}" if t and num else "", val("ID") or name,
+                              val("Location"), val("District Court"), t))
+        else:
+            for c in brute.csv_candidates(r["path"], bytes(r["content"])):
+                cands.append((c[3], c[7], c[2], c[4], c[5], c[6]))
+    srows = stored.collect()
+    keys = {(r["name"], r["register_num"]) for r in srows}
+    next_id = max((r["id"] for r in srows), default=0)
+    want = {(r["name"], r["register_num"]): (r["id"], r["source_id"], r["city"], r["court"],
+                                             r["register_type"]) for r in srows}
+    for name, reg, sid, city, court, rtype in cands:
+        if (name, reg) in keys:
+            continue
+        keys.add((name, reg))
+        next_id += 1
+        want[(name, reg)] = (next_id, sid, city, court, rtype)
+    store = StateStore(spark, str(tmp_path / "s"), {"companies": stored})
+    out = jobs.company_import_job(store, lf, "2025-07-01 00:00:00").companies.collect()
+    got = {(r["name"], r["register_num"]): (r["id"], r["source_id"], r["city"], r["court"],
+                                            r["register_type"]) for r in out}
+    assert len(out) == len(got)
+    assert got == want
