@@ -320,10 +320,9 @@ def event_log(spark, folder):
 def stage_outcome_counts(spark, folder):
     c = _t(spark, folder, "companies")
     landed = _t(spark, folder, "landed_files")
-    fetch = up.fetch_tally(c, _t(spark, folder, "fetch_outcomes"))
     results = up.queued_parse_results(c, landed, _filings(spark, folder))
-    parse = up.parse_tally(results, up.missing_documents(c, landed))
-    return fetch.crossJoin(parse)
+    return up.stage_outcome_counts(c, _t(spark, folder, "fetch_outcomes"), results,
+                                   up.missing_documents(c, landed))
 
 
 def shared_document_paths(spark, folder):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ownerlens.functions import vocab
 from ownerlens.functions.registers import canonical_register_num, register_normalize
 from ownerlens.functions.text import ustrip
-from ownerlens.operators.sequence import with_sequence
+from ownerlens.operators.sequence import max_id, with_sequence
 from ownerlens.operators.updates import COMPANY_COLUMNS, ts
 
 CANDIDATE_COLUMNS = ("path", "row_pos", "source_id", "name", "city", "court", "register_type",
@@ -115,11 +115,9 @@ def assign_ids(candidates: DataFrame, companies: DataFrame) -> DataFrame:
     """Ids M+1, M+2, ... for the new keys in the arrival order of their first record."""
     new = first_records(candidates).join(stored_keys(companies), ["name", "register_num"],
                                          "left_anti")
-    floor = companies.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_m"))
-    ranked = with_sequence(new, ["arrival"], "_k")
-    return (ranked.crossJoin(F.broadcast(floor))
-            .select("name", "register_num", (F.col("_m") + F.col("_k")).alias("id"),
-                    "arrival", "path", "row_pos", "source_id", "city", "court", "register_type"))
+    ranked = with_sequence(new, ["arrival"], "id", max_id(companies) + 1)
+    return ranked.select("name", "register_num", "id", "arrival", "path", "row_pos",
+                         "source_id", "city", "court", "register_type")
 
 
 def company_insert_new(candidates: DataFrame, companies: DataFrame) -> DataFrame:
@@ -171,13 +169,12 @@ def import_audit(list_files: DataFrame, csv_rows: DataFrame, resolved: DataFrame
                   .groupBy("path").agg(F.count(F.lit(1)).alias("_s2")))
     quarantined = (csv_rows.where(F.col("valid_utf8") == F.lit(False))
                    .groupBy("path").agg(F.countDistinct("row_pos").alias("rows_quarantined")))
-    without_reg = merged.agg(F.count_if(F.col("register_num").isNull()
-                                        | (F.col("register_num") == "")).cast("long")
-                             .alias("companies_without_register"))
+    without_reg = merged.where(F.col("register_num").isNull()
+                               | (F.col("register_num") == "")).count()
     wb = readable_workbooks.select("path", F.col("readable").alias("_wb_ok"))
     j = (files.join(imported, "path", "left").join(csv_skipped, "path", "left")
          .join(wb_skipped, "path", "left").join(quarantined, "path", "left")
-         .join(wb, "path", "left").crossJoin(F.broadcast(without_reg)))
+         .join(wb, "path", "left"))
     readable = F.when(F.col("_wb_ok").isNotNull(), F.col("_wb_ok")).otherwise(F.col("length") > 0)
     zero = F.lit(0).cast("long")
     return j.select(
@@ -186,4 +183,4 @@ def import_audit(list_files: DataFrame, csv_rows: DataFrame, resolved: DataFrame
         (F.coalesce(F.col("_s1"), zero) + F.coalesce(F.col("_s2"), zero)).cast("long")
         .alias("rows_skipped"),
         F.coalesce(F.col("rows_quarantined").cast("long"), zero).alias("rows_quarantined"),
-        "companies_without_register")
+        F.lit(without_reg).cast("long").alias("companies_without_register"))

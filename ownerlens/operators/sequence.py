@@ -36,9 +36,12 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq
             .drop("_seq_pid", "_seq_mid", "_seq_off"))
 
 
-def with_new_ids(df: DataFrame, floor: Column | int, order: Sequence[Column | str],
+def max_id(df: DataFrame, column: str = "id") -> int:
+    """The largest id of a table, 0 when it is empty (one number to the driver)."""
+    return int(df.agg(F.max(column)).first()[0] or 0)
+
+
+def with_new_ids(df: DataFrame, floor: int, order: Sequence[Column | str],
                  name: str = "id") -> DataFrame:
-    """Distinct ids greater than ``floor`` (a literal or a one-row scalar subquery)."""
-    seq = with_sequence(df, order, "_new_seq", 1)
-    base = F.lit(floor) if isinstance(floor, int) else floor
-    return seq.withColumn(name, (base + F.col("_new_seq")).cast("long")).drop("_new_seq")
+    """Distinct ids ``floor + 1``, ``floor + 2``, ... in the order of ``order``."""
+    return with_sequence(df, order, name, floor + 1)

@@ -17,7 +17,7 @@ from ownerlens.functions import vocab
 from ownerlens.functions.text import document_kind
 from ownerlens.operators.extraction import document_parse, qualifies
 from ownerlens.operators.queues import pending_parsing
-from ownerlens.operators.sequence import with_new_ids
+from ownerlens.operators.sequence import max_id, with_new_ids
 
 COMPANY_COLUMNS = ("id", "source_id", "name", "city", "court", "register_type", "register_num",
                    "dk_downloaded", "pdf_parsed", "pdf_path", "natural_persons_count",
@@ -78,17 +78,6 @@ def download_events(companies: DataFrame, outcomes: DataFrame,
                     message.alias("message"), ts(as_of).alias("created_at"))
 
 
-def fetch_tally(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Fetched, no list and failed, over the applied outcomes of stored companies."""
-    o = applied_outcomes(outcomes).join(companies.select(F.col("id").alias("company_id")),
-                                        "company_id", "left_semi")
-    ok = F.col("success") == F.lit(True)
-    return o.agg(
-        F.count_if(ok & ~F.col("no_gl_available")).cast("long").alias("fetched"),
-        F.count_if(ok & F.col("no_gl_available")).cast("long").alias("no_list"),
-        F.count_if(~ok).cast("long").alias("failed"))
-
-
 def shared_document_paths(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(path, company) pairs of every path that two or more companies hold."""
     held = (companies.where(F.col("pdf_path").isNotNull())
@@ -173,9 +162,7 @@ def replace_owner_rows(shareholders: DataFrame, results: DataFrame,
     new = results.select("company_id", F.posexplode("shareholders").alias("_pos", "o")) \
         .select("company_id", "_pos", "o.name", "o.share_percent", "o.is_natural_person",
                 "o.source", ts(as_of).alias("created_at"))
-    floor = shareholders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    new = with_new_ids(new.crossJoin(F.broadcast(floor)), F.col("m"),
-                       ["company_id", "_pos"]).drop("m", "_pos")
+    new = with_new_ids(new, max_id(shareholders), ["company_id", "_pos"]).drop("_pos")
     cols = ["id", "company_id", "name", "share_percent", "is_natural_person", "source",
             "created_at"]
     return kept.select(*cols).unionByName(new.select(*cols))
@@ -188,20 +175,45 @@ def parse_events(results: DataFrame, as_of: dt.datetime | str) -> DataFrame:
                           ts(as_of).alias("created_at"))
 
 
+def _tagged_results(results: DataFrame) -> DataFrame:
+    q = (F.col("natural_persons_count") <= 2) & (F.col("legal_entities_count") == 0)
+    return results.select(F.lit("parsed").alias("_tag"), q.alias("_q"))
+
+
 def parse_tally(results: DataFrame, missing: DataFrame) -> DataFrame:
-    """Parsed and qualified in this run, and queued companies whose file is missing."""
-    r = results.agg(F.count(F.lit(1)).cast("long").alias("parsed"),
-                    F.count_if((F.col("natural_persons_count") <= 2)
-                               & (F.col("legal_entities_count") == 0)).cast("long").alias("qualified"))
-    m = missing.agg(F.count(F.lit(1)).cast("long").alias("parse_errors"))
-    return r.crossJoin(m)
+    """Parsed and qualified in this run, and queued companies whose file is missing: one
+    aggregate over both inputs."""
+    rows = _tagged_results(results).unionByName(
+        missing.select(F.lit("missing").alias("_tag"), F.lit(False).alias("_q")))
+    return rows.agg(
+        F.count_if(F.col("_tag") == "parsed").cast("long").alias("parsed"),
+        F.count_if((F.col("_tag") == "parsed") & F.col("_q")).cast("long").alias("qualified"),
+        F.count_if(F.col("_tag") == "missing").cast("long").alias("parse_errors"))
+
+
+def stage_outcome_counts(companies: DataFrame, outcomes: DataFrame, results: DataFrame,
+                         missing: DataFrame) -> DataFrame:
+    """One row: fetched, no list, failed; parsed, qualified, parse errors."""
+    o = applied_outcomes(outcomes).join(companies.select(F.col("id").alias("company_id")),
+                                        "company_id", "left_semi")
+    ok = F.col("success") == F.lit(True)
+    fetch = o.select(F.when(~ok, "failed").when(F.col("no_gl_available"), "no_list")
+                     .otherwise("fetched").alias("_tag"), F.lit(False).alias("_q"))
+    rows = fetch.unionByName(_tagged_results(results)).unionByName(
+        missing.select(F.lit("missing").alias("_tag"), F.lit(False).alias("_q")))
+    tag = F.col("_tag")
+    return rows.agg(
+        F.count_if(tag == "fetched").cast("long").alias("fetched"),
+        F.count_if(tag == "no_list").cast("long").alias("no_list"),
+        F.count_if(tag == "failed").cast("long").alias("failed"),
+        F.count_if(tag == "parsed").cast("long").alias("parsed"),
+        F.count_if((tag == "parsed") & F.col("_q")).cast("long").alias("qualified"),
+        F.count_if(tag == "missing").cast("long").alias("parse_errors"))
 
 
 def with_event_ids(events: DataFrame, stage_log: DataFrame) -> DataFrame:
     """Give appended events ids above every stored event id."""
-    floor = stage_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    out = with_new_ids(events.crossJoin(F.broadcast(floor)), F.col("m"),
-                       ["stage", "company_id"]).drop("m")
+    out = with_new_ids(events, max_id(stage_log), ["stage", "company_id"])
     return out.select("id", "company_id", "stage", "status", "message", "created_at")
 
 
