@@ -1,0 +1,79 @@
+"""Cell-level rules, column detection and the leads file against plain Python."""
+
+from __future__ import annotations
+
+import csv
+import io
+import os
+
+import pytest
+
+from ownerlens.functions import vocab
+from ownerlens.operators import extraction as ex
+from ownerlens.operators import leads as ld
+from ownerlens.session import read_table
+
+from . import brute
+
+
+def _cells(ft):
+    for r in ft.select("path", "tables").collect():
+        for b, table in enumerate(r["tables"] or []):
+            for i, row in enumerate(table or []):
+                for j, cell in enumerate(row or []):
+                    if cell is not None:
+                        yield r["path"], b, i, j, cell
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_cell_rules(spark, data_dir, which):
+    ft = read_table(spark, os.path.join(data_dir, which), "filing_texts")
+    cells = list(_cells(ft))
+    clean = {(r[0], r[1], r[2], r[3]): r[4] for r in ex.cell_name_clean(ft).collect()}
+    share = {(r[0], r[1], r[2], r[3]): r[4] for r in ex.cell_share_normalize(ft).collect()}
+    keep = {(r[0], r[1], r[2], r[3]): r[4] for r in ex.cell_name_noise_filter(ft).collect()}
+    assert len(clean) == len(share) == len(keep) == len(cells)
+    for p, b, i, j, cell in cells:
+        k = (p, b, i, j)
+        assert clean[k] == brute.clean(cell), k
+        assert share[k] == brute.share(cell), k
+        assert keep[k] == brute.keep(cell), k
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_table_column_detect(spark, data_dir, which):
+    ft = read_table(spark, os.path.join(data_dir, which), "filing_texts")
+    got = {(r["path"], r["block"]): (r["name_col"], r["share_col"])
+           for r in ex.table_column_detect(ft).collect()}
+    want = {}
+    for r in ft.select("path", "tables").collect():
+        for b, table in enumerate(r["tables"] or []):
+            if not table:
+                continue
+            headers = [h.lower() if h else "" for h in (table[0] or [])]
+            name_col = next((i for i, h in enumerate(headers)
+                             if any(t in h for t in vocab.NAME_COLUMN_TERMS)), None)
+            if name_col is None:
+                name_col = next((i for i, h in enumerate(headers)
+                                 if h and not any(t in h for t in vocab.NUMBER_COLUMN_TERMS)), None)
+            share_col = next((i for i, h in enumerate(headers)
+                              if any(t in h for t in vocab.SHARE_COLUMN_TERMS)), None)
+            want[(r["path"], b)] = (name_col, share_col)
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_leads_lines_match_csv_writer(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    ranked = ld.leads_sorted(ld.qualified_leads(read_table(spark, folder, "companies"),
+                                                read_table(spark, folder, "shareholders")))
+    rows = ranked.orderBy("rank").collect()
+    buf = io.StringIO()
+    w = csv.writer(buf, delimiter=";", lineterminator="\r\n")
+    w.writerow(vocab.LEADS_HEADERS)
+    for r in rows:
+        w.writerow([r["id"], r["name"], r["city"], r["court"], r["register_type"],
+                    r["register_num"], r["natural_persons_count"], r["parsing_confidence"],
+                    r["owners"]])
+    got = [r["text"] for r in ld.leads_csv_lines(ranked).orderBy("line_no").collect()]
+    assert "\r\n".join(got) + "\r\n" == buf.getvalue()
