@@ -91,7 +91,9 @@ def search_tier(row_text: Column, wanted_type: Column, court: Column) -> Column:
     t = F.upper(row_text)
     has_type = t.contains(wanted_type)
     court_lc = F.lower(F.coalesce(court, F.lit("")))
-    court_hit = (court_lc != "") & F.lower(t).contains(court_lc)
+    # lower(upper(x)) is not lower(x) ("ß" becomes "ss"); the identity substring keeps the
+    # optimizer from folding the two case conversions into one.
+    court_hit = (court_lc != "") & F.lower(F.substring(t, 1, 2147483647)).contains(court_lc)
     wrong = contains_any(t, [f"{w} " for w in vocab.WRONG_REGISTER_TYPES]
                          + [f" {w}" for w in vocab.WRONG_REGISTER_TYPES])
     court_only = (court_lc != "") & F.lower(row_text).contains(court_lc)
@@ -207,3 +209,56 @@ SELECT city, CASE """ + " ".join(
   ELSE city END AS court
 FROM (SELECT DISTINCT city FROM companies WHERE city IS NOT NULL)
 """
+
+_WRONG_SQL = " OR ".join(
+    f"contains(upper(replace(s.row_text, 'ß', 'ss')), '{w}')"
+    for t in vocab.WRONG_REGISTER_TYPES for w in (f"{t} ", f" {t}"))
+
+BEST_SEARCH_RESULT_SQL = """
+WITH c AS (
+  SELECT id AS company_id,
+         coalesce(nullif(regexp_extract(upper(trim(coalesce(register_num, ''))),
+                                        '^(HRB|HRA|GNR|VR|PR)\\s*(\\d+)\\s*([A-Z])?', 1), ''),
+                  'HRB') AS wanted,
+         lower(coalesce(court, '')) AS court
+  FROM companies),
+t AS (
+  SELECT s.company_id, s.pos, s.row_text,
+         contains(upper(replace(s.row_text, 'ß', 'ss')), coalesce(c.wanted, 'HRB')) AS has_type,
+         coalesce(c.court, '') <> ''
+           AND contains(lower(upper(replace(s.row_text, 'ß', 'ss'))), c.court) AS court_hit,
+         coalesce(c.court, '') <> '' AND contains(lower(s.row_text), c.court) AS court_only,
+         (""" + _WRONG_SQL + """) AS wrong
+  FROM search_results s LEFT JOIN c ON c.company_id = s.company_id),
+r AS (
+  SELECT company_id, pos, row_text,
+         CASE WHEN has_type AND court_hit AND NOT wrong THEN 1
+              WHEN has_type AND NOT wrong THEN 2
+              WHEN court_only THEN 3
+              WHEN NOT wrong THEN 4 END AS tier
+  FROM t)
+SELECT company_id, pos, row_text, CAST(tier AS BIGINT) AS tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY tier, pos) AS rn
+  FROM r WHERE tier IS NOT NULL) WHERE rn = 1
+"""
+
+_KEY_SQL = "'^(HRB|HRA|GNR|VR|PR)\\s*(\\d+)\\s*([A-Z])?'"
+
+REGISTER_KEY_SPLIT_SQL = """
+SELECT id,
+       CASE WHEN regexp_matches(u, """ + _KEY_SQL + """) THEN regexp_extract(u, """ + _KEY_SQL + """, 1) END AS reg_type,
+       CASE WHEN regexp_matches(u, """ + _KEY_SQL + """) THEN regexp_extract(u, """ + _KEY_SQL + """, 2) END AS digits,
+       CASE WHEN regexp_matches(u, """ + _KEY_SQL + """)
+            THEN nullif(regexp_extract(u, """ + _KEY_SQL + """, 3), '') END AS suffix
+FROM (SELECT id, upper(trim(coalesce(register_num, ''))) AS u FROM companies)
+"""
+
+FETCH_TARGET_CHOICE_SQL = """
+WITH ids AS (SELECT company_id FROM search_results UNION SELECT company_id FROM document_entries),
+     h AS (""" + BEST_SEARCH_RESULT_SQL + """),
+     e AS (""" + BEST_LIST_ENTRY_SQL + """)
+SELECT ids.company_id, h.pos AS hit_pos, h.tier AS hit_tier, e.pos AS entry_pos,
+       e.label AS entry_label, e.tier AS entry_tier,
+       (h.pos IS NOT NULL AND e.pos IS NOT NULL) AS fetchable
+FROM ids LEFT JOIN h USING (company_id) LEFT JOIN e USING (company_id)
+"""
