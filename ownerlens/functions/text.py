@@ -8,7 +8,6 @@ also covers the ASCII separators U+001C..U+001F, which Python-based tools strip
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -48,12 +47,23 @@ def contains_any(c: Column, words: Iterable[str]) -> Column:
     return out
 
 
+def literal_alternation(words: Iterable[str]) -> str:
+    """A Java regex that finds any of ``words`` as a literal substring."""
+    return "|".join(r"\Q" + w + r"\E" for w in words)
+
+
+def contains_any_literal(c: Column, words: Iterable[str]) -> Column:
+    """``contains_any`` as one regex: a single expression node instead of one per word,
+    which keeps plans that apply it inside many lambdas small."""
+    return c.rlike(literal_alternation(words))
+
+
 def name_keep(c: Column | str, stop_words: Iterable[str] = vocab.STOP_WORDS) -> Column:
     """True for a plausible owner name: at least 3 characters once stripped and free of
     every stop word (compared in lower case, as substrings)."""
     t = ustrip(_lit_or_col(c))
     low = F.lower(t)
-    return (F.length(t) >= 3) & ~contains_any(low, [w.lower() for w in stop_words])
+    return (F.length(t) >= 3) & ~contains_any_literal(low, [w.lower() for w in stop_words])
 
 
 def is_natural_person(c: Column | str, markers: Iterable[str] = vocab.LEGAL_MARKERS,
@@ -62,7 +72,7 @@ def is_natural_person(c: Column | str, markers: Iterable[str] = vocab.LEGAL_MARK
     than ``max_words`` white-space separated words, or contains a digit."""
     name = _lit_or_col(c)
     up = F.upper(name)
-    legal = contains_any(up, sorted({m.upper() for m in markers}))
+    legal = contains_any_literal(up, sorted({m.upper() for m in markers}))
     words = F.regexp_count(name, F.lit(rf"(?U)[^\s\x{{1c}}-\x{{1f}}]+"))
     digit = name.rlike(r"(?U)\d")
     return ~(legal | (words > max_words) | digit)
@@ -136,8 +146,3 @@ def document_key(register_num: Column | str, max_len: int = 200) -> Column:
                    F.lit("path traversal"))
              .when(trimmed == "", F.lit("nothing left after sanitising")))
     return F.struct(F.when(error.isNull(), key).alias("key"), error.alias("error"))
-
-
-def regex_alternation(words: Iterable[str]) -> str:
-    """A Java regex matching any of ``words`` literally."""
-    return "|".join(re.escape(w) for w in words)

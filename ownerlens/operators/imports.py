@@ -12,6 +12,7 @@ from ownerlens.functions.registers import canonical_register_num, register_norma
 from ownerlens.functions.text import ustrip
 from ownerlens.operators.sequence import max_id, with_sequence
 from ownerlens.operators.updates import COMPANY_COLUMNS, ts
+from ownerlens.session import broadcast_if_small
 
 CANDIDATE_COLUMNS = ("path", "row_pos", "source_id", "name", "city", "court", "register_type",
                      "register_num")
@@ -91,7 +92,10 @@ def company_import(csv_candidates: DataFrame, workbook_candidates: DataFrame,
     """All candidates with ``arrival``: rank from 1 by file time, path, row position."""
     allc = csv_candidates.select(*CANDIDATE_COLUMNS).unionByName(
         workbook_candidates.select(*CANDIDATE_COLUMNS))
-    times = list_files.select("path", F.col("modification_time").alias("_mtime"))
+    # One row per list file, joined to every record of that file: a file holding a large
+    # share of all records must not become one hot join partition, so the (small) file
+    # table is broadcast once its row count is checked.
+    times = broadcast_if_small(list_files.select("path", F.col("modification_time").alias("_mtime")))
     j = allc.join(times, "path", "left")
     return with_sequence(j, ["_mtime", "path", "row_pos"], "arrival").drop("_mtime")
 
