@@ -78,8 +78,8 @@ def is_natural_person(c: Column | str, markers: Iterable[str] = vocab.LEGAL_MARK
     return ~(legal | (words > max_words) | digit)
 
 
-_PCT = r"(?U)(\d+(?:[.,]\d+)?)\s*%"
-_EUR = r"(?U)([\d.]+(?:,\d+)?)\s*(?:EUR|€)"
+_PCT = rf"(?U)(\d+(?:[.,]\d+)?){WS}*%"
+_EUR = rf"(?U)([\d.]+(?:,\d+)?){WS}*(?:EUR|€)"
 
 
 def share_normalize(c: Column | str) -> Column:
