@@ -212,7 +212,7 @@ def register_normalize(spark, folder):
 
 def import_audit(spark, folder):
     res = jobs.import_lists(_t(spark, folder, "list_files"), _t(spark, folder, "companies"), AS_OF)
-    return res.audit
+    return res.audit()
 
 
 def state_tables(spark, folder):

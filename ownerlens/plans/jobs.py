@@ -24,8 +24,17 @@ from ownerlens.sources.state_store import StateStore
 @dataclass
 class ImportResult:
     companies: DataFrame
-    audit: DataFrame
     candidates: DataFrame
+    list_files: DataFrame
+    csv_rows: DataFrame
+    resolved: DataFrame
+    workbook_rows: DataFrame
+
+    def audit(self) -> DataFrame:
+        """Per-file import counts (computed only when asked for)."""
+        return imports.import_audit(self.list_files, self.csv_rows, self.resolved,
+                                    self.workbook_rows, lists.workbook_readable(self.list_files),
+                                    self.candidates, self.companies)
 
 
 def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime | str,
@@ -37,9 +46,7 @@ def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime
     candidates = imports.company_import(imports.csv_normalize(resolved),
                                         imports.workbook_normalize(wb_rows), list_files)
     merged = imports.merge_companies(companies, candidates, as_of)
-    audit = imports.import_audit(list_files, csv_rows, resolved, wb_rows,
-                                 lists.workbook_readable(list_files), candidates, merged)
-    return ImportResult(merged, audit, candidates)
+    return ImportResult(merged, candidates, list_files, csv_rows, resolved, wb_rows)
 
 
 def company_import_job(store: StateStore, list_files: DataFrame, as_of: dt.datetime | str,
@@ -48,7 +55,8 @@ def company_import_job(store: StateStore, list_files: DataFrame, as_of: dt.datet
     because keys already stored are never inserted again."""
     res = import_lists(list_files, store.load("companies"), as_of, delimiter)
     store.commit({"companies": res.companies}, label)
-    return ImportResult(store.load("companies"), res.audit, res.candidates)
+    res.companies = store.load("companies")
+    return res
 
 
 def limit_outcomes(companies: DataFrame, outcomes: DataFrame, n: object) -> DataFrame:
@@ -93,7 +101,7 @@ def parse_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
     new_companies = updates.apply_parse_results(companies, results, as_of)
     new_owners = updates.replace_owner_rows(store.load("shareholders"), results, as_of)
     events = updates.with_event_ids(updates.parse_events(results, as_of), store.load("stage_log"))
-    tally = updates.parse_tally(results, missing).checkpoint()
+    tally = updates.parse_tally(results, missing)
     store.commit({"companies": new_companies, "shareholders": new_owners, "stage_log": events},
                  label)
     return ParseResult(store.load("companies"), results, tally)
