@@ -1,0 +1,64 @@
+"""The parse job against a plain-Python run over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ownerlens.plans import jobs
+from ownerlens.session import read_table
+from ownerlens.sources.state_store import StateStore
+
+from . import brute
+
+AS_OF = "2025-07-01 00:00:00"
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_parse_job_matches_plain_python(spark, data_dir, which, tmp_path):
+    folder = os.path.join(data_dir, which)
+    base = {n: read_table(spark, folder, n) for n in ("companies", "shareholders", "stage_log")}
+    landed = read_table(spark, folder, "landed_files")
+    filings = read_table(spark, folder, "filing_texts")
+    store = StateStore(spark, str(tmp_path / "s"), base)
+    res = jobs.parse_job(store, landed, filings, AS_OF)
+
+    paths = {r["path"] for r in landed.select("path").collect()}
+    docs = {r["path"]: r for r in filings.select("path", "text", "tables").collect()}
+    companies = base["companies"].collect()
+    want, owners, parsed = {}, {}, set()
+    for c in companies:
+        row = (c["pdf_parsed"], c["natural_persons_count"], c["legal_entities_count"],
+               c["parsing_confidence"], c["is_qualified"])
+        queued = c["dk_downloaded"] and not c["pdf_parsed"] and c["pdf_path"] is not None
+        if queued and c["pdf_path"] in paths:
+            ext = c["pdf_path"].rsplit("/", 1)[-1]
+            ext = ext[ext.rfind("."):].lower() if "." in ext else ""
+            d = docs.get(c["pdf_path"])
+            if d is not None and ext in (".pdf", ".tif", ".tiff"):
+                found, nat, legal, conf = brute.parse(d["tables"], d["text"])
+            else:
+                found, nat, legal, conf = [], 0, 0, 0.0
+            row = (True, nat, legal, conf, nat <= 2 and legal == 0)
+            owners[c["id"]] = sorted((o[2], o[3], brute.natural(o[2]), o[4]) for o in found)
+            parsed.add(c["id"])
+        want[c["id"]] = row
+    got = {r["id"]: (r["pdf_parsed"], r["natural_persons_count"], r["legal_entities_count"],
+                     r["parsing_confidence"], r["is_qualified"]) for r in res.companies.collect()}
+    assert got == want
+
+    stored = base["shareholders"].collect()
+    new = store.load("shareholders").collect()
+    assert sorted(tuple(r) for r in new if r["company_id"] not in parsed) == \
+        sorted(tuple(r) for r in stored if r["company_id"] not in parsed)
+    top = max((r["id"] for r in stored), default=0)
+    got_owners = {}
+    for r in new:
+        if r["company_id"] in parsed:
+            assert r["id"] > top
+            got_owners.setdefault(r["company_id"], []).append(
+                (r["name"], r["share_percent"], r["is_natural_person"], r["source"]))
+    assert {k: sorted(v) for k, v in got_owners.items()} == {k: v for k, v in owners.items() if v}
+    events = store.load("stage_log").where("stage = 'parse' AND created_at = '2025-07-01'")
+    assert sorted(r["company_id"] for r in events.collect()) == sorted(parsed)
