@@ -1,0 +1,46 @@
+"""Search planning against plain Python over every stored company."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ownerlens.operators import matching as mt
+from ownerlens.session import read_table
+
+from . import brute
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_document_keys(spark, data_dir, which):
+    c = read_table(spark, os.path.join(data_dir, which), "companies")
+    got = {r["id"]: r["key"] for r in mt.document_keys(c).collect()}
+    assert got == {r["id"]: brute.document_key(r["register_num"]) for r in c.collect()}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_court_states(spark, data_dir, which):
+    c = read_table(spark, os.path.join(data_dir, which), "companies")
+    got = {r["court"]: r["states"] for r in mt.court_to_state(c).collect()}
+    want = {(r["court"] or ""): brute.court_states(r["court"]) for r in c.collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_search_requests(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    c = read_table(spark, folder, "companies")
+    directory = sorted(read_table(spark, folder, "court_directory").collect(), key=lambda r: r["pos"])
+    got = {r["id"]: tuple(r)[1:] for r in mt.search_request_build(c, read_table(
+        spark, folder, "court_directory")).collect()}
+    want = {}
+    for r in c.collect():
+        if r["dk_downloaded"] or not r["register_num"]:
+            continue
+        t, d, s = brute.key_split(r["register_num"])
+        court = r["court"] or ""
+        entry = next((e["entry"] for e in directory if court and court.lower() in e["entry"].lower()),
+                     None)
+        want[r["id"]] = (t, d, s, t is not None, court, brute.court_states(court), entry)
+    assert got == want
