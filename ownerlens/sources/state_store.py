@@ -89,6 +89,7 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self._entries: list[tuple[str, int, str, str]] | None = None
 
     @property
     def _manifest_path(self) -> str:
@@ -100,11 +101,25 @@ class StateStore:
         except Exception:  # an absent manifest folder: nothing committed yet
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
+    def entries(self) -> list[tuple[str, int, str, str]]:
+        """All manifest entries ``(table, version, path, label)``: one small row per table
+        and commit, read once per store object and extended by its own commits."""
+        if self._entries is None:
+            self._entries = [(r["table"], r["version"], r["path"], r["label"])
+                             for r in self._manifest().collect()]
+        return self._entries
+
+    def refresh(self) -> None:
+        """Forget the cached manifest (another writer may have committed)."""
+        self._entries = None
+
     def versions(self) -> dict[str, tuple[int, str]]:
-        """Latest committed ``(version, path)`` per table (one small row per table)."""
-        latest = (self._manifest().groupBy("table")
-                  .agg(F.max(F.struct("version", "path")).alias("m")).collect())
-        return {r["table"]: (r["m"]["version"], r["m"]["path"]) for r in latest}
+        """Latest committed ``(version, path)`` per table."""
+        latest: dict[str, tuple[int, str]] = {}
+        for table, version, path, _ in self.entries():
+            if table not in latest or version > latest[table][0]:
+                latest[table] = (version, path)
+        return latest
 
     def _read(self, table: str, path: str) -> DataFrame:
         r = self.spark.read
@@ -121,8 +136,7 @@ class StateStore:
 
     def load(self, table: str) -> DataFrame:
         if table in APPEND_TABLES:
-            paths = [r["path"] for r in self._manifest().where(F.col("table") == table)
-                     .select("path").distinct().collect()]
+            paths = {path for t, _, path, _ in self.entries() if t == table}
             out = self._empty(table)
             for path in sorted(paths):
                 out = out.unionByName(conform(self._read(table, path), table))
@@ -158,8 +172,9 @@ class StateStore:
             rows.append((table, version, path, label))
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(self._manifest_path))
+        self.entries().extend(rows)
         return version
 
     def committed_labels(self) -> set[str]:
         """Labels of all commits, used to skip finished stages after a restart."""
-        return {r["label"] for r in self._manifest().select("label").distinct().collect()}
+        return {label for _, _, _, label in self.entries()}
