@@ -180,12 +180,14 @@ def workbook_normalize(spark, folder):
 
 def _candidates(spark, folder):
     files = _t(spark, folder, "list_files")
-    return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
-                             im.workbook_normalize(lists.workbook_ingest(files)), files)
+    return im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
+                                  im.workbook_normalize(lists.workbook_ingest(files)), files)
 
 
 def company_import(spark, folder):
-    return _candidates(spark, folder)
+    files = _t(spark, folder, "list_files")
+    return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
+                             im.workbook_normalize(lists.workbook_ingest(files)), files)
 
 
 def company_insert_new(spark, folder):

@@ -87,17 +87,27 @@ def workbook_normalize(workbook_rows: DataFrame) -> DataFrame:
     return _candidates(f, court_from_register=False)
 
 
-def company_import(csv_candidates: DataFrame, workbook_candidates: DataFrame,
-                   list_files: DataFrame) -> DataFrame:
-    """All candidates with ``arrival``: rank from 1 by file time, path, row position."""
+ORDER = ("file_time", "path", "row_pos")
+
+
+def candidates_in_order(csv_candidates: DataFrame, workbook_candidates: DataFrame,
+                        list_files: DataFrame) -> DataFrame:
+    """All candidates with ``file_time``: (file_time, path, row_pos) is the arrival order."""
     allc = csv_candidates.select(*CANDIDATE_COLUMNS).unionByName(
         workbook_candidates.select(*CANDIDATE_COLUMNS))
     # One row per list file, joined to every record of that file: a file holding a large
     # share of all records must not become one hot join partition, so the (small) file
     # table is broadcast once its row count is checked.
-    times = broadcast_if_small(list_files.select("path", F.col("modification_time").alias("_mtime")))
-    j = allc.join(times, "path", "left")
-    return with_sequence(j, ["_mtime", "path", "row_pos"], "arrival").drop("_mtime")
+    times = broadcast_if_small(list_files.select(
+        "path", F.col("modification_time").alias("file_time")))
+    return allc.join(times, "path", "left")
+
+
+def company_import(csv_candidates: DataFrame, workbook_candidates: DataFrame,
+                   list_files: DataFrame) -> DataFrame:
+    """All candidates with ``arrival``: rank from 1 by file time, path, row position."""
+    c = candidates_in_order(csv_candidates, workbook_candidates, list_files)
+    return with_sequence(c, list(ORDER), "arrival").drop("file_time")
 
 
 def stored_keys(companies: DataFrame) -> DataFrame:
@@ -108,32 +118,39 @@ def stored_keys(companies: DataFrame) -> DataFrame:
 
 
 def first_records(candidates: DataFrame) -> DataFrame:
-    """The first record (smallest arrival) of every candidate key, pre-aggregated per task."""
-    first = F.min(F.struct(*[F.col(c) for c in ("arrival", "path", "row_pos", "source_id", "city",
-                                                "court", "register_type")]))
+    """The first record, in arrival order, of every candidate key; the minimum is taken
+    map-side first, so a key repeated across a third of all records costs no hot task."""
+    first = F.min(F.struct(*[F.col(c) for c in ORDER + ("source_id", "city", "court",
+                                                        "register_type")]))
     return (candidates.groupBy("name", "register_num").agg(first.alias("f"))
             .select("name", "register_num", "f.*"))
 
 
 def assign_ids(candidates: DataFrame, companies: DataFrame) -> DataFrame:
-    """Ids M+1, M+2, ... for the new keys in the arrival order of their first record."""
+    """Ids M+1, M+2, ... for the new keys in the arrival order of their first record.
+
+    ``candidates`` carry ``file_time`` (see :func:`candidates_in_order`). Only the new
+    keys are numbered, not every record.
+    """
     new = first_records(candidates).join(stored_keys(companies), ["name", "register_num"],
                                          "left_anti")
-    ranked = with_sequence(new, ["arrival"], "id", max_id(companies) + 1)
-    return ranked.select("name", "register_num", "id", "arrival", "path", "row_pos",
-                         "source_id", "city", "court", "register_type")
+    ranked = with_sequence(new, list(ORDER), "id", max_id(companies) + 1)
+    return ranked.select("name", "register_num", "id", *ORDER, "source_id", "city", "court",
+                         "register_type")
 
 
 def company_insert_new(candidates: DataFrame, companies: DataFrame) -> DataFrame:
     """Per candidate record: the company id it resolves to and whether it is inserted."""
     ids = assign_ids(candidates, companies)
     stored = stored_keys(companies)
+    first = ids.select("name", "register_num", F.col("id").alias("_new_id"),
+                       F.col("path").alias("_fp"), F.col("row_pos").alias("_fr"))
     j = (candidates.join(stored, ["name", "register_num"], "left")
-         .join(ids.select("name", "register_num", F.col("id").alias("_new_id"),
-                          F.col("arrival").alias("_first")), ["name", "register_num"], "left"))
+         .join(first, ["name", "register_num"], "left"))
+    is_first = (F.col("path") == F.col("_fp")) & (F.col("row_pos") == F.col("_fr"))
     return j.select("path", "row_pos", "name", "register_num",
                     F.coalesce("stored_id", "_new_id").alias("company_id"),
-                    (F.col("stored_id").isNull() & (F.col("arrival") == F.col("_first")))
+                    (F.col("stored_id").isNull() & F.coalesce(is_first, F.lit(False)))
                     .alias("inserted"))
 
 

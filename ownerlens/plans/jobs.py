@@ -43,8 +43,8 @@ def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime
     csv_rows = lists.csv_ingest(list_files, delimiter).checkpoint()
     wb_rows = lists.workbook_ingest(list_files).checkpoint()
     resolved = imports.header_aliases(csv_rows)
-    candidates = imports.company_import(imports.csv_normalize(resolved),
-                                        imports.workbook_normalize(wb_rows), list_files)
+    candidates = imports.candidates_in_order(imports.csv_normalize(resolved),
+                                             imports.workbook_normalize(wb_rows), list_files)
     merged = imports.merge_companies(companies, candidates, as_of)
     return ImportResult(merged, candidates, list_files, csv_rows, resolved, wb_rows)
 

@@ -146,7 +146,9 @@ def test_insert_new_resolves_stored_ids(spark):
     stored = spark.createDataFrame(
         [(7, "X", "Beta GmbH", "", "", "HRB", "HRB 22222", False, False, None, None, None, None,
           None, T0, T0)], SCHEMAS["companies"])
-    cands = candidates(spark, [("a.csv", (BASE_CSV + "Alpha GmbH;Bonn;HRB 11111;Z\n").encode())])
+    lf = list_files(spark, [("a.csv", (BASE_CSV + "Alpha GmbH;Bonn;HRB 11111;Z\n").encode())])
+    cands = im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_ingest(lf))),
+                                   im.workbook_normalize(lists.workbook_ingest(lf)), lf)
     got = {(r["name"], r["row_pos"]): (r["company_id"], r["inserted"])
            for r in im.company_insert_new(cands, stored).collect()}
     assert got[("Beta GmbH", 1)] == (7, False)
