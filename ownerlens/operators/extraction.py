@@ -14,6 +14,7 @@ give the document order used by "first wins" rules.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -250,21 +251,39 @@ def qualifies(natural: Column, legal: Column, max_natural: int = 2, max_legal: i
 # Each stage below is its own projection that names its array. An array used more than
 # once by the next stage is then computed once per row: Spark does not inline a costly
 # expression into a projection that references it twice.
+@functools.lru_cache(maxsize=None)
+def _stage_columns() -> dict[str, Column]:
+    """The parse stages as column expressions over fixed column names.
+
+    They are built once per process: an expression tree of this size costs about a
+    second of driver calls to build, and it never changes.
+    """
+    return {
+        "_meta": _table_layouts(F.col("tables")),
+        "_tab": table_owner_candidates_from_layouts(F.col("_meta")),
+        "_cands": F.when(F.size("_tab") > 0, F.col("_tab")).otherwise(
+            text_layout_candidates("text")),
+        "_keyed": _keyed_sorted(F.col("_cands")),
+        "_dedup": _first_per_key(F.col("_keyed")),
+        "owners": classify_candidates(F.col("_dedup")),
+    }
+
+
 def _with_candidates(filings: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stage 1-2: table owners, then the table-else-text choice as ``_cands``."""
-    meta = filings.select(*keep, "text", _table_layouts(F.col("tables")).alias("_meta"))
-    staged = meta.select(*keep, "text",
-                         table_owner_candidates_from_layouts(F.col("_meta")).alias("_tab"))
-    return staged.select(*keep, "text", F.when(F.size("_tab") > 0, F.col("_tab"))
-                         .otherwise(text_layout_candidates("text")).alias("_cands"))
+    c = _stage_columns()
+    meta = filings.select(*keep, "text", c["_meta"].alias("_meta"))
+    staged = meta.select(*keep, "text", c["_tab"].alias("_tab"))
+    return staged.select(*keep, "text", c["_cands"].alias("_cands"))
 
 
 def _with_owners(filings: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stages 3-5: de-duplicated, classified owners as ``owners``."""
-    c = _with_candidates(filings, keep)
-    keyed = c.select(*keep, "text", _keyed_sorted(F.col("_cands")).alias("_keyed"))
-    deduped = keyed.select(*keep, "text", _first_per_key(F.col("_keyed")).alias("_dedup"))
-    return deduped.select(*keep, "text", classify_candidates(F.col("_dedup")).alias("owners"))
+    c = _stage_columns()
+    staged = _with_candidates(filings, keep)
+    keyed = staged.select(*keep, "text", c["_keyed"].alias("_keyed"))
+    deduped = keyed.select(*keep, "text", c["_dedup"].alias("_dedup"))
+    return deduped.select(*keep, "text", c["owners"].alias("owners"))
 
 
 def _explode_owners(df: DataFrame, arr: Column, keep: Sequence[str] = ("path",)) -> DataFrame:
