@@ -175,7 +175,7 @@ def fetch_target_choice(search_results: DataFrame, entries: DataFrame,
                     .alias("fetchable"))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+# SQL statements (DuckDB dialect, tables as views) of what the queries above return.
 BEST_LIST_ENTRY_SQL = """
 WITH t AS (
   SELECT company_id, pos, label,

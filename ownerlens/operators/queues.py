@@ -112,7 +112,7 @@ def stats_report(companies: DataFrame) -> DataFrame:
     return funnel_rates(funnel_stats(companies))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+# SQL statements (DuckDB dialect, tables as views) of what the queries above return.
 PENDING_DOWNLOADS_SQL = """
 SELECT * FROM companies
 WHERE dk_downloaded = false AND register_num IS NOT NULL AND register_num <> ''

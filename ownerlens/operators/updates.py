@@ -217,7 +217,7 @@ def with_event_ids(events: DataFrame, stage_log: DataFrame) -> DataFrame:
     return out.select("id", "company_id", "stage", "status", "message", "created_at")
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the queries above return.
+# SQL statements (DuckDB dialect, tables as views) of what the queries above return.
 MISSING_DOCUMENTS_SQL = """
 SELECT c.id, c.pdf_path FROM companies c
 WHERE c.dk_downloaded AND NOT c.pdf_parsed AND c.pdf_path IS NOT NULL
