@@ -51,3 +51,13 @@ def test_parse_does_not_depend_on_partitioning(spark, odd):
     one = sorted(map(tuple, ex.document_parse(ft.coalesce(1)).collect()))
     many = sorted(map(tuple, ex.document_parse(ft.repartition(7, "company_id")).collect()))
     assert one == many
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-50, 50)), min_size=1, max_size=60,
+                unique=True), st.integers(1, 6))
+def test_sequence_equals_sorted_positions(spark, rows, parts):
+    from ownerlens.operators.sequence import with_sequence
+    df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
+    got = sorted((r["a"], r["b"], r["n"]) for r in with_sequence(df, ["a", "b"], "n", 7).collect())
+    assert got == [(a, b, i + 7) for i, (a, b) in enumerate(sorted(rows))]
