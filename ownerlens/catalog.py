@@ -44,107 +44,133 @@ def _store(spark: SparkSession, folder: str, label: str) -> StateStore:
 
 # ---------------------------------------------------------------- owner extraction
 def name_clean(spark, folder):
+    """Every table cell of every filing cleaned as an owner name (white space collapsed, stripped, trailing commas removed)."""
     return ex.cell_name_clean(_filings(spark, folder))
 
 
 def share_normalize(spark, folder):
+    """Every table cell of every filing read as a share: a percentage, else a euro amount, else NULL."""
     return ex.cell_share_normalize(_filings(spark, folder))
 
 
 def name_noise_filter(spark, folder):
+    """Every table cell flagged as a plausible owner name or as noise (too short, or a heading or total)."""
     return ex.cell_name_noise_filter(_filings(spark, folder))
 
 
 def owner_classify(spark, folder):
+    """Natural person or legal entity for every owner candidate of every filing."""
     return ex.owner_classify(_filings(spark, folder))
 
 
 def table_column_detect(spark, folder):
+    """Owner-name and share column of every extracted table."""
     return ex.table_column_detect(_filings(spark, folder))
 
 
 def table_owners(spark, folder):
+    """Owner rows with shares from every extracted table."""
     return ex.table_owners(_filings(spark, folder))
 
 
 def text_owners(spark, folder):
+    """Owner rows from the five layouts of digital filing text."""
     return ex.text_owners(_filings(spark, folder))
 
 
 def scan_owners(spark, folder):
+    """Owner rows from the two surname-first layouts of scanned filings."""
     return ex.scan_owners(_filings(spark, folder))
 
 
 def layout_union(spark, folder):
+    """All text-layout owner rows of each filing in layout order, then match order."""
     return ex.layout_union(_filings(spark, folder))
 
 
 def table_else_text(spark, folder):
+    """Per filing, its table owners if any survive, else its text-layout owners."""
     return ex.table_else_text(_filings(spark, folder))
 
 
 def owner_dedup(spark, folder):
+    """Per filing, the first candidate of each owner (names compared without case and outer space)."""
     return ex.owner_dedup(_filings(spark, folder))
 
 
 def owner_counts(spark, folder):
+    """Natural-person and legal-entity owner counts of every filing."""
     return ex.owner_counts(_filings(spark, folder))
 
 
 def parse_confidence(spark, folder):
+    """Reliability score of every filing's extraction, to sort out results that need review."""
     return ex.parse_confidence(_filings(spark, folder))
 
 
 def qualify_companies(spark, folder):
+    """Whether each filing's owners meet the lead criteria (at most two natural persons, no legal entity)."""
     return ex.qualify_companies(_filings(spark, folder))
 
 
 def document_parse(spark, folder):
+    """One complete parse result per decoded filing, failures and empty documents included."""
     return ex.document_parse(_filings(spark, folder))
 
 
 # ---------------------------------------------------------------- files
 def document_scan(spark, folder):
+    """Every stored file labelled by extension as a PDF, a scan or unsupported."""
     return fo.document_scan(_t(spark, folder, "landed_files"))
 
 
 def archive_unpack(spark, folder):
+    """The one document held by each downloaded ZIP archive, or why there is none."""
     return documents.archive_unpack(_t(spark, folder, "landed_files"))
 
 
 def pdf_decode(spark, folder):
+    """Text and tables of every stored PDF, with a status per file."""
     return documents.pdf_decode(_t(spark, folder, "landed_files"))
 
 
 def scan_ocr(spark, folder):
+    """Recognised text of every stored scan, with a status per file."""
     return documents.scan_ocr(_t(spark, folder, "landed_files"))
 
 
 def pdf_magic_check(spark, folder):
+    """Whether each stored file starts with the PDF signature (advisory)."""
     return fo.pdf_magic_check(_t(spark, folder, "landed_files"))
 
 
 def file_pseudonym(spark, folder):
+    """A short pseudonym per stored file for audit output that must not show file names."""
     return fo.file_pseudonyms(_t(spark, folder, "landed_files"))
 
 
 def new_files(spark, folder):
+    """Files that appeared in the download folder during each fetch, partial downloads excluded."""
     return fo.new_files(_t(spark, folder, "download_listings"))
 
 
 def newest_landed_file(spark, folder):
+    """Per fetch, the newest landed file: the document taken for the company."""
     return fo.newest_landed_file(_t(spark, folder, "download_listings"))
 
 
 def retention_expired(spark, folder):
+    """Stored files past their category's retention limit."""
     return fo.retention_expired(_t(spark, folder, "landed_files"), AS_OF, MAX_AGE_DAYS)
 
 
 def retention_summary(spark, folder):
+    """Expired-file counts per retention category and in total."""
     return fo.retention_summary(retention_expired(spark, folder))
 
 
 def retention_purge(spark, folder):
+    """Removes expired files from the stored listing (a new snapshot) and returns what remains."""
     files = _t(spark, folder, "landed_files")
     store = StateStore(spark, new_workspace(spark, "retention"), {"landed_files": files})
     jobs.retention_cleanup_job(store, files, AS_OF, MAX_AGE_DAYS, dry_run=False)
@@ -152,6 +178,7 @@ def retention_purge(spark, folder):
 
 
 def retention_cleanup_job(spark, folder):
+    """Age-based cleanup: commits the purged listing and reports counts per category."""
     files = _t(spark, folder, "landed_files")
     store = StateStore(spark, new_workspace(spark, "retention"), {"landed_files": files})
     return jobs.retention_cleanup_job(store, files, AS_OF, MAX_AGE_DAYS, dry_run=False)
@@ -159,22 +186,27 @@ def retention_cleanup_job(spark, folder):
 
 # ---------------------------------------------------------------- company lists
 def csv_ingest(spark, folder):
+    """Every company-list CSV file as long rows of record, header and raw cell text."""
     return lists.csv_ingest(_t(spark, folder, "list_files"))
 
 
 def workbook_ingest(spark, folder):
+    """The first sheet of every company-list workbook as long rows."""
     return lists.workbook_ingest(_t(spark, folder, "list_files"))
 
 
 def header_aliases(spark, folder):
+    """Name, city, court, register text and source id of every CSV record, by header aliases."""
     return im.header_aliases(csv_ingest(spark, folder))
 
 
 def csv_normalize(spark, folder):
+    """Company candidates from CSV records: register parsed, court derived, nameless rows dropped."""
     return im.csv_normalize(header_aliases(spark, folder))
 
 
 def workbook_normalize(spark, folder):
+    """Company candidates from workbook records by exact headers."""
     return im.workbook_normalize(workbook_ingest(spark, folder))
 
 
@@ -185,22 +217,25 @@ def _candidates(spark, folder):
 
 
 def company_import(spark, folder):
+    """All company candidates of all list files in arrival order."""
     files = _t(spark, folder, "list_files")
     return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
                              im.workbook_normalize(lists.workbook_ingest(files)), files)
 
 
 def company_insert_new(spark, folder):
+    """Per candidate record, the company id it resolves to and whether it creates the company."""
     return im.company_insert_new(_candidates(spark, folder), _t(spark, folder, "companies"))
 
 
 def assign_ids(spark, folder):
+    """Ids for companies not yet stored, growing in arrival order."""
     return im.assign_ids(_candidates(spark, folder), _t(spark, folder, "companies")) \
         .select("name", "register_num", "id")
 
 
 def register_normalize(spark, folder):
-    """Register parts of every CSV record (with its city) and every workbook record."""
+    """Register type, number and court parsed from the free text of every list record."""
     csv = header_aliases(spark, folder).select("path", "row_pos", "register_raw", "city")
     wb = im.workbook_fields(workbook_ingest(spark, folder)).select(
         "path", "row_pos", "register_raw", "city")
@@ -213,83 +248,101 @@ def register_normalize(spark, folder):
 
 
 def import_audit(spark, folder):
+    """Per list file: readable, imported, skipped and quarantined record counts."""
     res = jobs.import_lists(_t(spark, folder, "list_files"), _t(spark, folder, "companies"), AS_OF)
     return res.audit()
 
 
 def state_tables(spark, folder):
+    """Saves the stored tables with fixed schemas and loads the companies table back."""
     store = _store(spark, folder, "state")
     store.commit({n: store.load(n) for n in ("companies", "shareholders")}, "save")
     return load_companies(store.load("companies"))
 
 
 def company_import_job(spark, folder):
+    """Imports every list file into the stored companies; a rerun adds nothing twice."""
     store = _store(spark, folder, "import")
     return jobs.company_import_job(store, _t(spark, folder, "list_files"), AS_OF).companies
 
 
 # ---------------------------------------------------------------- queues, stats, leads
 def pending_downloads(spark, folder):
+    """The download queue: companies with a register number not yet attempted."""
     return qu.pending_downloads(_t(spark, folder, "companies"))
 
 
 def pending_parsing(spark, folder):
+    """The parse queue: attempted companies with a document path, not yet parsed."""
     return qu.pending_parsing(_t(spark, folder, "companies"))
 
 
 def bounded_batch(spark, folder):
+    """The ids of both work queues (the first n by id when a limit is given)."""
     c = _t(spark, folder, "companies")
     return qu.bounded_batch(c, "download").unionByName(qu.bounded_batch(c, "parse"))
 
 
 def download_schedule(spark, folder):
+    """The download queue planned as hourly runs of fetches with start offsets."""
     return qu.download_schedule(_t(spark, folder, "companies"))
 
 
 def low_confidence_review(spark, folder):
+    """Parsed companies whose confidence is low enough for a manual check."""
     return qu.low_confidence_review(_t(spark, folder, "companies"))
 
 
 def funnel_stats(spark, folder):
+    """Funnel counts over the stored companies."""
     return qu.funnel_stats(_t(spark, folder, "companies"))
 
 
 def funnel_rates_eta(spark, folder):
+    """Funnel percentages and the remaining download time."""
     return qu.funnel_rates_eta(_t(spark, folder, "companies"))
 
 
 def stats_report_job(spark, folder):
+    """Funnel counts, percentages and backlog estimate in one row."""
     return jobs.stats_report_job(_store(spark, folder, "stats"))
 
 
 def owner_name_list(spark, folder):
+    """Per company, its natural owners' names joined in stored order."""
     return ld.owner_name_list_all(_t(spark, folder, "companies"), _t(spark, folder, "shareholders"))
 
 
 def qualified_leads(spark, folder):
+    """The screening result: qualified companies with their natural owners' names."""
     return ld.qualified_leads(_t(spark, folder, "companies"), _t(spark, folder, "shareholders"))
 
 
 def leads_sorted(spark, folder):
+    """Qualified leads ranked by company name in code-point order."""
     return ld.leads_sorted(qualified_leads(spark, folder))
 
 
 def leads_csv_sink(spark, folder):
+    """The text lines of the leads file, header first."""
     return ld.leads_csv_lines(leads_sorted(spark, folder))
 
 
 def leads_export_job(spark, folder):
+    """Writes the leads file and returns its data rows."""
     store = _store(spark, folder, "leads")
     return jobs.leads_export_job(store, f"{store.root}/exports").rows
 
 
 # ---------------------------------------------------------------- updates and events
 def apply_fetch_outcomes(spark, folder):
+    """Companies updated by the latest fetch outcome of each attempted company."""
     return up.apply_fetch_outcomes(_t(spark, folder, "companies"),
                                    _t(spark, folder, "fetch_outcomes"), AS_OF)
 
 
 def fetch_outcome_job(spark, folder):
+    """Records a download run: updates companies and logs one event per attempted company."""
     return jobs.fetch_outcome_job(_store(spark, folder, "fetch"),
                                   _t(spark, folder, "fetch_outcomes"), AS_OF)
 
@@ -301,18 +354,22 @@ def _parsed(spark, folder):
 
 
 def parse_job(spark, folder):
+    """Parses every queued document that has landed and stores counts, confidence and owners."""
     return _parsed(spark, folder)[1].companies
 
 
 def apply_parse_results(spark, folder):
+    """The shareholders table after a parse run replaced the owner rows of parsed companies."""
     return _parsed(spark, folder)[0].load("shareholders")
 
 
 def missing_documents(spark, folder):
+    """Queued companies whose document file is not in storage."""
     return up.missing_documents(_t(spark, folder, "companies"), _t(spark, folder, "landed_files"))
 
 
 def event_log(spark, folder):
+    """The log events a run appends: one per attempted download and one per parsed company."""
     c = _t(spark, folder, "companies")
     downloads = up.download_events(c, _t(spark, folder, "fetch_outcomes"), AS_OF)
     results = up.queued_parse_results(c, _t(spark, folder, "landed_files"), _filings(spark, folder))
@@ -320,6 +377,7 @@ def event_log(spark, folder):
 
 
 def stage_outcome_counts(spark, folder):
+    """Per-run tally of fetch and parse outcomes."""
     c = _t(spark, folder, "companies")
     landed = _t(spark, folder, "landed_files")
     results = up.queued_parse_results(c, landed, _filings(spark, folder))
@@ -328,11 +386,13 @@ def stage_outcome_counts(spark, folder):
 
 
 def shared_document_paths(spark, folder):
+    """Companies whose document path another company also holds."""
     return up.shared_document_paths(_t(spark, folder, "companies"),
                                     _t(spark, folder, "fetch_outcomes"))
 
 
 def screening_run(spark, folder):
+    """End-to-end run: import, fetch outcomes, parse, export and statistics."""
     store = _store(spark, folder, "run")
     res = jobs.screening_run(store, _t(spark, folder, "list_files"),
                              _t(spark, folder, "fetch_outcomes"), _t(spark, folder, "landed_files"),
@@ -342,40 +402,49 @@ def screening_run(spark, folder):
 
 # ---------------------------------------------------------------- registers and matching
 def register_key_split(spark, folder):
+    """Type, digits and suffix of every stored register number, for the register search."""
     return mt.register_key_table(_t(spark, folder, "companies"))
 
 
 def city_to_court(spark, folder):
+    """Register court of every company city."""
     return mt.city_courts(_t(spark, folder, "companies"))
 
 
 def court_to_state(spark, folder):
+    """Federal states to search for every court."""
     return mt.court_to_state(_t(spark, folder, "companies"))
 
 
 def court_directory_match(spark, folder):
+    """The register site's directory entry for every company court."""
     return mt.court_directory_match(_t(spark, folder, "companies"),
                                     _t(spark, folder, "court_directory"))
 
 
 def best_search_result(spark, folder):
+    """Per fetched company, the register search hit to open."""
     return mt.best_search_result(_t(spark, folder, "search_results"), _t(spark, folder, "companies"))
 
 
 def best_list_entry(spark, folder):
+    """Per fetched company, the filed shareholder list to download."""
     return mt.best_list_entry(_t(spark, folder, "document_entries"))
 
 
 def search_request_build(spark, folder):
+    """The register search request of every queued company."""
     return mt.search_request_build(_t(spark, folder, "companies"),
                                    _t(spark, folder, "court_directory"))
 
 
 def fetch_target_choice(spark, folder):
+    """Chosen hit and list entry per company, and whether both exist."""
     return mt.fetch_target_choice(_t(spark, folder, "search_results"),
                                   _t(spark, folder, "document_entries"),
                                   _t(spark, folder, "companies"))
 
 
 def document_key(spark, folder):
+    """A safe storage file name per company, or why none can be made."""
     return mt.document_keys(_t(spark, folder, "companies"))
