@@ -149,12 +149,16 @@ def table_owner_candidates(tables: Column | str = "tables") -> Column:
 # ---------------------------------------------------------------- text layouts
 def _layout_candidates(text: Column, block: int, layout: str, pattern: str,
                        groups: tuple[int, ...], prefix: str) -> Column:
-    first = F.regexp_extract_all(text, F.lit(pattern), F.lit(groups[0]))
     if len(groups) == 2:
-        second = F.regexp_extract_all(text, F.lit(pattern), F.lit(groups[1]))
-        names = F.zip_with(first, second, lambda a, b: F.concat(a, F.lit(" "), b))
+        # One scan of the text for whole matches; each short match is split into its two
+        # name groups by the same pattern (none of these layouts looks past its match, so
+        # re-matching a match gives the same groups).
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        names = F.transform(matches, lambda m: F.concat(
+            F.regexp_extract(m, pattern, groups[0]), F.lit(" "),
+            F.regexp_extract(m, pattern, groups[1])))
     else:
-        names = first
+        names = F.regexp_extract_all(text, F.lit(pattern), F.lit(groups[0]))
     cands = F.transform(names, lambda n, i: _candidate(block, i, name_clean(n), None,
                                                         f"{prefix}:{layout}"))
     return F.filter(cands, lambda c: name_keep(c["name"]))
