@@ -80,15 +80,32 @@ def parse_csv_bytes(content: bytes, delimiter: str = ";") -> Iterator[tuple[int,
         return
 
 
+# Long rows handed back to Spark at a time, so a large file is never held whole as rows.
+_ROWS_PER_CHUNK = 100_000
+
+
+def _chunks(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    buf: list[tuple] = []
+    for row in rows:
+        buf.append(row)
+        if len(buf) >= _ROWS_PER_CHUNK:
+            yield pd.DataFrame(buf, columns=columns)
+            buf = []
+    if buf:
+        yield pd.DataFrame(buf, columns=columns)
+
+
+CSV_COLUMNS = ["path", "row_pos", "header", "value", "valid_utf8"]
+
+
 def _csv_batches(delimiter: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
-            rows = []
             for path, content in zip(batch["path"], batch["content"]):
-                for pos, header, value, valid in parse_csv_bytes(bytes(content or b""), delimiter):
-                    rows.append((path, pos, header, value, valid))
-            yield pd.DataFrame(rows, columns=["path", "row_pos", "header", "value", "valid_utf8"])
+                rows = ((path, pos, header, value, valid) for pos, header, value, valid
+                        in parse_csv_bytes(bytes(content or b""), delimiter))
+                yield from _chunks(rows, CSV_COLUMNS)
     return run
 
 
@@ -172,20 +189,21 @@ def read_workbook_rows(content: bytes) -> list[list[str | None]] | None:
     return rows
 
 
+def _workbook_long_rows(path: str, rows: list[list[str | None]]) -> Iterator[tuple]:
+    header = rows[0]
+    for pos, row in enumerate(rows[1:]):
+        for i, name in enumerate(header):
+            if name is not None:
+                yield path, pos, name, row[i] if i < len(row) else None
+
+
 def _workbook_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             rows = read_workbook_rows(bytes(content or b""))
-            if not rows:
-                continue
-            header = rows[0]
-            for pos, row in enumerate(rows[1:]):
-                for i, name in enumerate(header):
-                    if name is None:
-                        continue
-                    out.append((path, pos, name, row[i] if i < len(row) else None))
-        yield pd.DataFrame(out, columns=["path", "row_pos", "header", "value"])
+            if rows:
+                yield from _chunks(_workbook_long_rows(path, rows),
+                                   ["path", "row_pos", "header", "value"])
 
 
 def workbook_ingest(list_files: DataFrame) -> DataFrame:
