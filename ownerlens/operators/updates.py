@@ -119,8 +119,7 @@ def queued_parse_results(companies: DataFrame, landed_files: DataFrame,
     present = q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_semi") \
         .select(F.col("id").alias("company_id"), F.col("pdf_path").alias("path"))
     wanted = filings.join(present.select("path").distinct(), "path", "left_semi")
-    parsed = document_parse(wanted.drop("company_id").withColumn("company_id", F.lit(None).cast("long")),
-                            max_natural, max_legal,
+    parsed = document_parse(wanted, max_natural, max_legal,
                             supported=document_kind(F.col("path")) != "unsupported")
     parsed = parsed.select("path", "shareholders", "natural_persons_count",
                            "legal_entities_count", "confidence", "qualified")
