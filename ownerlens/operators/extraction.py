@@ -377,14 +377,6 @@ def qualify_companies(filings: DataFrame, max_natural: int = 2, max_legal: int =
                                       max_natural, max_legal).alias("qualified"))
 
 
-SHAREHOLDER_TYPE = T.ArrayType(T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("share_percent", T.DoubleType()),
-    T.StructField("is_natural_person", T.BooleanType()),
-    T.StructField("source", T.StringType()),
-]))
-
-
 def document_parse(filings: DataFrame, max_natural: int = 2, max_legal: int = 0,
                    supported: Column | None = None) -> DataFrame:
     """Exactly one parse result per filing, failures and empty documents included.
