@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 LONG_SCHEMA = "path string, row_pos bigint, header string, value string"
 CSV_SCHEMA = LONG_SCHEMA + ", valid_utf8 boolean"
 
-# Rows per Arrow batch handed to a parsing task: list files are whole files per row.
-_FILES_PER_BATCH = 16
-
 
 def is_workbook(path: Column) -> Column:
     """Workbooks are routed by extension, in any case."""
@@ -112,8 +109,6 @@ def _csv_batches(delimiter: str):
 def csv_ingest(list_files: DataFrame, delimiter: str = ";") -> DataFrame:
     """Long rows ``path, row_pos, header, value, valid_utf8`` of every CSV list file."""
     files = list_files.where(~is_workbook(F.col("path"))).select("path", "content")
-    spark = list_files.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_FILES_PER_BATCH))
     return files.mapInPandas(_csv_batches(delimiter), CSV_SCHEMA)
 
 
@@ -209,8 +204,6 @@ def _workbook_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def workbook_ingest(list_files: DataFrame) -> DataFrame:
     """Long rows ``path, row_pos, header, value`` of the first sheet of every workbook."""
     files = list_files.where(is_workbook(F.col("path"))).select("path", "content")
-    spark = list_files.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_FILES_PER_BATCH))
     return files.mapInPandas(_workbook_batches, LONG_SCHEMA)
 
 
