@@ -61,3 +61,35 @@ def test_sequence_equals_sorted_positions(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
     got = sorted((r["a"], r["b"], r["n"]) for r in with_sequence(df, ["a", "b"], "n", 7).collect())
     assert got == [(a, b, i + 7) for i, (a, b) in enumerate(sorted(rows))]
+
+
+CELLS = st.text(alphabet=st.sampled_from(list('ab Äß;,"\t\r\n x1')), max_size=8)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(CELLS, min_size=3, max_size=3), min_size=1, max_size=8),
+       st.sampled_from([";", ",", "\t"]))
+def test_csv_round_trip(records, delimiter):
+    """Records written by Python's csv writer read back exactly (made-up cell text)."""
+    import csv
+    import io
+
+    from ownerlens.sources.lists import parse_csv_bytes
+
+    header = ["Firma", "Ort", "ID"]
+    buf = io.StringIO(newline="")
+    w = csv.writer(buf, delimiter=delimiter, lineterminator="\r\n")
+    w.writerow(header)
+    w.writerows(records)
+    data = buf.getvalue().encode("utf-8")
+    sample = buf.getvalue()[:1024]
+    if ";" not in sample and delimiter != ("," if "," in sample else "\t"):
+        return  # the sniffing rule would pick another delimiter; not a round trip
+    if ";" in sample and delimiter != ";":
+        return
+    got = {}
+    for pos, name, value, valid in parse_csv_bytes(data):
+        got.setdefault(pos, {})[name] = value
+        assert valid
+    want = [dict(zip(["firma", "ort", "id"], r)) for r in records]
+    assert [got[i] for i in sorted(got)] == want
