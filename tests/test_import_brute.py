@@ -75,3 +75,32 @@ def test_import_job_matches_plain_python(spark, data_dir, which, tmp_path):
                                             r["register_type"]) for r in out}
     assert len(out) == len(got)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_insert_new_matches_plain_python(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    lf = read_table(spark, folder, "list_files")
+    stored = read_table(spark, folder, "companies")
+    cands = im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_ingest(lf))),
+                                   im.workbook_normalize(lists.workbook_ingest(lf)), lf)
+    got = {(r["path"], r["row_pos"]): (r["company_id"], r["inserted"])
+           for r in im.company_insert_new(cands, stored).collect()}
+    srows = stored.collect()
+    ids = {}
+    for r in sorted(srows, key=lambda r: r["id"], reverse=True):
+        if r["register_num"] is not None:
+            ids[(r["name"], r["register_num"])] = r["id"]
+    next_id = max(r["id"] for r in srows)
+    want = {}
+    files = sorted(lf.where(~lists.is_workbook(F.col("path"))).collect(),
+                   key=lambda r: (r["modification_time"], r["path"]))
+    for f in files:
+        for c in brute.csv_candidates(f["path"], bytes(f["content"])):
+            key = (c[3], c[7])
+            inserted = key not in ids
+            if inserted:
+                next_id += 1
+                ids[key] = next_id
+            want[(c[0], c[1])] = (ids[key], inserted)
+    assert got == want
