@@ -1,0 +1,78 @@
+"""Per-run tallies against plain Python."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ownerlens import catalog
+from ownerlens.session import read_table
+from ownerlens.sources import lists
+
+from . import brute
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stage_outcome_counts(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    companies = read_table(spark, folder, "companies").collect()
+    ids = {c["id"] for c in companies}
+    latest = {}
+    for o in read_table(spark, folder, "fetch_outcomes").collect():
+        if o["company_id"] not in ids:
+            continue
+        k = (o["attempted_at"], o["pdf_path"] is not None)
+        if o["company_id"] not in latest or k > latest[o["company_id"]][0]:
+            latest[o["company_id"]] = (k, o)
+    fetched = sum(1 for _, o in latest.values() if o["success"] and not o["no_gl_available"])
+    no_list = sum(1 for _, o in latest.values() if o["success"] and o["no_gl_available"])
+    failed = sum(1 for _, o in latest.values() if not o["success"])
+    paths = {r["path"] for r in read_table(spark, folder, "landed_files").select("path").collect()}
+    docs = {r["path"]: r for r in read_table(spark, folder, "filing_texts").collect()}
+    parsed = qualified = errors = 0
+    for c in companies:
+        if not (c["dk_downloaded"] and not c["pdf_parsed"] and c["pdf_path"] is not None):
+            continue
+        if c["pdf_path"] not in paths:
+            errors += 1
+            continue
+        parsed += 1
+        d = docs.get(c["pdf_path"])
+        ext = c["pdf_path"].rsplit("/", 1)[-1]
+        ext = ext[ext.rfind("."):].lower() if "." in ext else ""
+        nat = legal = 0
+        if d is not None and ext in (".pdf", ".tif", ".tiff"):
+            _, nat, legal, _ = brute.parse(d["tables"], d["text"])
+        qualified += nat <= 2 and legal == 0
+    got = catalog.stage_outcome_counts(spark, folder).first()
+    assert tuple(got) == (fetched, no_list, failed, parsed, qualified, errors)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_import_audit(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    lf = read_table(spark, folder, "list_files").collect()
+    want = {}
+    for f in lf:
+        content = bytes(f["content"])
+        if f["path"].lower().endswith((".xlsx", ".xls")):
+            rows = lists.read_workbook_rows(content)
+            imported = skipped = 0
+            if rows:
+                header = rows[0]
+                for row in rows[1:]:
+                    cells = dict(zip(header, row))
+                    name = (cells.get("Company Name") or "").strip()
+                    if name in ("", "nan"):
+                        skipped += 1
+                    else:
+                        imported += 1
+            want[f["path"]] = (rows is not None, imported, skipped, 0)
+        else:
+            counts = {"skipped": 0, "quarantined": 0}
+            imported = len(brute.csv_candidates(f["path"], content, counts=counts))
+            want[f["path"]] = (len(content) > 0, imported, counts["skipped"], counts["quarantined"])
+    got = {r["path"]: (r["readable"], r["rows_imported"], r["rows_skipped"], r["rows_quarantined"])
+           for r in catalog.import_audit(spark, folder).collect()}
+    assert got == want
