@@ -110,9 +110,8 @@ def best_search_result(search_results: DataFrame, companies: DataFrame) -> DataF
         F.col("court").alias("_court"))
     j = search_results.join(c, "company_id", "left")
     tiered = j.select("company_id", "pos", "row_text",
-                      F.coalesce(search_tier(F.col("row_text"),
-                                             F.coalesce(F.col("_type"), F.lit("HRB")),
-                                             F.col("_court")), F.lit(None)).alias("tier"))
+                      search_tier(F.col("row_text"), F.coalesce(F.col("_type"), F.lit("HRB")),
+                                  F.col("_court")).alias("tier"))
     best = (tiered.where(F.col("tier").isNotNull())
             .groupBy("company_id").agg(F.min(F.struct("tier", "pos", "row_text")).alias("m")))
     return best.select("company_id", F.col("m.pos").alias("pos"),
@@ -122,7 +121,7 @@ def best_search_result(search_results: DataFrame, companies: DataFrame) -> DataF
 
 def list_entry_tier(label: Column) -> Column:
     """Preference tier of a filed-document label (1 best, NULL never chosen)."""
-    dated = label.rlike(r"\d{2}[./]\d{2}[./]\d{4}")
+    dated = label.rlike(r"(?U)\d{2}[./]\d{2}[./]\d{4}")
     out = None
     for i, text in enumerate(vocab.DATED_LIST_LABELS, start=1):
         cond = dated & label.contains(F.lit(text))
