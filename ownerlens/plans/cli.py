@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
                               spark.read.parquet(args.filings), as_of).tally
     if args.command == "export":
         out = jobs.leads_export_job(store, args.out)
-        print(f"{out.count} leads written to {out.path}")
+        print(f"{out.count} leads written to {out.file}")
         return out.rows
     if args.command == "stats":
         return jobs.stats_report_job(store)

@@ -112,6 +112,7 @@ class ExportResult:
     rows: DataFrame
     path: str
     count: int
+    file: str
 
 
 def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> ExportResult:
@@ -126,7 +127,8 @@ def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> E
     (lines.orderBy("line_no").coalesce(1).select("text")
      .write.mode("overwrite").option("lineSep", "\r\n").option("encoding", "UTF-8").text(path))
     rows = ranked.orderBy("rank").drop("rank")
-    return ExportResult(rows, path, ranked.count())
+    (file,) = ranked.sparkSession.read.text(path).inputFiles()
+    return ExportResult(rows, path, ranked.count(), file)
 
 
 def stats_report_job(store: StateStore) -> DataFrame:

@@ -57,6 +57,7 @@ def test_leads_file_quoting(spark, tmp_path):
     out = jobs.leads_export_job(store, str(tmp_path / "out"))
     assert out.count == 2
     part = next(p for p in (tmp_path / "out").rglob("part-*"))
+    assert out.file.endswith(part.name)
     text = part.read_bytes().decode("utf-8")
     assert text == ("ID;Firma;Ort;Registergericht;Registerart;Registernummer;"
                     "Anzahl Gesellschafter;Konfidenz;Gesellschafter\r\n"
