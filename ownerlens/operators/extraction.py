@@ -137,6 +137,7 @@ def _table_owner_array(meta: Column) -> Column:
 
 
 def table_owner_candidates_from_layouts(layouts: Column) -> Column:
+    """Owner rows of all tables, from their per-table layouts (rows and detected columns)."""
     return F.flatten(F.transform(layouts, _table_owner_array))
 
 
@@ -223,6 +224,7 @@ def classify_candidates(owners: Column) -> Column:
 
 
 def natural_count(owners: Column) -> Column:
+    """Number of owners classified as natural persons."""
     return F.size(F.filter(owners, lambda o: o["is_natural_person"])).cast("long")
 
 
@@ -344,10 +346,12 @@ def layout_union(filings: DataFrame) -> DataFrame:
 
 
 def table_else_text(filings: DataFrame) -> DataFrame:
+    """Per filing, its table owners when any survive, else its text-layout owners."""
     return _explode_owners(_with_candidates(filings, ["path"]), F.col("_cands"))
 
 
 def owner_dedup(filings: DataFrame) -> DataFrame:
+    """Per filing, the first candidate of each owner identity, in document order."""
     return _explode_owners(_with_owners(filings, ["path"]), F.col("owners"))
 
 
@@ -359,6 +363,7 @@ def owner_classify(filings: DataFrame) -> DataFrame:
 
 
 def owner_counts(filings: DataFrame) -> DataFrame:
+    """Natural and legal owner counts per filing, 0 and 0 without owners."""
     p = _with_owners(filings, ["path"])
     nat = natural_count(F.col("owners"))
     return p.select("path", nat.alias("natural_persons_count"),
@@ -366,11 +371,13 @@ def owner_counts(filings: DataFrame) -> DataFrame:
 
 
 def parse_confidence(filings: DataFrame) -> DataFrame:
+    """Five-factor confidence of every filing's extraction."""
     p = _with_owners(filings, ["path"])
     return p.select("path", confidence(F.col("owners"), F.col("text")).alias("confidence"))
 
 
 def qualify_companies(filings: DataFrame, max_natural: int = 2, max_legal: int = 0) -> DataFrame:
+    """Whether every filing's owner counts meet the lead thresholds."""
     c = owner_counts(filings)
     return c.select("path", qualifies(F.col("natural_persons_count"),
                                       F.col("legal_entities_count"),
@@ -412,15 +419,18 @@ def document_parse(filings: DataFrame, max_natural: int = 2, max_legal: int = 0,
 
 
 def cell_name_clean(filings: DataFrame) -> DataFrame:
+    """Every table cell cleaned as a name."""
     return table_cells(filings).select("path", "block", "row", "col",
                                        name_clean(F.col("cell")).alias("clean"))
 
 
 def cell_share_normalize(filings: DataFrame) -> DataFrame:
+    """Every table cell read as a share."""
     return table_cells(filings).select("path", "block", "row", "col",
                                        share_normalize(F.col("cell")).alias("share"))
 
 
 def cell_name_noise_filter(filings: DataFrame) -> DataFrame:
+    """Every table cell flagged as a plausible owner name or noise."""
     return table_cells(filings).select("path", "block", "row", "col",
                                        name_keep(F.col("cell")).alias("keep"))

@@ -48,6 +48,7 @@ def court_states(court: Column) -> Column:
 
 
 def court_to_state(companies: DataFrame) -> DataFrame:
+    """Federal states to search for every distinct court (NULL as '')."""
     courts = companies.select(F.coalesce(F.col("court"), F.lit("")).alias("court")).distinct()
     return courts.select("court", court_states(F.col("court")).alias("states"))
 
@@ -72,16 +73,19 @@ def directory_match(courts: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def court_directory_match(companies: DataFrame, directory: DataFrame) -> DataFrame:
+    """Directory entry of every distinct non-empty company court."""
     return directory_match(companies.select("court"), directory)
 
 
 def register_key_table(companies: DataFrame) -> DataFrame:
+    """Type, digits and suffix of every company's register number."""
     k = register_key_split(F.col("register_num"))
     return companies.select("id", k["reg_type"].alias("reg_type"), k["digits"].alias("digits"),
                             k["suffix"].alias("suffix"))
 
 
 def document_keys(companies: DataFrame) -> DataFrame:
+    """Safe storage name, or rejection reason, of every company's document."""
     k = document_key(F.col("register_num"))
     return companies.select("id", k["key"].alias("key"), k["error"].alias("error"))
 

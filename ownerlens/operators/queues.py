@@ -104,11 +104,13 @@ def funnel_rates(stats: DataFrame) -> DataFrame:
 
 
 def funnel_rates_eta(companies: DataFrame) -> DataFrame:
+    """Funnel percentages and download backlog estimate in one row."""
     return funnel_rates(funnel_stats(companies)).select(
         "pct_downloaded", "pct_parsed", "pct_qualified", "backlog_hours", "backlog_days")
 
 
 def stats_report(companies: DataFrame) -> DataFrame:
+    """Funnel counts together with their percentages and backlog estimate."""
     return funnel_rates(funnel_stats(companies))
 
 

@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> DataFrame | None:
+    """Run one subcommand; returns the DataFrame it reports."""
     args = _parser().parse_args(argv)
     spark = spark or build_session()
     as_of = args.as_of or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")

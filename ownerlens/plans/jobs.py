@@ -132,6 +132,7 @@ def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> E
 
 
 def stats_report_job(store: StateStore) -> DataFrame:
+    """Funnel statistics of the stored companies."""
     return queues.stats_report(store.load("companies"))
 
 
