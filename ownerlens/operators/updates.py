@@ -26,9 +26,10 @@ COMPANY_COLUMNS = ("id", "source_id", "name", "city", "court", "register_type",
 
 
 def ts(as_of: dt.datetime | str) -> Column:
-    """A timestamp literal (UTC) for the ``as_of`` of a run."""
+    """A timestamp literal for the ``as_of`` of a run; text without a zone and naive
+    datetimes are UTC, whatever the session's time zone."""
     if isinstance(as_of, str):
-        return F.to_timestamp(F.lit(as_of))
+        as_of = dt.datetime.fromisoformat(as_of)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return F.lit(as_of).cast("timestamp")

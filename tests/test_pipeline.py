@@ -252,7 +252,7 @@ def _write_files(files, root):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "wb") as fh:
             fh.write(bytes(r["content"]))
-        t = r["modification_time"].replace(tzinfo=dt.timezone.utc).timestamp()
+        t = r["modification_time"].timestamp()
         os.utime(target, (t, t))
 
 
