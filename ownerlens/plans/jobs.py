@@ -2,7 +2,7 @@
 
 Each job reads the current state from a :class:`StateStore`, computes the new tables
 with the operators, and commits them as one new snapshot. Intermediate results that are
-used more than once (parsed lists, parse results) are checkpointed to the shared
+used more than once (parse results, numbered rows) are checkpointed to the shared
 checkpoint folder, which also cuts their lineage so a lost executor only recomputes from
 there.
 """
@@ -40,8 +40,10 @@ class ImportResult:
 def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime | str,
                  delimiter: str = ";") -> ImportResult:
     """Parse every list file and merge unseen keys into ``companies`` (not persisted)."""
-    csv_rows = lists.csv_ingest(list_files, delimiter).checkpoint()
-    wb_rows = lists.workbook_ingest(list_files).checkpoint()
+    # Parsing is deterministic, so the parsed rows are not checkpointed: the merge reads
+    # them once, and a lost task simply parses its files again.
+    csv_rows = lists.csv_ingest(list_files, delimiter)
+    wb_rows = lists.workbook_ingest(list_files)
     resolved = imports.header_aliases(csv_rows)
     candidates = imports.candidates_in_order(imports.csv_normalize(resolved),
                                              imports.workbook_normalize(wb_rows), list_files)
