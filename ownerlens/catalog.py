@@ -255,8 +255,9 @@ def import_audit(spark, folder):
 
 def state_tables(spark, folder):
     """Saves the stored tables with fixed schemas and loads the companies table back."""
-    store = _store(spark, folder, "state")
-    store.commit({n: store.load(n) for n in ("companies", "shareholders")}, "save")
+    store = StateStore(spark, new_workspace(spark, "state"))
+    store.commit({n: _t(spark, folder, n) for n in ("companies", "shareholders", "stage_log")},
+                 "save")
     return load_companies(store.load("companies"))
 
 
@@ -324,8 +325,9 @@ def leads_sorted(spark, folder):
 
 
 def leads_csv_sink(spark, folder):
-    """The text lines of the leads file, header first."""
-    return ld.leads_csv_lines(leads_sorted(spark, folder))
+    """Writes the leads file and returns its text lines, header first."""
+    store = _store(spark, folder, "leads")
+    return jobs.leads_export_job(store, f"{store.root}/exports").lines
 
 
 def leads_export_job(spark, folder):
@@ -369,11 +371,14 @@ def missing_documents(spark, folder):
 
 
 def event_log(spark, folder):
-    """The log events a run appends: one per attempted download and one per parsed company."""
+    """Appends a run's log events (one per attempted download and one per parsed company)
+    to the stored log and returns them."""
     c = _t(spark, folder, "companies")
     downloads = up.download_events(c, _t(spark, folder, "fetch_outcomes"), AS_OF)
     results = up.queued_parse_results(c, _t(spark, folder, "landed_files"), _filings(spark, folder))
-    return downloads.unionByName(up.parse_events(results, AS_OF))
+    events = downloads.unionByName(up.parse_events(results, AS_OF))
+    appended = jobs.append_events(_store(spark, folder, "events"), events)
+    return appended.select("company_id", "stage", "status", "message", "created_at")
 
 
 def stage_outcome_counts(spark, folder):

@@ -112,6 +112,7 @@ def parse_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
 @dataclass
 class ExportResult:
     rows: DataFrame
+    lines: DataFrame
     path: str
     count: int
     file: str
@@ -130,7 +131,14 @@ def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> E
      .write.mode("overwrite").option("lineSep", "\r\n").option("encoding", "UTF-8").text(path))
     rows = ranked.orderBy("rank").drop("rank")
     (file,) = ranked.sparkSession.read.text(path).inputFiles()
-    return ExportResult(rows, path, ranked.count(), file)
+    return ExportResult(rows, lines, path, ranked.count(), file)
+
+
+def append_events(store: StateStore, events: DataFrame, label: str = "events") -> DataFrame:
+    """Append events to the stored log (stored by stage) and return the appended rows."""
+    with_ids = updates.with_event_ids(events, store.load("stage_log"))
+    version = store.commit({"stage_log": with_ids}, label)
+    return store.load_version("stage_log", version)
 
 
 def stats_report_job(store: StateStore) -> DataFrame:

@@ -146,6 +146,13 @@ class StateStore:
             return self._read(table, v[1])
         return self._empty(table)
 
+    def load_version(self, table: str, version: int) -> DataFrame:
+        """One committed version of a table (for an append-only table: the rows it added)."""
+        paths = [p for t, v, p, _ in self.entries() if t == table and v == version]
+        if not paths:
+            raise KeyError(f"no version {version} of {table!r}")
+        return conform(self._read(table, paths[0]), table)
+
     def load_companies(self) -> DataFrame:
         return load_companies(self.load("companies"))
 
