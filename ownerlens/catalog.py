@@ -224,8 +224,13 @@ def company_import(spark, folder):
 
 
 def company_insert_new(spark, folder):
-    """Per candidate record, the company id it resolves to and whether it creates the company."""
-    return im.company_insert_new(_candidates(spark, folder), _t(spark, folder, "companies"))
+    """Inserts every unseen key once into a new companies snapshot and returns, per
+    candidate record, the company id it resolves to and whether it created the company."""
+    stored = _t(spark, folder, "companies")
+    candidates = _candidates(spark, folder)
+    store = StateStore(spark, new_workspace(spark, "insert"), {"companies": stored})
+    store.commit({"companies": im.merge_companies(stored, candidates, AS_OF)}, "insert")
+    return im.company_insert_new(candidates, stored)
 
 
 def assign_ids(spark, folder):
