@@ -93,3 +93,24 @@ def test_csv_round_trip(records, delimiter):
         assert valid
     want = [dict(zip(["firma", "ort", "id"], r)) for r in records]
     assert [got[i] for i in sorted(got)] == want
+
+
+TOKENS = st.sampled_from([
+    "Max", "Mustermann", "Erika", "Özlem", "Jürgen", "Große", "Ärger", "GmbH", "Holding",
+    "Anteil", "Berlin", "Köln", ", ", ",", " ", "  ", "\n", "\r\n", "\xa0", "\x1c", "*",
+    "* ", "01.02.1980", "1.", "2. ", "geb.", "geb. ", "50,00 %", "25.000 EUR", "12 €", "%",
+    "Gesellschafterliste", "ü", "x",
+])
+DOCS = st.lists(st.lists(TOKENS, max_size=25).map("".join), min_size=1, max_size=25)
+
+
+@SLOW
+@given(DOCS)
+def test_text_layouts_equal_plain_python(spark, texts):
+    """Made-up filing texts built from layout fragments: every layout's rows equal Python's."""
+    df = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "path string, text string")
+    got = sorted((r["path"], r["block"], r["pos"], r["name"], r["source"])
+                 for r in ex.layout_union(df).collect())
+    want = sorted((f"d{i}", b, p, name, source) for i, t in enumerate(texts)
+                  for b, p, name, _, source in brute.text_owners(t))
+    assert got == want
