@@ -1,0 +1,80 @@
+"""Seeded generated filings with odd rows: Spark's extraction equals plain Python.
+
+All texts and tables here are made up for the test from owner-list fragments.
+"""
+
+from __future__ import annotations
+
+import random
+
+from ownerlens.operators import extraction as ex
+
+from . import brute
+
+NAMES = ["Max", "Mustermann", "Erika", "Özlem", "Jürgen", "Große", "Ärger", "Müller", "Ab", "Ü",
+         "Liste", "Anteil", "Peter", "Hans-Peter", "Eur", "Sebastian", "Wagner", "Ä", "Übel"]
+SPACES = [" ", "  ", "\n", "\r\n", "\xa0", "\x1c", "\t", " \n "]
+DATES = ["01.02.1980", "31.12.1999", "1.2.1980", "01.02.19801"]
+
+
+def _text(rng: random.Random) -> str:
+    def w():
+        return rng.choice(SPACES)
+
+    def n():
+        return rng.choice(NAMES)
+
+    def nn(k):
+        return w().join(n() for _ in range(k))
+
+    def d():
+        return rng.choice(DATES)
+
+    shapes = [
+        lambda: f"{n()},{w() * rng.randint(0, 1)}{nn(rng.randint(1, 2))},{w()}Berlin,{w()}*{d()}",
+        lambda: f"{nn(rng.randint(1, 4))},{w()}Hamburg City,{w()}*{d()}",
+        lambda: f"{rng.randint(1, 12)}.{w() * rng.randint(0, 1)}{nn(rng.randint(1, 4))}"
+                f"{rng.choice([',', ''])}{w() * rng.randint(0, 1)}geb.{w() * rng.randint(0, 1)}{d()}",
+        lambda: f"{nn(rng.randint(1, 4))}{w()}{rng.choice(['50', '50,5', '25.000', '7'])}"
+                f"{w() * rng.randint(0, 1)}{rng.choice(['%', 'EUR', '€', 'Euro'])}",
+        lambda: "\n" + nn(rng.randint(1, 5)) + rng.choice(["\n", "\r\n", ""]),
+        lambda: f"{n()}{w()}{n()}{w()}{d()}{w()}{n()}",
+        lambda: f"{n()}{w()}{n()}{w()}{d()}",
+        lambda: rng.choice(["Gesellschafterliste", "* 01.01.2000", ",", "*", "\n\n"]),
+    ]
+    return "".join(rng.choice(shapes)() + rng.choice(["", "\n", " ", ", "])
+                   for _ in range(rng.randint(1, 8)))
+
+
+HEADERS = ["Lfd. Nr.", "Nr", "Name", "Name, Vorname / Firma", "Gesellschafter", "Inhaber",
+           "Anteil %", "Geschäftsanteil in %", "Betrag", "Prozent", "Wohnort", "", None, "Nummer"]
+CELLS = ["Max Mustermann", "  Erika  Musterfrau , ", "AB", "Stammkapital insgesamt", "Alpha GmbH",
+         "Europa Holding", None, "", " ", "50,00 %", "25.000,00 EUR", "12 €", "1", "keine Angabe",
+         "Hans\xa0Peter", "Jürgen Groß,", "x\x1cy z", "100%", ". EUR", "3.5%"]
+
+
+def _tables(rng: random.Random):
+    out = []
+    for _ in range(rng.randint(0, 3)):
+        rows = [[rng.choice(HEADERS) for _ in range(rng.randint(0, 5))]] if rng.random() > 0.1 else [None]
+        for _ in range(rng.randint(0, 5)):
+            rows.append(None if rng.random() < 0.05
+                        else [rng.choice(CELLS) for _ in range(rng.randint(0, 6))])
+        out.append(rows)
+    return out
+
+
+def test_generated_filings(spark):
+    rng = random.Random(11)
+    docs = [(f"d{i}", i, "pdf", _text(rng), _tables(rng) if rng.random() < 0.4 else [], "ok")
+            for i in range(1500)]
+    df = spark.createDataFrame(docs, "path string, company_id bigint, kind string, text string, "
+                                     "tables array<array<array<string>>>, decode_status string")
+    got = {r["path"]: r for r in ex.document_parse(df).collect()}
+    for path, _, _, text, tables, _ in docs:
+        owners, nat, legal, conf = brute.parse(tables, text)
+        r = got[path]
+        assert [(s["name"], s["share_percent"], s["source"]) for s in r["shareholders"]] == \
+            [(o[2], o[3], o[4]) for o in owners], path
+        assert (r["natural_persons_count"], r["legal_entities_count"], r["confidence"]) == \
+            (nat, legal, conf), path
