@@ -78,3 +78,22 @@ def test_generated_filings(spark):
             [(o[2], o[3], o[4]) for o in owners], path
         assert (r["natural_persons_count"], r["legal_entities_count"], r["confidence"]) == \
             (nat, legal, conf), path
+
+
+def test_generated_register_text(spark):
+    from pyspark.sql import functions as F
+
+    from ownerlens.functions.registers import register_normalize
+
+    rng = random.Random(3)
+    parts = ["HRB", "hrb", "HRA", "GnR", "VR", "PR", "XR", "12345", "7", " ", "\xa0", ",", ", ",
+             "Amtsgericht", "AMTSGERICHT ", "Köln", "München", "Frankfurt am Main", "B", "b", "M",
+             "n/a", "\t", "Straße", "ß", "_x", "-", "0"]
+    cities = ["Berlin", "Munich", "Giessen", "", "Kleinkleckersdorf", "KÖLN", "nürnberg"]
+    rows = [("".join(rng.choice(parts) for _ in range(rng.randint(0, 6))), rng.choice(cities))
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "r string, c string")
+    got = [tuple(x["v"]) for x in df.select(register_normalize(F.col("r"), F.col("c")).alias("v"))
+           .collect()]
+    want = [brute.register(r, c) for r, c in rows]
+    assert got == want
