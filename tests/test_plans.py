@@ -42,3 +42,14 @@ def test_file_readers_use_python(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     for name in ("csv_ingest", "workbook_ingest", "archive_unpack", "pdf_decode", "scan_ocr"):
         assert PYTHON_NODES.search(_plan(getattr(catalog, name)(spark, folder))), name
+
+
+def test_best_row_choices_pre_aggregate(spark, data_dir):
+    """Choices per company are combined map-side, so a company holding a large share of the
+    rows is never gathered into one task, and no window sorts a whole company."""
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("best_list_entry", "best_search_result", "newest_landed_file",
+                 "apply_fetch_outcomes", "owner_name_list"):
+        plan = _plan(getattr(catalog, name)(spark, folder))
+        assert re.search(r"partial_(min|max|listagg)", plan), name
+        assert "Window" not in plan, name
