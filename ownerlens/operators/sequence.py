@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ownerlens.session import checkpointed
+
 
 def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
                   start: int = 1) -> DataFrame:
@@ -22,10 +24,9 @@ def with_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq
     sorted, tagged rows are checkpointed, so the counts and the numbering read the same
     partitions even if an executor is lost and tasks rerun.
     """
-    tagged = (df.orderBy(*order)
-              .withColumn("_seq_pid", F.spark_partition_id())
-              .withColumn("_seq_mid", F.monotonically_increasing_id())
-              .checkpoint())
+    tagged = checkpointed(df.orderBy(*order)
+                          .withColumn("_seq_pid", F.spark_partition_id())
+                          .withColumn("_seq_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_seq_pid").agg(F.count(F.lit(1)).alias("_seq_n"))
     before = Window.orderBy("_seq_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_seq_pid", F.coalesce(F.sum("_seq_n").over(before), F.lit(0))

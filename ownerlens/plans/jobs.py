@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ownerlens.operators import files as files_ops
 from ownerlens.operators import imports, leads, queues, updates
 from ownerlens.sources import lists
+from ownerlens.session import checkpointed
 from ownerlens.sources.state_store import StateStore
 
 
@@ -98,7 +99,7 @@ def parse_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
     counted as parse errors in the tally.
     """
     companies = store.load("companies")
-    results = updates.queued_parse_results(companies, landed_files, filings).checkpoint()
+    results = checkpointed(updates.queued_parse_results(companies, landed_files, filings))
     missing = updates.missing_documents(companies, landed_files)
     new_companies = updates.apply_parse_results(companies, results, as_of)
     new_owners = updates.replace_owner_rows(store.load("shareholders"), results, as_of)
@@ -176,7 +177,7 @@ def retention_cleanup_job(store: StateStore, files: DataFrame, as_of: dt.datetim
     """Count expired files per category and, unless a dry run, commit the listing
     without them as a new ``landed_files`` snapshot. Company and owner rows are never
     touched."""
-    expired = files_ops.retention_expired(files, as_of, max_age_days).checkpoint()
+    expired = checkpointed(files_ops.retention_expired(files, as_of, max_age_days))
     summary = files_ops.retention_summary(expired)
     if not dry_run:
         store.commit({"landed_files": files_ops.retention_purge(files, expired)}, label)

@@ -49,6 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder named by the session."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ownerlens/{label}-{uuid.uuid4().hex[:12]}"

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ownerlens.operators import files as files_ops
 from ownerlens.operators import updates
 from ownerlens.plans import jobs
+from ownerlens.session import checkpointed
 from ownerlens.sources.state_store import StateStore
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -98,7 +99,7 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
         incoming = updates.applied_outcomes(batch)
         merged = incoming if applied is None else updates.applied_outcomes(
             applied.unionByName(incoming))
-        merged = merged.checkpoint()
+        merged = checkpointed(merged)
         changed = merged if applied is None else merged.join(
             applied, list(merged.columns), "left_anti")
         companies = store.load("companies")
@@ -129,7 +130,7 @@ def landing_stream(spark: SparkSession, store: StateStore, landing: str, filings
         if label in store.committed_labels():
             return
         landed = relative_paths(batch, landing).select("path", "modification_time", "length")
-        complete = landed.where(~files_ops.is_partial(F.col("path"))).checkpoint()
+        complete = checkpointed(landed.where(~files_ops.is_partial(F.col("path"))))
         jobs.parse_job(store, complete, filings, as_of, label=label)
 
     _run(_file_stream(spark, landing, None, max_files_per_batch), handle, checkpoint,
