@@ -1,4 +1,7 @@
-"""The command line over real files: a full run, then statistics and a dry-run cleanup."""
+"""The command line over real files: a full run, then statistics and a dry-run cleanup.
+
+Files and outcomes in this test are made up for the test.
+"""
 
 from __future__ import annotations
 

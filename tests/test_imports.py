@@ -1,4 +1,8 @@
-"""Company-list import: CSV reading, aliases, register rules, merge and ids."""
+"""Company-list import: CSV reading, aliases, register rules, merge and ids.
+
+Company lists and register texts in these tests are made up for the test, including the
+deliberately invalid (Latin-1) bytes.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Queues, keyed updates, jobs, rankings, files and streams."""
+"""Queues, keyed updates, jobs, rankings, files and streams.
+
+Companies, outcomes, files and archives in these tests are made up for the test,
+including the deliberately corrupt archive bytes.
+"""
 
 from __future__ import annotations
 

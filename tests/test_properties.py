@@ -1,5 +1,8 @@
 """Property tests: generated text through the Spark rules equals plain Python, and results
-do not depend on how rows are partitioned."""
+do not depend on how rows are partitioned.
+
+Generated texts and records here are made up for the test.
+"""
 
 from __future__ import annotations
 

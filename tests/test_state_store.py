@@ -1,4 +1,7 @@
-"""Snapshots of the stored tables and the leads file."""
+"""Snapshots of the stored tables and the leads file.
+
+Companies and owners in these tests are made up for the test.
+"""
 
 from __future__ import annotations
 
