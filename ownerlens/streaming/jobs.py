@@ -100,8 +100,15 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
         merged = incoming if applied is None else updates.applied_outcomes(
             applied.unionByName(incoming))
         merged = checkpointed(merged)
-        changed = merged if applied is None else merged.join(
-            applied, list(merged.columns), "left_anti")
+        if applied is None:
+            changed = merged
+        else:
+            a = applied.select(*[F.col(c).alias(f"_a_{c}") for c in merged.columns])
+            same = None
+            for c in merged.columns:
+                cond = F.col(c).eqNullSafe(F.col(f"_a_{c}"))
+                same = cond if same is None else same & cond
+            changed = merged.join(a, same, "left_anti")
         companies = store.load("companies")
         updated = updates.apply_fetch_outcomes(companies, changed, as_of)
         first_time = changed if applied is None else changed.join(
