@@ -84,7 +84,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         return jobs.parse_job(store, read_files(spark, args.landed, with_content=False),
                               spark.read.parquet(args.filings), as_of).tally
     if args.command == "export":
-        out = jobs.leads_export_job(store, args.out)
+        stamp = dt.datetime.fromisoformat(as_of).strftime("%Y%m%d_%H%M%S")
+        out = jobs.leads_export_job(store, args.out, label=f"qualified_leads_{stamp}")
         print(f"{out.count} leads written to {out.file}")
         return out.rows
     if args.command == "stats":

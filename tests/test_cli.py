@@ -46,3 +46,10 @@ def test_run_stats_cleanup(spark, tmp_path):
     summary = {r["category"]: r["expired"] for r in cli.main(
         common + ["cleanup", "--landed", str(storage), "--dry-run"], spark).collect()}
     assert summary == {"pdfs": 1, "exports": 0, "debug": 0, "total": 1}
+
+
+def test_export_is_named_by_run_time(spark, tmp_path):
+    rows = cli.main(["--state", str(tmp_path / "state"), "--as-of", "2025-07-01 08:09:10",
+                     "export", "--out", str(tmp_path / "out")], spark)
+    assert rows.count() == 0
+    assert (tmp_path / "out" / "qualified_leads_20250701_080910").is_dir()
