@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not d and spark.sparkContext.master.startswith("local"):
+            # In local mode the one machine is the whole cluster, so its scratch space is
+            # shared by every task and a fresh folder is safe.
+            d = tempfile.mkdtemp(prefix="run-")
+        if not d:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 
