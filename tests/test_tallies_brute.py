@@ -76,3 +76,30 @@ def test_import_audit(spark, data_dir, which):
     got = {r["path"]: (r["readable"], r["rows_imported"], r["rows_skipped"], r["rows_quarantined"])
            for r in catalog.import_audit(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_download_events(spark, data_dir, which):
+    from ownerlens.operators import updates as up
+
+    folder = os.path.join(data_dir, which)
+    companies = read_table(spark, folder, "companies")
+    outcomes = read_table(spark, folder, "fetch_outcomes")
+    ids = {c["id"] for c in companies.select("id").collect()}
+    latest = {}
+    for o in outcomes.collect():
+        if o["company_id"] in ids:
+            k = (o["attempted_at"], o["pdf_path"] is not None)
+            if o["company_id"] not in latest or k > latest[o["company_id"]][0]:
+                latest[o["company_id"]] = (k, o)
+    want = {}
+    for cid, (_, o) in latest.items():
+        if o["success"] and o["no_gl_available"]:
+            want[cid] = ("no_gl", "Keine Gesellschafterliste verfuegbar")
+        elif o["success"]:
+            want[cid] = ("success", "")
+        else:
+            want[cid] = ("error", o["error"] or "Unbekannter Fehler")
+    got = {r["company_id"]: (r["status"], r["message"])
+           for r in up.download_events(companies, outcomes, "2025-07-01 00:00:00").collect()}
+    assert got == want
