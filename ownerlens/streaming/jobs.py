@@ -123,23 +123,35 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
     return store.load("companies")
 
 
+LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
+
+
 def landing_stream(spark: SparkSession, store: StateStore, landing: str, filings: DataFrame,
                    checkpoint: str, as_of: dt.datetime | str,
-                   max_files_per_batch: int | None = None) -> DataFrame:
+                   max_files_per_batch: int | None = None, listing: bool = False) -> DataFrame:
     """Parse each newly landed, complete document of a queued company exactly once.
 
-    Partial downloads are ignored; files matching no queued company are ignored. Each
-    micro-batch runs the parse job restricted to its files, so after all files have
-    arrived the companies table equals one batch parse over the same inputs.
+    ``landing`` is either the storage folder itself (read with ``binaryFile``; Spark's
+    file sources never list zero-byte files) or, with ``listing=True``, a feed of the
+    storage listing as Parquet files of ``path, modification_time, length`` rows, in
+    which zero-byte documents appear like any other. Partial downloads are ignored;
+    files matching no queued company are ignored. Each micro-batch runs the parse job
+    restricted to its files, so after all files have arrived the companies table equals
+    one batch parse over the same inputs.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"landing-stream:{batch_id}"
         if label in store.committed_labels():
             return
-        landed = relative_paths(batch, landing).select("path", "modification_time", "length")
+        landed = (batch if listing else relative_paths(batch, landing)) \
+            .select("path", "modification_time", "length")
         complete = checkpointed(landed.where(~files_ops.is_partial(F.col("path"))))
         jobs.parse_job(store, complete, filings, as_of, label=label)
 
-    _run(_file_stream(spark, landing, None, max_files_per_batch), handle, checkpoint,
-         "landing_stream")
+    if listing:
+        stream = (spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+                  .option("maxFilesPerTrigger", str(max_files_per_batch or 1000)).parquet(landing))
+    else:
+        stream = _file_stream(spark, landing, None, max_files_per_batch)
+    _run(stream, handle, checkpoint, "landing_stream")
     return store.load("companies")

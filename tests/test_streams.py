@@ -73,3 +73,19 @@ def test_fetch_stream_equals_batch(spark, sf001, tmp_path):
     applied = outcomes.join(read_table(spark, sf001, "companies").select(F.col("id").alias("company_id")),
                             "company_id", "left_semi").select("company_id").distinct().count()
     assert new_events == applied
+
+
+def test_landing_listing_stream_equals_batch(spark, sf001, tmp_path):
+    landed = read_table(spark, sf001, "landed_files").select("path", "modification_time", "length")
+    filings = read_table(spark, sf001, "filing_texts")
+    batch = jobs.parse_job(StateStore(spark, str(tmp_path / "b"), _base(spark, sf001)),
+                           read_table(spark, sf001, "landed_files"), filings, AS_OF).companies
+    store = StateStore(spark, str(tmp_path / "s"), _base(spark, sf001))
+    feed, ck = str(tmp_path / "feed"), str(tmp_path / "ck")
+    landed.where(F.col("path") < "data/pdfs/HRB_5").write.parquet(f"{feed}/p0")
+    streams.landing_stream(spark, store, feed + "/*", filings, ck, AS_OF, 1, listing=True)
+    landed.where(F.col("path") >= "data/pdfs/HRB_5").write.parquet(f"{feed}/p1")
+    out = streams.landing_stream(spark, store, feed + "/*", filings, ck, AS_OF, 1, listing=True)
+    assert _rows(out) == _rows(batch)
+    parse_events = store.load("stage_log").where(F.col("created_at") == F.lit(AS_OF).cast("timestamp"))
+    assert parse_events.groupBy("company_id").count().where("count > 1").count() == 0
