@@ -265,3 +265,18 @@ SELECT ids.company_id, h.pos AS hit_pos, h.tier AS hit_tier, e.pos AS entry_pos,
        (h.pos IS NOT NULL AND e.pos IS NOT NULL) AS fetchable
 FROM ids LEFT JOIN h USING (company_id) LEFT JOIN e USING (company_id)
 """
+
+_STATE_CASES = " ".join(
+    [f"WHEN contains(c, '{k}') THEN '{state}'" for state, keys in vocab.STATE_CITY_KEYS
+     for k in keys]
+    + [f"WHEN contains(c, '{s.lower()}') THEN '{s}'" for s in vocab.STATES_ALPHABETICAL])
+
+COURT_TO_STATE_SQL = """
+SELECT court,
+       CASE WHEN c <> '' AND found IS NOT NULL THEN [found]
+            ELSE ['""" + "', '".join(vocab.FALLBACK_STATES) + """'] END AS states
+FROM (
+  SELECT court, c, CASE """ + _STATE_CASES + """ END AS found
+  FROM (SELECT DISTINCT coalesce(court, '') AS court, lower(coalesce(court, '')) AS c
+        FROM companies))
+"""

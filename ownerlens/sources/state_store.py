@@ -185,3 +185,14 @@ class StateStore:
     def committed_labels(self) -> set[str]:
         """Labels of all commits, used to skip finished stages after a restart."""
         return {label for _, _, _, label in self.entries()}
+
+
+# SQL statement (DuckDB dialect, tables as views) of the companies table as loaded.
+LOAD_COMPANIES_SQL = """
+SELECT id, coalesce(source_id, '') AS source_id, name, coalesce(city, '') AS city,
+       coalesce(court, '') AS court, coalesce(register_type, '') AS register_type,
+       coalesce(register_num, '') AS register_num, dk_downloaded, pdf_parsed, pdf_path,
+       natural_persons_count, legal_entities_count, parsing_confidence, is_qualified,
+       created_at, updated_at
+FROM companies
+"""
