@@ -164,3 +164,14 @@ SELECT round_even(100.0 * downloaded / greatest(total, 1), 1) AS pct_downloaded,
        round_even((total - downloaded) * 65 / 3600.0 / 24.0, 1) AS backlog_days
 FROM s
 """
+
+STATS_REPORT_SQL = """
+WITH s AS (""" + FUNNEL_STATS_SQL + """)
+SELECT total, downloaded, parsed, qualified, no_gl,
+       round_even(100.0 * downloaded / greatest(total, 1), 1) AS pct_downloaded,
+       round_even(100.0 * parsed / greatest(total, 1), 1) AS pct_parsed,
+       round_even(100.0 * qualified / greatest(parsed, 1), 1) AS pct_qualified,
+       round_even((total - downloaded) * 65 / 3600.0, 1) AS backlog_hours,
+       round_even((total - downloaded) * 65 / 3600.0 / 24.0, 1) AS backlog_days
+FROM s
+"""
