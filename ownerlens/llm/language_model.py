@@ -15,9 +15,11 @@ task sees every count it needs, for learning the weights as well as for scoring.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,13 @@ _BINS = 64                 # ratio of two estimates in the held-out histogram, b
 _FLUSH = 2_000_000         # tokens a task gathers before it deals them out
 _CODEC = pa.Codec("zstd", compression_level=1)
 
-_TOKENS = ("bucket int, docs binary, kinds binary, sizes binary, contexts binary, words binary, "
-           "rare binary, n_docs int, n_tokens int, n_rare int")
+# Tokens on their way to the task that sees their counts. A group is the documents that a
+# task deals out at a time; their keys travel once, and all else names them by position.
+_TOKENS = ("bucket int, group long, keys binary, docs binary, kinds binary, sizes binary, "
+           "contexts binary, words binary, rare binary, n_keys int, n_docs int, n_tokens int, n_rare int")
+# A task's share of its documents' sums on the way back to their group.
+_SHARES = ("group long, keys binary, docs binary, tokens binary, known binary, base binary, "
+           "score binary, n_keys int, n_docs int")
 
 
 def _pack(a: np.ndarray) -> bytes:
@@ -49,6 +56,13 @@ def _unpack(data: bytes, kind: type, n: int) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(width, n).T).view(kind).reshape(n)
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.record_batch([pa.array([r[i] for r in rows], kinds[k]) for i, (_, k) in enumerate(fields)],
+                           names=[n for n, _ in fields])
+
+
 def _tokens(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of texts that lie end to end, each text with END after it, and their
     number by text."""
@@ -86,7 +100,7 @@ class Frequent:
 def count_words(documents: DataFrame) -> Frequent:
     """Word counts of the training documents among ``documents`` (text, kind)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offs in blocks(batch):
                 tokens, sizes = _tokens(raw, offs)
@@ -95,7 +109,7 @@ def count_words(documents: DataFrame) -> Frequent:
                 yield pa.record_batch({"w": w.view(np.int64), "n": np.bincount(at, minlength=len(w)),
                                        "kept": np.bincount(at, kept, len(w)).astype(np.int64)})
 
-    counts = stored(documents.where("kind > 0").select("text", "kind").mapInArrow(count, "w long, n long, kept long")
+    counts = stored(documents.where("kind > 0").select("text", "kind").mapInArrow(counted, "w long, n long, kept long")
                     .groupBy("w").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept")), "word-counts")
     n, kept, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0)),
                                    F.count("w")).first()
@@ -105,10 +119,12 @@ def count_words(documents: DataFrame) -> Frequent:
 def _dealt(batches: Iterator[pa.RecordBatch], table: Frequent, buckets: int) -> Iterator[pa.RecordBatch]:
     """All tokens with their contexts, packed by the task that will see their counts."""
     held: list[tuple[np.ndarray, ...]] = []
+    groups = count(TaskContext.get().partitionId() << 32)
 
     def flush() -> pa.RecordBatch:
         keys, kinds, sizes, tokens = (np.concatenate(x) for x in zip(*held))
         held.clear()
+        group, unsent = next(groups), _pack(keys)
         before = np.roll(tokens, 1)  # every text follows an END
         before[0] = END
         contexts, place = table.places(before), table.places(tokens)
@@ -124,12 +140,12 @@ def _dealt(batches: Iterator[pa.RecordBatch], table: Frequent, buckets: int) ->
             if i < j:
                 docs, n = np.unique(doc[i:j], return_counts=True)
                 seldom = tokens[i:j][rare[i:j]]
-                out.append((b, _pack(keys[docs]), _pack(kinds[docs]), _pack(n.astype(np.int32)),
+                steps = np.diff(docs, prepend=0).astype(np.int32)
+                out.append((b, group, unsent, _pack(steps), _pack(kinds[docs]), _pack(n.astype(np.int32)),
                             _pack(contexts[i:j]), _pack(place[i:j]), _pack(seldom) if len(seldom) else b"",
-                            len(docs), j - i, len(seldom)))
-        names = [f.split()[0] for f in _TOKENS.split(", ")]
-        kinds_of = [pa.int32(), *[pa.binary()] * 6, *[pa.int32()] * 3]
-        return pa.record_batch([pa.array(x, k) for x, k in zip(zip(*out), kinds_of)], names=names)
+                            len(keys), len(docs), j - i, len(seldom)))
+                unsent = b""
+        return _batch(out, _TOKENS)
 
     n = 0
     for batch in batches:
@@ -157,9 +173,9 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _estimates(parts: list[dict], table: Frequent, final: bool) -> dict[str, np.ndarray]:
     """What a task's tokens need for their probability; ``final``: with the documents that
     were set aside."""
-    docs, kinds, sizes, contexts, place, rare = (np.concatenate([
+    kinds, sizes, contexts, place, rare = (np.concatenate([
         _unpack(p[name], kind, p[n]) if p[n] else np.zeros(0, kind) for p in parts]) for name, kind, n in (
-        ("docs", np.int64, "n_docs"), ("kinds", np.int8, "n_docs"), ("sizes", np.int32, "n_docs"),
+        ("kinds", np.int8, "n_docs"), ("sizes", np.int32, "n_docs"),
         ("contexts", np.int32, "n_tokens"), ("words", np.int32, "n_tokens"), ("rare", np.uint64, "n_rare")))
     kind = np.repeat(kinds, sizes)
     counted = ((kind > 0) if final else (kind == 1)).astype(np.int64)
@@ -172,9 +188,8 @@ def _estimates(parts: list[dict], table: Frequent, final: bool) -> dict[str, np.
         count[seldom] = _sums(rare, counted[seldom])
     pair = mixed(word + (seldom.astype(np.uint64) << np.uint64(63))) + mixed(contexts.astype(np.uint64))
     total = max(1, table.total[0 if final else 1])
-    return {"docs": docs, "sizes": sizes, "kind": kind, "count": count, "bucket": table.bucket(contexts),
-            "two": _sums(pair, counted) / np.maximum(known[contexts], 1), "one": count / total,
-            "end": word == (table.places(np.array([END]))[0] if END in table.words else END)}
+    return {"sizes": sizes, "kind": kind, "count": count, "bucket": table.bucket(contexts),
+            "two": _sums(pair, counted) / np.maximum(known[contexts], 1), "one": count / total}
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -255,29 +270,47 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
             w = mix[e["bucket"]]
             p = w[:, 0] * e["two"] + w[:, 1] * e["one"] + w[:, 2] * floor
             base = (e["count"] + 0.5) / (table.total[0] + 0.5 * (table.distinct + 1))
-            at = np.cumsum(e["sizes"]) - e["sizes"]
-            add = lambda x: np.add.reduceat(x, at)
-            yield pa.record_batch({
-                "key": e["docs"], "n_tokens": e["sizes"].astype(np.int64),
-                "n_known": add((e["count"] > 0).astype(np.int64)), "copies": add(e["end"].astype(np.int64)),
-                "base_score": add(np.log10(base)), "score": add(np.log10(p))})
+            sizes = e["sizes"]
+            at = np.cumsum(sizes) - sizes
+            known = np.add.reduceat(e["count"] > 0, at, dtype=np.int32)
+            base, score = (np.add.reduceat(np.log10(x), at) for x in (base, p))
+            rows, i = [], 0
+            for part in parts:
+                j = i + part["n_docs"]
+                rows.append((part["group"], part["keys"], part["docs"],
+                             *(_pack(x[i:j]) for x in (sizes, known, base, score)), part["n_keys"], j - i))
+                i = j
+            yield _batch(rows, _SHARES)
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        keys = {}
+        for batch in batches:
+            for r in batch.to_pylist():
+                of = sums.setdefault(r["group"], np.zeros((4, r["n_keys"])))
+                docs = np.cumsum(_unpack(r["docs"], np.int32, r["n_docs"]))
+                for row, name, kind in zip(of, ("tokens", "known", "base", "score"),
+                                           (np.int32, np.int32, np.float64, np.float64)):
+                    row[docs] += _unpack(r[name], kind, r["n_docs"])
+                if r["keys"]:
+                    keys[r["group"]] = _unpack(r["keys"], np.int64, r["n_keys"])
+        for group, (n, known, base, score) in sums.items():
+            yield pa.record_batch({"key": keys[group], "n_tokens": n.astype(np.int64),
+                                   "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
     # One row with the mixture goes to every task; the shuffled tokens are used twice.
     mixture = (tokens.mapInArrow(held_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
                .repartition(1).mapInArrow(fit, "one int, mixture binary"))
     sums = (tokens.withColumn("one", F.lit(1)).join(F.broadcast(mixture), "one").drop("one")
-            .mapInArrow(scores, "key long, n_tokens long, n_known long, copies long, "
-                                "base_score double, score double")
-            .groupBy("key").agg(*[F.sum(c).alias(c) for c in
-                                  ("n_tokens", "n_known", "copies", "base_score", "score")]))
+            .mapInArrow(scores, _SHARES)
+            .repartitionById(buckets, F.pmod(F.col("group") + F.shiftright("group", 32), F.lit(buckets)).cast("int"))
+            .mapInArrow(totals, "key long, n_tokens long, n_known long, base_score double, score double")
+            # Rows that repeat whole have one key and equal sums.
+            .groupBy("key").agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
     keep = [F.col("row")[c].alias(c) for c in documents.columns if c not in own]
-    # Equal rows have one key and were added up together.
     return (documents.select(F.struct("*").alias("row"), row_key.alias("key")).join(sums, "key").select(
-        *keep, (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(table.total[0]).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score")))
+        *keep, "n_tokens", "n_known", F.lit(table.total[0]).cast("long").alias("train_tokens"),
+        "base_score", "score"))
 
 
 def language_model(spark: SparkSession, folder: str) -> DataFrame:
