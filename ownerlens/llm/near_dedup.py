@@ -8,8 +8,8 @@ similarity of their weights. Bands of registers give candidates, which are verif
 their full shingle sets.
 
 Exact copies are one text from the start. Within a band's bucket no pairs are listed:
-everyone is compared with a leader. Texts that still are in different classes meet again
-under new leaders, chosen afresh in each bucket, until rounds bring no new link.
+everyone is compared with a leader. Texts that still are in different classes then meet in
+buckets of any two bands, whose members are more alike, and there with several leaders.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ownerlens.session import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4        # at a similarity of 0.8, 0.02 % of pairs share no band
-QUIET_ROUNDS = 2           # rounds of new leaders without a new link before the search ends
+LEADERS = 4                # of each bucket of two bands
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,7 +113,7 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
             out.append(shared / max(1, len(both) - shared))
-        yield pa.record_batch({"doc": batch.column("doc"), "leader": batch.column("leader"),
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"),
                                "similarity": pa.array(out, pa.float64())})
 
 
@@ -122,7 +122,6 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     class is named by its smallest member. Labels spread over the links and then jump along
     the labels found, so long chains take few steps."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both.distinct(), "links")
     label = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")), "labels")
     while True:
         near = (both.join(label.withColumnRenamed("a", "b"), "b").groupBy("a")
@@ -147,42 +146,43 @@ def near_classes(documents: DataFrame, text: str = "text",
                              F.col(text).alias("text"))
     bands = stored(texts.mapInArrow(_sketches, "doc struct<a:long,b:long>, bands array<long>")
                    .groupBy("doc").agg(F.first("bands").alias("bands")), "sketches")
-    members = bands.select("doc", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(members.join(shared, "band", "left_semi"), "buckets")
-    candidates = members.select("doc").distinct()
-    sets = stored(texts.join(candidates, "doc", "left_semi")
+    single = bands.select("doc", F.explode("bands").alias("band"))
+    shared = single.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    candidates = stored(single.join(shared, "band", "left_semi").select("doc").distinct()
+                        .join(bands, "doc"), "candidates")
+    sets = stored(texts.join(candidates.select("doc"), "doc", "left_semi")
                   .mapInArrow(_shingle_sets, "doc struct<a:long,b:long>, shingles binary")
                   .groupBy("doc").agg(F.first("shingles").alias("shingles")), "shingles")
     classes = candidates.select("doc", F.col("doc").alias("class"))
-    classes = stored(classes, "classes")
-    quiet = turn = 0
-    while quiet < QUIET_ROUNDS:
-        now = members.join(classes, "doc")
-        rank = F.xxhash64("doc", "band", F.lit(turn))
-        leaders = now.groupBy("band").agg(
-            F.min(F.struct(rank.alias("rank"), "doc", "class")).alias("lead"),
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        pairs = (now.join(leaders, "band").where(F.col("class") != F.col("lead.class"))
-                 .select("doc", F.col("lead.doc").alias("leader")).distinct())
+    one = F.explode("bands")
+    two = F.explode(F.flatten(F.transform("bands", lambda x, i: F.transform(
+        F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y)))))
+    for bucket, leaders in ((one, 1), (two, LEADERS)):
+        members = candidates.join(classes, "doc").select("doc", "class", bucket.alias("band"))
+        pairs = stored(_led_pairs(members, leaders), "pairs")
         pairs = (pairs.join(sets.withColumnRenamed("shingles", "x"), "doc")
                  .join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("y")), "leader")
-                 .select("doc", "leader", "x", "y"))
-        links = (pairs.mapInArrow(_similarities, "doc struct<a:long,b:long>, "
-                                                 "leader struct<a:long,b:long>, similarity double")
-                 .where(F.col("similarity") >= similarity))
-        of = classes.withColumnRenamed("class", "a")
-        to = classes.select(F.col("doc").alias("leader"), F.col("class").alias("b"))
-        links = stored(links.join(of, "doc").join(to, "leader").select("a", "b").distinct(), "links")
-        turn += 1
-        if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+                 .select("a", "b", "x", "y"))
+        links = stored(pairs.mapInArrow(_similarities, "a struct<a:long,b:long>, b struct<a:long,b:long>, "
+                                                       "similarity double")
+                       .where(F.col("similarity") >= similarity).select("a", "b").distinct(), "links")
         classes = stored(merge_classes(classes, links), "classes")
     return classes
 
 
+def _led_pairs(members: DataFrame, leaders: int) -> DataFrame:
+    """(doc, leader, a, b): every member of a bucket with each leader of another class, and
+    the two classes. Leaders have the smallest hashes, which differ between buckets."""
+    found = [F.min(F.struct(F.xxhash64("doc", "band", F.lit(i)).alias("rank"), "doc", "class"))
+             for i in range(leaders)]
+    led = members.groupBy("band").agg(F.array(*found).alias("leads"), F.min("class").alias("low"),
+                                      F.max("class").alias("high")).where("low != high")
+    pairs = members.join(led.select("band", F.explode("leads").alias("lead")), "band")
+    return (pairs.where(F.col("class") != F.col("lead.class"))
+            .select("doc", F.col("lead.doc").alias("leader"), F.col("class").alias("a"),
+                    F.col("lead.class").alias("b")).distinct())
+
+
 def text_classes(documents: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
     """One row per distinct text: ``doc`` (its fingerprint), ``class_id`` (the smallest
     ``order`` of its class), ``class_size`` (rows of the class), ``first`` (order and row hash
