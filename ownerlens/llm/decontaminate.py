@@ -43,9 +43,10 @@ def positional_index(documents: DataFrame, items: DataFrame, text: str = "text")
     terms = stored(items.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("term"))
                    .union(items.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
                    .distinct(), "terms")
-    doc = fingerprint(F.coalesce(text, F.lit("")))
-    tokens = documents.select(doc.alias("doc"), F.posexplode(
-        F.concat(words_of(F.col(text)), F.array(F.lit("")))).alias("pos", "word"))
+    # The hash is made before the words are listed, once for each text.
+    texts = documents.select(fingerprint(F.coalesce(text, F.lit(""))).alias("doc"), F.col(text).alias("text"))
+    tokens = texts.select("doc", F.posexplode(
+        F.concat(words_of(F.col("text")), F.array(F.lit("")))).alias("pos", "word"))
     end = F.when(F.col("word") == "", F.col("doc.b"))
     postings = tokens.select(F.xxhash64("word").alias("term"), F.col("doc.a").alias("doc"), "pos",
                              end.alias("mark")).join(terms, "term")

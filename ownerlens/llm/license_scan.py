@@ -97,8 +97,10 @@ def licence_sentences(documents: DataFrame, text: str = "text",
     spark = documents.sparkSession
     table = spark.createDataFrame(list(known.items()), "id string, sentence string").select(
         "id", normalised(F.col("sentence")).alias("sentence"))
-    found = documents.select(fingerprint(F.coalesce(text, F.lit(""))).alias("doc"),
-                             F.posexplode(sentences_of(F.col(text))).alias("at", "raw"))
+    # The hash is made before the sentences are listed, once for each text.
+    found = (documents.select(fingerprint(F.coalesce(text, F.lit(""))).alias("doc"),
+                              sentences_of(F.col(text)).alias("sentences"))
+             .select("doc", F.posexplode("sentences").alias("at", "raw")))
     lines = F.array_distinct(F.concat(F.array("raw"), F.split("raw", "\n", -1)))
     found = found.select("doc", "at", F.posexplode(lines).alias("line", "raw"))
     longest, shortest = max(map(len, known.values())) * 2, min(map(len, known.values())) // 2

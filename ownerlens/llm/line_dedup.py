@@ -82,8 +82,9 @@ def drop_lines(documents: DataFrame, frequent: DataFrame, text: str = "text") ->
     numbers; only the last join moves texts, and copies of one text may be split there.
     """
     clean = F.coalesce(F.col(text), F.lit(""))
-    places = (documents.select(fingerprint(clean).alias("doc"),
-                               F.posexplode(lines_of(F.col(text))).alias("at", "line"))
+    # The hash is made before the lines are listed, once for each text.
+    places = (documents.select(fingerprint(clean).alias("doc"), lines_of(F.col(text)).alias("lines"))
+              .select("doc", F.posexplode("lines").alias("at", "line"))
               .select("doc", "at", fingerprint(line_key(F.col("line"))).alias("key"))
               .select("doc", "at", "key.*"))
     hits = (places.join(frequent, _KEY, "left_semi").groupBy("doc")
