@@ -40,6 +40,18 @@ def fingerprint(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def joined_by_text(documents: DataFrame, found: DataFrame, text: str, names: list[str],
+                   how: str = "left") -> DataFrame:
+    """``documents`` with the columns ``names`` of ``found``, which has a row for each text by
+    its fingerprint ``doc``. Columns of ``documents`` that aren't used later aren't moved;
+    those named like the new ones are replaced."""
+    kept = {f"_{i}": c for i, c in enumerate(documents.columns) if c not in names}
+    rows = documents.select(fingerprint(F.coalesce(text, F.lit(""))).alias("_doc"),
+                            *[F.col(f"`{c}`").alias(i) for i, c in kept.items()])
+    return rows.join(found.withColumnRenamed("doc", "_doc"), "_doc", how).select(
+        *[F.col(i).alias(c) for i, c in kept.items()], *names)
+
+
 def blocks(batch: pa.RecordBatch, column: str = "text",
            size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of ``batch`` with about ``size`` bytes of text each, so that memory does not

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import ascii_lower, fingerprint, stored
+from ownerlens.llm.common import ascii_lower, fingerprint, joined_by_text, stored
 from ownerlens.session import read_table
 
 WINDOW = 13
@@ -155,13 +155,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     and empty texts have no words and are clean, and so is everything if the benchmark is
     empty. Input columns of the four names are replaced.
     """
-    own = ("n_words", "n_hit", "items", "contaminated")
-    rows = documents.select(F.struct("*").alias("row"),
-                            fingerprint(F.coalesce(text, F.lit(""))).alias("doc"))
     dirty = (F.col("n_hit") > 0) & (MIN_SHARE * F.col("n_hit") >= F.col("n_words"))
-    return rows.join(contaminated_texts(documents, benchmark, text), "doc").select(
-        *[F.col("row")[c].alias(c) for c in documents.columns if c not in own],
-        "n_words", "n_hit", "items", dirty.alias("contaminated"))
+    found = contaminated_texts(documents, benchmark, text).withColumn("contaminated", dirty)
+    return joined_by_text(documents, found, text, ["n_words", "n_hit", "items", "contaminated"], "inner")
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import ascii_lower, fingerprint
+from ownerlens.llm.common import ascii_lower, fingerprint, joined_by_text
 from ownerlens.session import read_table
 
 # Known sentences by identifier. Case, punctuation and white space don't count.
@@ -127,16 +127,12 @@ def scan_licences(documents: DataFrame, text: str = "text", known: dict[str, str
     """``documents`` plus ``licences`` (names in the rules' order) and ``sentence_ids`` (the
     known sentences in text order, repeats included); both are empty without a find, and for
     null and empty texts. Input columns of these names are replaced."""
-    own = ("licences", "sentence_ids")
-    none = F.array().cast("array<string>")
     found = (licence_sentences(documents, text, known).groupBy("doc")
              .agg(F.sort_array(F.collect_list(F.struct("at", "line", "id"))).getField("id").alias("sentence_ids"))
              .withColumn("licences", matched_rules(F.col("sentence_ids"), rules)))
-    rows = documents.select(F.struct("*").alias("row"),
-                            fingerprint(F.coalesce(text, F.lit(""))).alias("doc"))
-    return rows.join(found, "doc", "left").select(
-        *[F.col("row")[c].alias(c) for c in documents.columns if c not in own],
-        *[F.coalesce(c, none).alias(c) for c in own])
+    own = ["licences", "sentence_ids"]
+    return joined_by_text(documents, found, text, own).withColumns(
+        {c: F.coalesce(c, F.array().cast("array<string>")) for c in own})
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ widens over whole chunks until it has such points at both ends.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -31,8 +32,11 @@ from ownerlens.session import read_table
 CHUNK_BITS = 9             # a chunk ends at about one byte in 2**9
 MAX_SHARED = 16_384        # chunks in the broadcast dictionary
 MAX_SHARED_BYTES = 2_048   # longest chunk in it: at most 32 MB of text in all
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
+# Characters that every version of Unicode classes alike.
+_LATIN = re.compile("[!-~\u00a1-\u024f]+")
+_PRETOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BLANK_AFTER_BLANK = re.compile(r"\s ")
 _SAFE = re.compile(r"(?<=\S)(?= )")
 
@@ -49,6 +53,20 @@ def chunk_ends(raw: np.ndarray, offs: np.ndarray) -> np.ndarray:
     return np.union1d(at, offs[1:])
 
 
+def _token_bytes(tokenizer) -> list[bytes]:
+    """The bytes of every token id."""
+    # The 256 bytes as the vocabulary writes them: printable ones as themselves, the others
+    # as the characters from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    out = [b""] * tokenizer.get_vocab_size()
+    for token, i in tokenizer.get_vocab().items():
+        out[i] = special.get(i) or bytes(byte[c] for c in token)
+    return out
+
+
 class Encoder:
     """Encodes texts as the tokenizer file does, special tokens in the text included."""
 
@@ -64,6 +82,21 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
         self.blank_first[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
+        self.token_bytes = _token_bytes(self.tokenizer)
+        self.fast = self._fast()
+
+    def _fast(self):
+        """A faster encoder of plain words with the same vocabulary. It merges by token id, so
+        it is used only if the file lists its merges in that order."""
+        import tiktoken
+
+        special = self.tokenizer.get_added_tokens_decoder()
+        model = json.loads(self.tokenizer.to_str())["model"]
+        ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if ids != sorted(set(ids)):
+            return None
+        return tiktoken.Encoding("words", pat_str=_PRETOKENS, special_tokens={}, mergeable_ranks={
+            b: i for i, b in enumerate(self.token_bytes) if i not in special})
 
     def plain(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, by the library alone."""
@@ -79,14 +112,15 @@ class Encoder:
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
             new = {w for t in texts for w in t.split(" ")}
-        odd = [w for w in new if not w or w[-1].isspace() or "<|" in w]
+        odd = [w for w in new if not _LATIN.fullmatch(w) or "<|" in w or self.fast is None]
         self.words.update(zip(odd, self.plain([f" {w}" for w in odd])))
         new = list(new.difference(odd))
         # Many words are encoded as one text: each starts with its blank's token.
         for i in range(0, len(new), 1000):
             part = new[i:i + 1000]
-            ids = self.plain(["".join([f" {w}" for w in part])])[0]
-            starts = np.flatnonzero(self.blank_first[np.frombuffer(ids, "<u4")]) * 4
+            ids = np.array(self.fast.encode_ordinary("".join([f" {w}" for w in part])), "<u4")
+            starts = np.flatnonzero(self.blank_first[ids]) * 4
+            ids = ids.tobytes()
             ends = [*starts[1:].tolist(), len(ids)]
             self.words.update(zip(part, [ids[a:b] for a, b in zip(starts.tolist(), ends)]))
 
@@ -224,22 +258,6 @@ def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
     return kept.mapInArrow(run, schema)
 
 
-@lru_cache(maxsize=2)
-def token_bytes(path: str) -> list[bytes]:
-    """The bytes of every token id."""
-    tokenizer = _encoder(path).tokenizer
-    # The 256 bytes as the vocabulary writes them: printable ones as themselves, the others
-    # as the characters from 256 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    out = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        out[i] = special.get(i) or bytes(byte[c] for c in token)
-    return out
-
-
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` plus ``decoded``: the text of its ``ids``, special tokens included. Null
     ids give an empty text; an input column named ``decoded`` is replaced."""
@@ -247,7 +265,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(path)
+        table = _encoder(path).token_bytes
         for batch in batches:
             texts = [b"".join([table[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
                      .decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
