@@ -16,7 +16,7 @@ from ownerlens.session import new_workspace
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -131,7 +131,7 @@ def words(raw: np.ndarray, offs: np.ndarray,
     begins[inner] = ~gap[inner]
     ends[inner - 1] = ~gap[inner - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers(1 << max(22, int(len(raw)).bit_length()))
+    up, down = _powers(1 << max(20, (len(raw) - 1).bit_length()))
     sums = np.empty(len(raw) + 1, np.uint64)
     sums[0] = 0
     np.cumsum(codes[raw] * up[:len(raw)], out=sums[1:])

@@ -30,8 +30,8 @@ from ownerlens.llm.common import blocks, byte_codes, mixed
 from ownerlens.session import read_table
 
 CHUNK_BITS = 9             # a chunk ends at about one byte in 2**9
-MAX_SHARED = 16_384        # chunks in the broadcast dictionary
-MAX_SHARED_BYTES = 2_048   # longest chunk in it: at most 32 MB of text in all
+MAX_SHARED = 8_192         # chunks in the broadcast dictionary
+MAX_SHARED_BYTES = 2_048   # longest chunk in it: at most 16 MB of text in all
 CACHED_WORDS = 300_000
 
 # Characters that every version of Unicode classes alike.
@@ -82,21 +82,16 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
         self.blank_first[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
-        self.token_bytes = _token_bytes(self.tokenizer)
-        self.fast = self._fast()
+        self.fast = None
 
-    def _fast(self):
-        """A faster encoder of plain words with the same vocabulary. It merges by token id, so
-        it is used only if the file lists its merges in that order."""
+    def merge_by_id(self) -> None:
+        """Encode plain words with a faster encoder of the same vocabulary. Only for files
+        that pass ``merges_in_order``."""
         import tiktoken
 
         special = self.tokenizer.get_added_tokens_decoder()
-        model = json.loads(self.tokenizer.to_str())["model"]
-        ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-        if ids != sorted(set(ids)):
-            return None
-        return tiktoken.Encoding("words", pat_str=_PRETOKENS, special_tokens={}, mergeable_ranks={
-            b: i for i, b in enumerate(self.token_bytes) if i not in special})
+        self.fast = tiktoken.Encoding("words", pat_str=_PRETOKENS, special_tokens={}, mergeable_ranks={
+            b: i for i, b in enumerate(_token_bytes(self.tokenizer)) if i not in special})
 
     def plain(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, by the library alone."""
@@ -223,8 +218,29 @@ def shared_chunks(documents: DataFrame, path: str, text: str = "text",
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+def _encoder(path: str, fast: bool = False) -> Encoder:
+    encoder = Encoder(path)
+    if fast:
+        encoder.merge_by_id()
+    return encoder
+
+
+@lru_cache(maxsize=2)
+def token_table(path: str) -> list[bytes]:
+    """The bytes of every token id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return _token_bytes(Tokenizer.from_file(path))
+
+
+@lru_cache(maxsize=2)
+def merges_in_order(path: str) -> bool:
+    """Whether the file's merges come in the order of the ids they make."""
+    from tokenizers import Tokenizer
+
+    model = json.loads(Tokenizer.from_file(path).to_str())["model"]
+    ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    return ids == sorted(set(ids))
 
 
 def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -232,11 +248,12 @@ def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
     32-bit integers, exactly as the tokenizer file gives them. A null or empty text has no
     ids. An input column named ``ids`` is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(shared_chunks(documents, path, text))
+    fast = merges_in_order(path)
     kept = documents.drop("ids")
     schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        encoder = _encoder(path, fast)
         encoder.shared = shared.value
         for batch in batches:
             for rows, raw, offs in blocks(batch, text):
@@ -254,6 +271,7 @@ def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
                     ids.append(encoder.text(chunks))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary())],
                                                  [*rows.schema.names, "ids"])
+        encoder.words.clear()  # idle workers hold no cache
 
     return kept.mapInArrow(run, schema)
 
@@ -265,12 +283,13 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _encoder(path).token_bytes
+        table = token_table(path)
         for batch in batches:
-            texts = [b"".join([table[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
-                     .decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "decoded"])
+            for rows, _, _ in blocks(batch, "ids"):
+                texts = [b"".join([table[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
+                         .decode("utf-8", "replace") for ids in rows.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
+                                                 [*rows.schema.names, "decoded"])
 
     return kept.mapInArrow(run, schema)
 
