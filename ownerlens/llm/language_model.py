@@ -235,7 +235,7 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
     own = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     row_key = F.xxhash64(F.col(key), F.col(text))
     training = F.coalesce(training, F.lit(False)) if training is not None else F.lit(True)
-    aside = F.pmod(F.xxhash64(F.lit(1), text), F.lit(SET_ASIDE)) == 0
+    aside = F.pmod(F.xxhash64(F.lit(1), key, text), F.lit(SET_ASIDE)) == 0
     rows = documents.select(row_key.alias("key"), F.col(text).alias("text"),
                             F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"))
     spark = documents.sparkSession
