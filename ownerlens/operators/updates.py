@@ -79,6 +79,13 @@ def download_events(companies: DataFrame, outcomes: DataFrame,
                     message.alias("message"), ts(as_of).alias("created_at"))
 
 
+def new_events(events: DataFrame, log: DataFrame) -> DataFrame:
+    """The events that the log doesn't hold yet."""
+    logged = log.select(*[F.col(c).alias(f"_{c}") for c in events.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in events.columns]
+    return events.join(logged, same, "left_anti")
+
+
 def shared_document_paths(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(path, company) pairs of every path that two or more companies hold."""
     held = (companies.where(F.col("pdf_path").isNotNull())

@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     for a in ("--lists", "--outcomes", "--landed", "--filings", "--out"):
         s.add_argument(a, required=True)
     s.add_argument("--limit", type=int, default=None)
-    s.add_argument("--run-id", default="run")
+    s.add_argument("--run-id", help="resume this run; a new one starts without it")
     s = sub.add_parser("cleanup", help="age-based retention: record the listing without "
                                           "expired files (storage lifecycle deletes them)")
     s.add_argument("--landed", required=True)

@@ -10,6 +10,7 @@ there.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -73,14 +74,14 @@ def limit_outcomes(companies: DataFrame, outcomes: DataFrame, n: object) -> Data
 def fetch_outcome_job(store: StateStore, outcomes: DataFrame, as_of: dt.datetime | str,
                       limit: object = None, label: str = "fetch") -> DataFrame:
     """Apply a download run's outcomes and log one download event per attempted company.
-    Applying the same outcomes twice gives the same companies table."""
+    Applying the same outcomes twice changes neither the companies nor the log."""
     queues.validate_limit(limit)
     companies = store.load("companies")
     chosen = limit_outcomes(companies, outcomes, limit)
     updated = updates.apply_fetch_outcomes(companies, chosen, as_of)
-    events = updates.with_event_ids(updates.download_events(companies, chosen, as_of),
-                                    store.load("stage_log"))
-    store.commit({"companies": updated, "stage_log": events}, label)
+    log = store.load("stage_log")
+    events = updates.new_events(updates.download_events(companies, chosen, as_of), log)
+    store.commit({"companies": updated, "stage_log": updates.with_event_ids(events, log)}, label)
     return store.load("companies")
 
 
@@ -126,9 +127,8 @@ def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> E
                                                       store.load("shareholders")))
     lines = leads.leads_csv_lines(ranked)
     path = f"{out_dir.rstrip('/')}/{label}"
-    # A single output file is the feature here: the sorted lines are concatenated into
-    # one task only for the write; sorting itself ran range-partitioned.
-    (lines.orderBy("line_no").coalesce(1).select("text")
+    # A single file in order is the feature here, so one task sorts and writes the lines.
+    (lines.repartition(1).sortWithinPartitions("line_no").select("text")
      .write.mode("overwrite").option("lineSep", "\r\n").option("encoding", "UTF-8").text(path))
     rows = ranked.orderBy("rank").drop("rank")
     (file,) = ranked.sparkSession.read.text(path).inputFiles()
@@ -156,9 +156,11 @@ class RunResult:
 
 def screening_run(store: StateStore, list_files: DataFrame, outcomes: DataFrame,
                   landed_files: DataFrame, filings: DataFrame, as_of: dt.datetime | str,
-                  out_dir: str, limit: object = None, run_id: str = "run") -> RunResult:
+                  out_dir: str, limit: object = None, run_id: str | None = None) -> RunResult:
     """Import, apply fetch outcomes (first ``limit`` queued companies), parse, export and
-    report. Stages already committed under this ``run_id`` are skipped on a restart."""
+    report. Every call is a new run and takes up what is pending. To resume a run that broke
+    off, give its ``run_id``: stages it has committed are skipped."""
+    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     queues.validate_limit(limit)
     done = store.committed_labels()
     if f"{run_id}:import" not in done:

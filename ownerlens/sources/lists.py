@@ -14,6 +14,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -57,7 +58,7 @@ def parse_csv_bytes(content: bytes, delimiter: str = ";") -> Iterator[tuple[int,
         delimiter = "," if "," in sample else "\t"
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
     try:
-        header = next(reader)
+        header = next(record for record in reader if record)
     except (StopIteration, csv.Error):
         return
     columns: dict[str, int] = {}
@@ -157,7 +158,8 @@ def read_workbook_rows(content: bytes) -> list[list[str | None]] | None:
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
         sheet = ElementTree.fromstring(z.read(_first_sheet_name(z)))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError):
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError, OSError,
+            EOFError, RuntimeError):  # damaged, cut off or encrypted
         return None
     rows: list[list[str | None]] = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,7 +99,10 @@ class StateStore:
     def _manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path)
-        except Exception:  # an absent manifest folder: nothing committed yet
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No manifest folder: nothing is committed yet.
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def entries(self) -> list[tuple[str, int, str, str]]:

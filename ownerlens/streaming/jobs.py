@@ -27,7 +27,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # source skips, after its first batch, files older than this relative to the newest one
 # seen; it must cover the oldest file that can still arrive. The cost is a longer log of
 # seen files in the checkpoint.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "100000d"
 
 
 def relative_paths(df: DataFrame, root: str) -> DataFrame:
@@ -49,6 +49,12 @@ def _file_stream(spark: SparkSession, folder: str, glob: str | None,
     return r.load(folder)
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint. Batch numbers start again with a new
+    checkpoint, so a commit's label needs both."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .queryName(name).trigger(availableNow=True).start())
@@ -65,7 +71,7 @@ def company_import_stream(spark: SparkSession, store: StateStore, landing: str,
     continue from the largest stored one, so the final table equals one batch import.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"import-stream:{batch_id}"
+        label = f"import-stream:{_query_id(spark, checkpoint)}:{batch_id}"
         if label in store.committed_labels():
             return
         files = relative_paths(batch, landing)
@@ -89,7 +95,7 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
     download event, when its first outcome is applied.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"fetch-stream:{batch_id}"
+        label = f"fetch-stream:{_query_id(spark, checkpoint)}:{batch_id}"
         if label in store.committed_labels():
             return
         try:
@@ -140,7 +146,7 @@ def landing_stream(spark: SparkSession, store: StateStore, landing: str, filings
     one batch parse over the same inputs.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"landing-stream:{batch_id}"
+        label = f"landing-stream:{_query_id(spark, checkpoint)}:{batch_id}"
         if label in store.committed_labels():
             return
         landed = (batch if listing else relative_paths(batch, landing)) \

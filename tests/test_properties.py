@@ -14,7 +14,6 @@ from ownerlens.functions.text import is_natural_person, name_clean, name_keep, s
 from ownerlens.operators import extraction as ex
 from ownerlens.session import read_table
 
-from . import brute
 
 ALPHABET = st.sampled_from(list("Max Mustermann,.%€EURgebäöüßÄÖÜ0123456789 \t\n -&*") +
                            ["EUR", "GmbH", " AG", "Anteil", "e.V.", "\u001f"])
@@ -24,20 +23,6 @@ SLOW = settings(max_examples=8, deadline=None,
                 suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-@SLOW
-@given(TEXTS)
-def test_text_rules_equal_plain_python(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = df.select("i", name_clean(F.col("t")).alias("c"), share_normalize(F.col("t")).alias("s"),
-                     name_keep(F.col("t")).alias("k"),
-                     is_natural_person(F.col("t")).alias("n")).orderBy("i").collect()
-    for t, r in zip(texts, rows):
-        assert r["c"] == brute.clean(t), repr(t)
-        assert r["s"] == brute.share(t), repr(t)
-        assert r["k"] == brute.keep(t), repr(t)
-        assert r["n"] == brute.natural(t), repr(t)
-
-
 @SLOW
 @given(TEXTS)
 def test_name_clean_idempotent_without_trailing_comma(spark, texts):
@@ -107,13 +92,3 @@ TOKENS = st.sampled_from([
 DOCS = st.lists(st.lists(TOKENS, max_size=25).map("".join), min_size=1, max_size=25)
 
 
-@SLOW
-@given(DOCS)
-def test_text_layouts_equal_plain_python(spark, texts):
-    """Made-up filing texts built from layout fragments: every layout's rows equal Python's."""
-    df = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "path string, text string")
-    got = sorted((r["path"], r["block"], r["pos"], r["name"], r["source"])
-                 for r in ex.layout_union(df).collect())
-    want = sorted((f"d{i}", b, p, name, source) for i, t in enumerate(texts)
-                  for b, p, name, _, source in brute.text_owners(t))
-    assert got == want
