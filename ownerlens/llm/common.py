@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,18 @@ def fingerprint(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def releases_memory(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """For functions that a Python worker runs over batches: give freed memory back to the
+    system at the end, as the worker then idles beside the next stage."""
+    @wraps(run)
+    def released(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+    return released
+
+
 def joined_by_text(documents: DataFrame, found: DataFrame, text: str, names: list[str],
                    how: str = "left") -> DataFrame:
     """``documents`` with the columns ``names`` of ``found``, which has a row for each text by

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import blocks, fingerprint, mixed, stored, words
+from ownerlens.llm.common import blocks, fingerprint, mixed, releases_memory, stored, words
 from ownerlens.session import read_table
 
 SHINGLE = 5
@@ -83,6 +83,7 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return mixed(h + np.arange(BANDS, dtype=np.uint64))
 
 
+@releases_memory
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, raw, offs in blocks(batch):
@@ -94,6 +95,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
+@releases_memory
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, raw, offs in blocks(batch):
@@ -103,6 +105,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"doc": rows.column("doc"), "shingles": pa.array(sets, pa.binary())})
 
 
+@releases_memory
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The Jaccard similarity of each pair's shingle sets."""
     for batch in batches:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ownerlens.llm.common import blocks, byte_codes, mixed
+from ownerlens.llm.common import blocks, byte_codes, mixed, releases_memory
 from ownerlens.session import read_table
 
 CHUNK_BITS = 9             # a chunk ends at about one byte in 2**9
@@ -174,6 +174,7 @@ def shared_chunks(documents: DataFrame, path: str, text: str = "text",
     """
     texts = documents.select(F.col(text).alias("text"))
 
+    @releases_memory
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raw, offs in blocks(batch):
@@ -186,6 +187,7 @@ def shared_chunks(documents: DataFrame, path: str, text: str = "text",
            .orderBy(F.desc("n"), "h").limit(most).collect()]
     wanted = documents.sparkSession.sparkContext.broadcast(np.sort(np.array(top, np.int64)))
 
+    @releases_memory
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -202,6 +204,7 @@ def shared_chunks(documents: DataFrame, path: str, text: str = "text",
                 yield pa.record_batch({"h": pa.array(list(rows), pa.int64()),
                                        "chunk": pa.array(list(rows.values()), pa.string())})
 
+    @releases_memory
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
@@ -252,6 +255,7 @@ def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
     kept = documents.drop("ids")
     schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.BinaryType())])
 
+    @releases_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path, fast)
         encoder.shared = shared.value
@@ -271,7 +275,8 @@ def encode(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
                     ids.append(encoder.text(chunks))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary())],
                                                  [*rows.schema.names, "ids"])
-        encoder.words.clear()  # idle workers hold no cache
+        del encoder
+        _encoder.cache_clear()  # idle workers hold no cache
 
     return kept.mapInArrow(run, schema)
 
@@ -282,6 +287,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     kept = encoded.drop("decoded")
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())])
 
+    @releases_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(path)
         for batch in batches:
@@ -290,6 +296,8 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
                          .decode("utf-8", "replace") for ids in rows.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
                                                  [*rows.schema.names, "decoded"])
+        del table
+        token_table.cache_clear()
 
     return kept.mapInArrow(run, schema)
 
