@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import stored
+from ownerlens.llm.common import fingerprint, stored
 from ownerlens.llm.decontaminate import find_contamination
 from ownerlens.llm.line_dedup import dedup_lines
 from ownerlens.llm.near_dedup import keep_first
@@ -45,9 +45,12 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids (little-endian unsigned 32-bit), their number, and whether
     they decode to the text again."""
     path = tokenizer_file()
-    coded = decode(encode(docs.select("doc_id", "lang", "source", "text"), path), path)
+    # A fingerprint stands for the text once it is encoded, which keeps rows small.
+    rows = docs.select("doc_id", "lang", "source", "text",
+                       fingerprint(F.coalesce("text", F.lit(""))).alias("before"))
+    coded = decode(encode(rows, path).drop("text"), path)
     return coded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                        "ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("is_exact"))
+                        "ids", (fingerprint(F.col("decoded")) == F.col("before")).alias("is_exact"))
 
 
 STAGES = [
