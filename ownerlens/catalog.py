@@ -20,13 +20,15 @@ from ownerlens.operators import matching as mt
 from ownerlens.operators import queues as qu
 from ownerlens.operators import updates as up
 from ownerlens.plans import jobs
-from ownerlens.session import new_workspace, read_table, spread
+from ownerlens.session import new_workspace, read_table
 from ownerlens.sources import documents, lists
 from ownerlens.sources.state_store import StateStore, load_companies
 
 # The run time of a screening run over the stored tables, after every recorded event.
 AS_OF = "2025-07-01 00:00:00"
 MAX_AGE_DAYS = 90
+# Stored files that are earlier exports of leads.
+EXPORT_FILES = r"^data/output/[^/]+\.csv$"
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _filings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(_t(spark, folder, "filing_texts"))
+    return _t(spark, folder, "filing_texts")
 
 
 def _store(spark: SparkSession, folder: str, label: str) -> StateStore:
@@ -375,15 +377,27 @@ def missing_documents(spark, folder):
     return up.missing_documents(_t(spark, folder, "companies"), _t(spark, folder, "landed_files"))
 
 
-def event_log(spark, folder):
-    """Appends a run's log events (one per attempted download and one per parsed company)
-    to the stored log and returns them."""
+def _appended_events(spark, folder):
     c = _t(spark, folder, "companies")
-    downloads = up.download_events(c, _t(spark, folder, "fetch_outcomes"), AS_OF)
-    results = up.queued_parse_results(c, _t(spark, folder, "landed_files"), _filings(spark, folder))
+    outcomes = _t(spark, folder, "fetch_outcomes")
+    downloads = up.download_events(c, outcomes, AS_OF)
+    fetched = up.apply_fetch_outcomes(c, outcomes, AS_OF)
+    results = up.queued_parse_results(fetched, _t(spark, folder, "landed_files"), _filings(spark, folder))
     events = downloads.unionByName(up.parse_events(results, AS_OF))
-    appended = jobs.append_events(_store(spark, folder, "events"), events)
-    return appended.select("company_id", "stage", "status", "message", "created_at")
+    return jobs.append_events(_store(spark, folder, "events"), events)
+
+
+def event_log(spark, folder):
+    """Appends a run's log events (one per attempted download, then one per company parsed
+    after the fetches) to the stored log and returns them."""
+    return _appended_events(spark, folder).select("company_id", "stage", "status", "message",
+                                                  "created_at")
+
+
+def event_log_ids(spark, folder):
+    """Ids of a run's log events: they continue the stored ids, downloads before parses and
+    each by company id."""
+    return _appended_events(spark, folder).select("company_id", "stage", "id")
 
 
 def stage_outcome_counts(spark, folder):
@@ -410,6 +424,29 @@ def screening_run(spark, folder):
     return res.companies
 
 
+def parse_backlog_job(spark, folder):
+    """Works off the parse queue in runs of 1,000 companies, with a tally per run."""
+    return jobs.parse_backlog_job(_store(spark, folder, "backlog"), _t(spark, folder, "landed_files"),
+                                  _filings(spark, folder), AS_OF)
+
+
+def new_leads_export_job(spark, folder):
+    """Writes and returns only those leads that no earlier export file lists."""
+    store = _store(spark, folder, "leads")
+    earlier = _t(spark, folder, "landed_files").where(F.col("path").rlike(EXPORT_FILES))
+    return jobs.leads_export_job(store, f"{store.root}/exports", earlier=earlier).rows
+
+
+def failed_download_requeue(spark, folder):
+    """Companies whose last fetch failed return to the download queue."""
+    return jobs.failed_download_requeue(_store(spark, folder, "requeue"), AS_OF)
+
+
+def repeated_result_repair(spark, folder):
+    """Removes owner rows of parse results that a later result of the company replaced."""
+    return jobs.repeated_result_repair(_store(spark, folder, "repair"))
+
+
 # ---------------------------------------------------------------- registers and matching
 def register_key_split(spark, folder):
     """Type, digits and suffix of every stored register number, for the register search."""

@@ -12,7 +12,6 @@ from ownerlens.functions.registers import canonical_register_num, register_norma
 from ownerlens.functions.text import ustrip
 from ownerlens.operators.sequence import max_id, with_sequence
 from ownerlens.operators.updates import COMPANY_COLUMNS, ts
-from ownerlens.session import broadcast_if_small
 
 CANDIDATE_COLUMNS = ("path", "row_pos", "source_id", "name", "city", "court", "register_type",
                      "register_num")
@@ -95,11 +94,9 @@ def candidates_in_order(csv_candidates: DataFrame, workbook_candidates: DataFram
     """All candidates with ``file_time``: (file_time, path, row_pos) is the arrival order."""
     allc = csv_candidates.select(*CANDIDATE_COLUMNS).unionByName(
         workbook_candidates.select(*CANDIDATE_COLUMNS))
-    # One row per list file, joined to every record of that file: a file holding a large
-    # share of all records must not become one hot join partition, so the (small) file
-    # table is broadcast once its row count is checked.
-    times = broadcast_if_small(list_files.select(
-        "path", F.col("modification_time").alias("file_time")))
+    # One small row per list file; adaptive execution broadcasts them by their measured size
+    # and otherwise splits the partition of a file that holds a large share of all records.
+    times = list_files.select("path", F.col("modification_time").alias("file_time"))
     return allc.join(times, "path", "left")
 
 

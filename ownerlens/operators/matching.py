@@ -17,10 +17,6 @@ from ownerlens.functions.registers import city_to_court, register_key_split
 from ownerlens.functions.text import contains_any, document_key
 from ownerlens.operators.queues import pending_downloads
 
-# The court directory is the register site's list of courts (about a hundred entries,
-# independent of data volume); it is broadcast only up to this many rows.
-DIRECTORY_BROADCAST_LIMIT = 100_000
-
 
 def city_courts(companies: DataFrame) -> DataFrame:
     """Register court of every distinct non-NULL city."""
@@ -53,23 +49,17 @@ def court_to_state(companies: DataFrame) -> DataFrame:
     return courts.select("court", court_states(F.col("court")).alias("states"))
 
 
-def _bounded_directory(directory: DataFrame) -> DataFrame:
-    n = directory.count()
-    if n > DIRECTORY_BROADCAST_LIMIT:
-        raise ValueError(f"court directory has {n} rows, above the broadcast limit "
-                         f"{DIRECTORY_BROADCAST_LIMIT}")
-    return F.broadcast(directory.select("pos", F.lower("entry").alias("_entry_lc"), "entry"))
-
-
 def directory_match(courts: DataFrame, directory: DataFrame) -> DataFrame:
     """For each distinct non-empty court: the directory entry with the smallest ``pos``
     whose lower-cased text contains the lower-cased court; NULL when none does."""
     cs = (courts.where(F.col("court").isNotNull() & (F.col("court") != ""))
           .select("court").distinct())
-    d = _bounded_directory(directory)
-    hits = cs.join(d, F.col("_entry_lc").contains(F.lower(F.col("court"))), "left")
-    best = hits.groupBy("court").agg(F.min(F.struct("pos", "entry")).alias("m"))
-    return best.select("court", F.col("m.entry").alias("entry"), F.col("m.pos").alias("pos"))
+    # The site's list of courts is one value in page order, which each court searches in place.
+    entries = directory.agg(F.array_sort(F.collect_list(F.struct(
+        "pos", "entry", F.lower("entry").alias("lower"))))).scalar()
+    hits = F.filter("_entries", lambda e: e["lower"].contains(F.lower(F.col("court"))))
+    return (cs.select("court", entries.alias("_entries")).select("court", F.get(hits, F.lit(0)).alias("m"))
+            .select("court", "m.entry", "m.pos"))
 
 
 def court_directory_match(companies: DataFrame, directory: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerlens.functions import vocab
@@ -51,6 +51,16 @@ def bounded_batch(companies: DataFrame, queue: str, n: object = None) -> DataFra
     return q
 
 
+def parse_batch(companies: DataFrame, n: object = None, above: int | None = None) -> DataFrame:
+    """``id`` and ``pdf_path`` of the first ``n`` companies of the parse queue by id (all when
+    ``n`` is None); ``above`` leaves out ids up to it."""
+    limit = validate_limit(n)
+    q = pending_parsing(companies).select("id", "pdf_path")
+    if above is not None:
+        q = q.where(F.col("id") > F.lit(above))
+    return q if limit is None else q.orderBy("id").limit(limit)
+
+
 def download_schedule(companies: DataFrame, n: object = vocab.HOURLY_FETCH_BUDGET) -> DataFrame:
     """Each pending download's position, run number (runs of ``n`` fetches) and start
     offset in seconds, using the per-fetch time of the backlog estimate."""
@@ -87,10 +97,22 @@ def funnel_stats(companies: DataFrame) -> DataFrame:
                ("total", "downloaded", "parsed", "qualified", "no_gl")])
 
 
+def round_tenth(x: Column) -> Column:
+    """A value of 0 or more rounded to the nearest tenth by its exact binary value; only an
+    exact half goes to the even tenth (6.25 gives 6.2, 0.45, stored slightly above, 0.5)."""
+    tenths = F.floor(x * F.lit(10.0))
+    middle = F.lit(2.0) * tenths + F.lit(1.0)
+    # x is over the middle of two tenths if 20x > middle. Powers of two times x are exact, and
+    # so is the difference near the middle, so no rounding blurs this comparison.
+    left, right = F.lit(4.0) * x, middle - F.lit(16.0) * x
+    up = (left > right) | ((left == right) & (tenths % 2 == 1))
+    return (tenths + F.when(up, 1).otherwise(0)) / F.lit(10.0)
+
+
 def funnel_rates(stats: DataFrame) -> DataFrame:
     """Add percentages and the download backlog estimate, one decimal, halves to even."""
     def pct(num: str, den: str):
-        return F.bround(F.lit(100.0) * F.col(num) / F.greatest(F.col(den), F.lit(1)), 1)
+        return round_tenth(F.lit(100.0) * F.col(num) / F.greatest(F.col(den), F.lit(1)))
 
     hours = (F.col("total") - F.col("downloaded")) * F.lit(vocab.SECONDS_PER_FETCH) / F.lit(3600.0)
     return stats.select(
@@ -98,8 +120,8 @@ def funnel_rates(stats: DataFrame) -> DataFrame:
         pct("downloaded", "total").alias("pct_downloaded"),
         pct("parsed", "total").alias("pct_parsed"),
         pct("qualified", "parsed").alias("pct_qualified"),
-        F.bround(hours, 1).alias("backlog_hours"),
-        F.bround(hours / F.lit(24.0), 1).alias("backlog_days"),
+        round_tenth(hours).alias("backlog_hours"),
+        round_tenth(hours / F.lit(24.0)).alias("backlog_days"),
     )
 
 

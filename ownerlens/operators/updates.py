@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ownerlens.functions import vocab
 from ownerlens.functions.text import document_kind
 from ownerlens.operators.extraction import document_parse, qualifies
-from ownerlens.operators.queues import pending_parsing
+from ownerlens.operators.queues import parse_batch
 from ownerlens.operators.sequence import max_id, with_new_ids
 
 COMPANY_COLUMNS = ("id", "source_id", "name", "city", "court", "register_type", "register_num",
@@ -106,28 +106,35 @@ def landed_paths(landed_files: DataFrame) -> DataFrame:
     return landed_files.select(F.col("path").alias("_landed"))
 
 
-def missing_documents(companies: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Queued companies whose document path is not a stored file (exact comparison)."""
-    q = pending_parsing(companies)
+def missing_documents(companies: DataFrame, landed_files: DataFrame, limit: object = None,
+                      above: int | None = None) -> DataFrame:
+    """Queued companies whose document path is not a stored file (exact comparison).
+    ``limit`` and ``above`` choose the batch as in :func:`queued_parse_results`."""
+    q = parse_batch(companies, limit, above)
     return (q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_anti")
             .select("id", "pdf_path"))
 
 
 def queued_parse_results(companies: DataFrame, landed_files: DataFrame,
                          filings: DataFrame, max_natural: int = 2,
-                         max_legal: int = 0) -> DataFrame:
+                         max_legal: int = 0, limit: object = None,
+                         above: int | None = None) -> DataFrame:
     """Parse results of every queued company whose document has landed.
 
-    Only filings of queued paths are parsed (semi-join before parsing). A document without
+    Filings are parsed where they are read, and only the small results are joined to the
+    queue, so no filing text is shuffled. With a ``limit``, the first ``limit`` queued
+    companies by id (with an id over ``above``, if given) are parsed; their paths are few
+    enough to be sent to the scan, which then parses no other filing. A document without
     a filing, or with an unsupported extension, gives no owners and confidence 0. Companies
     sharing one path share its result. Columns: ``company_id, shareholders,
     natural_persons_count, legal_entities_count, confidence, qualified``.
     """
-    q = pending_parsing(companies)
+    q = parse_batch(companies, limit, above)
     present = q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_semi") \
         .select(F.col("id").alias("company_id"), F.col("pdf_path").alias("path"))
-    wanted = filings.join(present.select("path").distinct(), "path", "left_semi")
-    parsed = document_parse(wanted, max_natural, max_legal,
+    if limit is not None:
+        filings = filings.join(F.broadcast(present.select("path")), "path", "left_semi")
+    parsed = document_parse(filings, max_natural, max_legal,
                             supported=document_kind(F.col("path")) != "unsupported")
     parsed = parsed.select("path", "shareholders", "natural_persons_count",
                            "legal_entities_count", "confidence", "qualified")

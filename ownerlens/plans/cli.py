@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("parse", help="parse every queued document that has landed")
     s.add_argument("--landed", required=True)
     s.add_argument("--filings", required=True)
+    s.add_argument("--limit", type=int, default=None, help="only the first queued companies")
     s = sub.add_parser("export", help="write the qualified leads file")
     s.add_argument("--out", required=True)
     sub.add_parser("stats", help="print funnel statistics")
@@ -82,7 +83,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         return jobs.fetch_outcome_job(store, spark.read.parquet(args.outcomes), as_of, args.limit)
     if args.command == "parse":
         return jobs.parse_job(store, read_files(spark, args.landed, with_content=False),
-                              spark.read.parquet(args.filings), as_of).tally
+                              spark.read.parquet(args.filings), as_of,
+                              limit=args.limit).tally
     if args.command == "export":
         stamp = dt.datetime.fromisoformat(as_of).strftime("%Y%m%d_%H%M%S")
         out = jobs.leads_export_job(store, args.out, label=f"qualified_leads_{stamp}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerlens.operators import files as files_ops
-from ownerlens.operators import imports, leads, queues, updates
+from ownerlens.operators import imports, leads, queues, repairs, updates
 from ownerlens.sources import lists
 from ownerlens.session import checkpointed
 from ownerlens.sources.state_store import StateStore
@@ -33,7 +33,7 @@ class ImportResult:
     workbook_rows: DataFrame
 
     def audit(self) -> DataFrame:
-        """Per-file import counts (computed only when asked for)."""
+        """Per-file import counts."""
         return imports.import_audit(self.list_files, self.csv_rows, self.resolved,
                                     self.workbook_rows, lists.workbook_readable(self.list_files),
                                     self.candidates, self.companies)
@@ -42,10 +42,9 @@ class ImportResult:
 def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime | str,
                  delimiter: str = ";") -> ImportResult:
     """Parse every list file and merge unseen keys into ``companies`` (not persisted)."""
-    # Parsing is deterministic, so the parsed rows are not checkpointed: the merge reads
-    # them once, and a lost task simply parses its files again.
-    csv_rows = lists.csv_ingest(list_files, delimiter)
-    wb_rows = lists.workbook_ingest(list_files)
+    # The merge, the audit and the quarantine all read the parsed rows.
+    csv_rows = checkpointed(lists.csv_ingest(list_files, delimiter))
+    wb_rows = checkpointed(lists.workbook_ingest(list_files))
     resolved = imports.header_aliases(csv_rows)
     candidates = imports.candidates_in_order(imports.csv_normalize(resolved),
                                              imports.workbook_normalize(wb_rows), list_files)
@@ -56,9 +55,12 @@ def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime
 def company_import_job(store: StateStore, list_files: DataFrame, as_of: dt.datetime | str,
                        label: str = "import", delimiter: str = ";") -> ImportResult:
     """Import every list file into the stored companies; a rerun adds nothing twice,
-    because keys already stored are never inserted again."""
+    because keys already stored are never inserted again. The per-file counts are stored as
+    ``import_audit``, cells of records that are not valid UTF-8 as ``import_quarantine``."""
     res = import_lists(list_files, store.load("companies"), as_of, delimiter)
-    store.commit({"companies": res.companies}, label)
+    bad = res.csv_rows.where(F.col("valid_utf8") == F.lit(False))
+    store.commit({"companies": res.companies, "import_audit": res.audit(),
+                  "import_quarantine": bad}, label)
     res.companies = store.load("companies")
     return res
 
@@ -93,22 +95,55 @@ class ParseResult:
 
 
 def parse_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
-              as_of: dt.datetime | str, label: str = "parse") -> ParseResult:
-    """Parse every queued document that has landed and store its results.
+              as_of: dt.datetime | str, label: str = "parse", limit: object = None,
+              above: int | None = None) -> ParseResult:
+    """Parse every queued document that has landed and store its results; with a ``limit``,
+    those of the first ``limit`` queued companies by id (with ids over ``above``, if given).
 
     Queued companies whose file is missing stay queued and get no event; they are
-    counted as parse errors in the tally.
+    counted as parse errors in the tally, which is stored as ``parse_tally``.
     """
+    queues.validate_limit(limit)
     companies = store.load("companies")
-    results = checkpointed(updates.queued_parse_results(companies, landed_files, filings))
-    missing = updates.missing_documents(companies, landed_files)
+    results = checkpointed(updates.queued_parse_results(companies, landed_files, filings,
+                                                        limit=limit, above=above))
+    missing = updates.missing_documents(companies, landed_files, limit, above)
     new_companies = updates.apply_parse_results(companies, results, as_of)
     new_owners = updates.replace_owner_rows(store.load("shareholders"), results, as_of)
     events = updates.with_event_ids(updates.parse_events(results, as_of), store.load("stage_log"))
-    tally = updates.parse_tally(results, missing)
-    store.commit({"companies": new_companies, "shareholders": new_owners, "stage_log": events},
-                 label)
-    return ParseResult(store.load("companies"), results, tally)
+    store.commit({"companies": new_companies, "shareholders": new_owners, "stage_log": events,
+                  "parse_tally": updates.parse_tally(results, missing)}, label)
+    return ParseResult(store.load("companies"), results, store.load("parse_tally"))
+
+
+def parse_backlog_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
+                      as_of: dt.datetime | str, n: int = 1000, runs: int | None = None,
+                      label: str = "backlog") -> DataFrame:
+    """Work off the parse queue by id in runs of ``n`` companies (the last takes what is left),
+    each stored before the next begins; stop after ``runs`` of them, if given.
+
+    One row per run: its number, the smallest and largest id taken, and how many companies
+    were taken, parsed, qualified, or lacked their document. Those stay queued and are not
+    taken again. A job started after a stop goes on with what is still queued.
+    """
+    if n is None:
+        raise ValueError("a run size is required")
+    queues.validate_limit(n)
+    tallies: list[tuple] = []
+    above = None
+    while runs is None or len(tallies) < runs:
+        batch = queues.parse_batch(store.load("companies"), n, above)
+        first, last, taken = batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
+        if not taken:
+            break
+        run = len(tallies) + 1
+        done = parse_job(store, landed_files, filings, as_of, f"{label}:{run}", n, above)
+        parsed, qualified, errors = done.tally.select("parsed", "qualified", "parse_errors").first()
+        tallies.append((run, first, last, taken, parsed, qualified, errors))
+        above = last
+    return store.spark.createDataFrame(
+        tallies, "run bigint, first_id bigint, last_id bigint, taken bigint, parsed bigint, "
+                 "qualified bigint, errors bigint")
 
 
 @dataclass
@@ -120,11 +155,15 @@ class ExportResult:
     file: str
 
 
-def leads_export_job(store: StateStore, out_dir: str, label: str = "leads") -> ExportResult:
+def leads_export_job(store: StateStore, out_dir: str, label: str = "leads",
+                     earlier: DataFrame | None = None) -> ExportResult:
     """Write the qualified leads as one semicolon-separated file (header always written)
-    and return its data rows in file order."""
-    ranked = leads.leads_sorted(leads.qualified_leads(store.load("companies"),
-                                                      store.load("shareholders")))
+    and return its data rows in file order. Leads that one of the ``earlier`` export files
+    (``path``, ``content``) lists are left out."""
+    found = leads.qualified_leads(store.load("companies"), store.load("shareholders"))
+    if earlier is not None:
+        found = found.join(leads.exported_ids(lists.csv_ingest(earlier)), "id", "left_anti")
+    ranked = leads.leads_sorted(found)
     lines = leads.leads_csv_lines(ranked)
     path = f"{out_dir.rstrip('/')}/{label}"
     # A single file in order is the feature here, so one task sorts and writes the lines.
@@ -142,9 +181,24 @@ def append_events(store: StateStore, events: DataFrame, label: str = "events") -
     return store.load_version("stage_log", version)
 
 
-def stats_report_job(store: StateStore) -> DataFrame:
-    """Funnel statistics of the stored companies."""
-    return queues.stats_report(store.load("companies"))
+def stats_report_job(store: StateStore, label: str = "stats") -> DataFrame:
+    """Funnel statistics of the stored companies, stored as ``funnel_report``."""
+    store.commit({"funnel_report": queues.stats_report(store.load("companies"))}, label)
+    return store.load("funnel_report")
+
+
+def failed_download_requeue(store: StateStore, as_of: dt.datetime | str,
+                            label: str = "requeue") -> DataFrame:
+    """Put companies whose last fetch failed back into the download queue; the log stays."""
+    store.commit({"companies": repairs.requeue_failed(store.load("companies"),
+                                                      store.load("stage_log"), as_of)}, label)
+    return store.load("companies")
+
+
+def repeated_result_repair(store: StateStore, label: str = "repair") -> DataFrame:
+    """Keep only each company's latest stored parse result, so leads name each owner once."""
+    store.commit({"shareholders": repairs.latest_results(store.load("shareholders"))}, label)
+    return store.load("shareholders")
 
 
 @dataclass
@@ -170,7 +224,8 @@ def screening_run(store: StateStore, list_files: DataFrame, outcomes: DataFrame,
     if f"{run_id}:parse" not in done:
         parse_job(store, landed_files, filings, as_of, label=f"{run_id}:parse")
     export = leads_export_job(store, out_dir, label=f"{run_id}-leads")
-    return RunResult(store.load("companies"), export, stats_report_job(store))
+    return RunResult(store.load("companies"), export,
+                     stats_report_job(store, f"{run_id}:report"))
 
 
 def retention_cleanup_job(store: StateStore, files: DataFrame, as_of: dt.datetime | str,

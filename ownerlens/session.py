@@ -63,23 +63,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ownerlens/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy input over the cluster when its scan gives too few tasks.
-
-    A small table stored as one file is read by one task; parsing it is then serial.
-    Inputs that already have enough partitions (every large input) are left alone, so this
-    never adds a shuffle where the scan is already parallel.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` when a count proves it holds at most ``max_rows`` rows; otherwise
-    leave the join strategy to adaptive execution (which also splits skewed partitions)."""
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.count() <= max_rows else df
