@@ -10,6 +10,11 @@ their full shingle sets.
 Exact copies are one text from the start. Within a band's bucket no pairs are listed:
 everyone is compared with a leader. Texts that still are in different classes then meet in
 buckets of any two bands, whose members are more alike, and there with several leaders.
+
+Leaders may be like neither of two texts that are like each other. So texts that share a
+band's bucket with another class are last joined on their rarest shingles: two sets of a
+given similarity must share one of these, however the shingles are ordered (prefix filter).
+With the frequent ones last, what many texts have in common forms no bucket.
 """
 
 from __future__ import annotations
@@ -28,8 +33,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4        # at a similarity of 0.8, 0.02 % of pairs share no band
 LEADERS = 4                # of each bucket of two bands
+CELLS = 1 << 20            # of the table by which shingles are ordered from rare to frequent
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
+_LEAST = 1e-9              # for rounding, where a similarity is reached exactly
+_FLUSH = 200_000           # shingles in a batch
 
 
 def shingles(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,15 +170,20 @@ def near_classes(documents: DataFrame, text: str = "text",
         F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y)))))
     for bucket, leaders in ((one, 1), (two, LEADERS)):
         members = candidates.join(classes, "doc").select("doc", "class", bucket.alias("band"))
-        pairs = stored(_led_pairs(members, leaders), "pairs")
-        pairs = (pairs.join(sets.withColumnRenamed("shingles", "x"), "doc")
-                 .join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("y")), "leader")
-                 .select("a", "b", "x", "y"))
-        links = stored(pairs.mapInArrow(_similarities, "a struct<a:long,b:long>, b struct<a:long,b:long>, "
-                                                       "similarity double")
-                       .where(F.col("similarity") >= similarity).select("a", "b").distinct(), "links")
-        classes = stored(merge_classes(classes, links), "classes")
-    return classes
+        classes = _linked(classes, _led_pairs(members, leaders), sets, similarity)
+    members = candidates.join(classes, "doc").select("doc", "class", one.alias("band"))
+    return _linked(classes, _rare_pairs(members, sets, similarity), sets, similarity)
+
+
+def _linked(classes: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``classes`` after those of alike texts among ``pairs`` were joined."""
+    pairs = (stored(pairs, "pairs").join(sets.withColumnRenamed("shingles", "x"), "doc")
+             .join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("y")), "leader")
+             .select("a", "b", "x", "y"))
+    links = stored(pairs.mapInArrow(_similarities, "a struct<a:long,b:long>, b struct<a:long,b:long>, "
+                                                   "similarity double")
+                   .where(F.col("similarity") >= similarity).select("a", "b").distinct(), "links")
+    return stored(merge_classes(classes, links), "classes")
 
 
 def _led_pairs(members: DataFrame, leaders: int) -> DataFrame:
@@ -186,6 +199,71 @@ def _led_pairs(members: DataFrame, leaders: int) -> DataFrame:
                     F.col("lead.class").alias("b")).distinct())
 
 
+@releases_memory
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each cell."""
+    n = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for s in batch.column("shingles"):
+            np.add.at(n, _cells(np.frombuffer(s.as_buffer(), np.uint64)), 1)
+    at = np.flatnonzero(n)
+    yield pa.record_batch({"cell": at, "n": n[at]})
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(CELLS)).astype(np.int64)
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(doc, leader, a, b): all pairs of texts of different classes that may reach
+    ``similarity``, and their classes. Texts without another class in any bucket are left out."""
+    mixed_bands = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low != high").select("band")
+    texts = stored(members.join(mixed_bands, "band", "left_semi").select("doc", "class").distinct()
+                   .join(sets, "doc"), "unsettled")
+    counts = texts.select("shingles").mapInArrow(_frequencies, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(CELLS, np.int64)
+    frequency[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(frequency)
+
+    @releases_memory
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of which a similar set must have one, rarest first."""
+        for batch in batches:
+            start, held, n = 0, [], 0
+            for i, s in enumerate(batch.column("shingles"), 1):
+                s = np.frombuffer(s.as_buffer(), np.uint64)
+                most = len(s) - int(np.ceil(similarity * len(s) - _LEAST)) + 1
+                held.append((s[np.lexsort((s, shared.value[_cells(s)]))[:most]], len(s)))
+                n += most
+                if n >= _FLUSH or i == batch.num_rows:
+                    sizes = [len(h) for h, _ in held]
+                    rows = batch.select(["doc", "class"]).slice(start, i - start).take(
+                        pa.array(np.repeat(np.arange(len(held)), sizes)))
+                    yield pa.record_batch({
+                        "doc": rows.column("doc"), "class": rows.column("class"),
+                        "size": np.repeat([k for _, k in held], sizes).astype(np.int32),
+                        "left": np.concatenate([k - np.arange(len(h)) for h, k in held]).astype(np.int32),
+                        "shingle": np.concatenate([h for h, _ in held]).view(np.int64)})
+                    start, held, n = i, [], 0
+
+    rare = stored(texts.mapInArrow(rarest, "doc struct<a:long,b:long>, class struct<a:long,b:long>, size int, "
+                                           "left int, shingle long"), "rarest")
+    # Two sets share at least this part of their summed sizes. ``left`` counts a set's shingles
+    # from this one on; the first shared one must leave enough. The smaller set needs fewer.
+    part = similarity / (1 + similarity)
+    smaller = rare.where(F.col("left") >= 2 * part * F.col("size") - _LEAST).select(
+        "shingle", F.col("doc").alias("leader"), F.col("class").alias("b"), F.col("size").alias("size_b"),
+        F.col("left").alias("left_b"))
+    # Classes meet before their members do, so a large class is never compared with itself.
+    met = rare.withColumnRenamed("class", "a").join(smaller.select("shingle", "b").distinct(), "shingle").where("a != b")
+    return met.join(smaller, ["shingle", "b"]).where(
+        (F.col("size_b") <= F.col("size")) & (F.col("size_b") >= similarity * F.col("size") - _LEAST)
+        & (F.least("left", "left_b") >= part * (F.col("size") + F.col("size_b")) - _LEAST)).select(
+        "doc", "leader", "a", "b").distinct()
+
+
 def text_classes(documents: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
     """One row per distinct text: ``doc`` (its fingerprint), ``class_id`` (the smallest
     ``order`` of its class), ``class_size`` (rows of the class), ``first`` (order and row hash

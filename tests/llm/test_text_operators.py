@@ -115,6 +115,18 @@ def test_near_copies_share_a_class(spark):
     assert near_dedup.keep_first(twice).count() == len({r.class_id for r in out.values()})
 
 
+def test_near_copies_within_a_family_of_one_template(spark):
+    """Texts of a family are 0.68 alike; some have a twin that is 0.8 alike."""
+    template, texts = prose(8, 1700), []
+    for i in range(600):
+        own = prose(1000 + i, 400).split()
+        texts.append(" ".join([template, *own]))
+        if i % 6 == 0:
+            texts.append(" ".join([template, *own[:185], *prose(5000 + i, 215).split()]))
+    out = near_dedup.near_duplicates(docs(spark, texts)).groupBy("class_id").count().collect()
+    assert Counter(r["count"] for r in out) == {1: 500, 2: 100}
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(101, 1101, dtype=np.uint64)
     text = np.repeat([0, 1], 1000)
