@@ -3,8 +3,10 @@
 Pages of a host come from templates. Every page's tree of block elements is aligned with the
 tree of one reference page of its host by simple tree matching. Counting, over all aligned
 pages, which texts stand at each node of the reference tells template from content: a node
-with nearly always the same text is template, one whose text varies is a content slot. The
-node that holds most of the varying text is the host's content area.
+with nearly always the same text is template, one whose text varies is a content slot. Pages
+with the same text count once, so an article under many addresses isn't taken for template.
+The lowest node that holds all varying text is the host's content area, or the article
+element that holds most of it.
 
 Elements that say themselves that they are no article text (menus, footers, adverts, forms,
 scripts, comments and the like) are left out on every page, as their text may vary too.
@@ -13,7 +15,6 @@ scripts, comments and the like) are left out on every page, as their text may va
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ownerlens.llm.common import ascii_lower, stored
 from ownerlens.session import read_table
 
-MIN_PAGES = 5              # aligned pages before a node can count as constant
+MIN_PAGES = 5              # aligned pages of different text before a node can count as constant
 CONSTANT = 0.8             # share of one text at a node that makes it template
 
 _TOKEN = re.compile(
@@ -231,6 +232,15 @@ def content_area(html: str, varying: dict[int, int]) -> int:
 
 
 def extract(html: str | None, reference: str, template: dict[int, int], area: int) -> str:
+def _all_texts(page: Node) -> list[str]:
+    out, todo = [], [page]
+    while todo:
+        node = todo.pop()
+        out += node.texts()
+        todo += reversed(node.blocks())
+    return out
+
+
     """The page's text in the content area, without nodes that are template."""
     page = parse(html)
     tree, number, _, _ = _reference(reference)
@@ -264,20 +274,23 @@ def extract(html: str | None, reference: str, template: dict[int, int], area: in
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, node, text hash, words, pages) for the nodes that pages share with their
-    host's reference, added up within a batch."""
+    """(host, hash of the page's whole text, slots) for every page: number, text hash and words
+    of the nodes that it shares with its host's reference."""
     for batch in batches:
-        seen: Counter = Counter()
-        for host, html, ref in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "ref"))):
+        contents, slots, ends = [], [], [0]
+        for html, ref in zip(*(batch.column(c).to_pylist() for c in ("html", "ref"))):
             tree, number, _, _ = _reference(ref)
-            for node, slot in align(parse(html), tree):
-                if texts := node.texts():
-                    seen[host, number[id(slot)], _hash(texts), sum(len(t.split()) for t in texts)] += 1
-        keys = list(zip(*seen)) or [()] * 4
+            page = parse(html)
+            contents.append(_hash(_all_texts(page)))
+            slots += sorted((number[id(slot)], _hash(texts), sum(len(t.split()) for t in texts))
+                            for node, slot in align(page, tree) if (texts := node.texts()))
+            ends.append(len(slots))
+        columns = list(zip(*slots)) or [()] * 3
         yield pa.record_batch({
-            "host": pa.array(keys[0], pa.string()), "node": pa.array(keys[1], pa.int32()),
-            "hash": pa.array(keys[2], pa.int64()), "words": pa.array(keys[3], pa.int64()),
-            "pages": pa.array(list(seen.values()), pa.int64())})
+            "host": batch.column("host"), "content": pa.array(contents, pa.int64()),
+            "slots": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int32()))],
+                ["node", "hash", "words"]))})
 
 
 def host_of(url: str) -> Column:
@@ -294,8 +307,9 @@ def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFram
     refs = stored(rows.withColumn("rank", rank).join(picked, ["host", "rank"])
                   .groupBy("host").agg(F.min("html").alias("ref")), "references")
     counts = (rows.join(refs, "host").mapInArrow(
-        _slots, "host string, node int, hash long, words long, pages long")
-        .groupBy("host", "node", "hash").agg(F.sum("pages").alias("n"), F.max("words").alias("words")))
+        _slots, "host string, content long, slots array<struct<node:int,hash:long,words:int>>")
+        .groupBy("host", "content").agg(F.min("slots").alias("slots")).select("host", F.inline("slots"))
+        .groupBy("host", "node", "hash").agg(F.count(F.lit(1)).alias("n"), F.max("words").alias("words")))
     slots = counts.groupBy("host", "node").agg(
         F.max(F.struct("n", "hash")).alias("top"), F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col("words")).alias("words"))

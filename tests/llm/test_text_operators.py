@@ -157,6 +157,19 @@ def test_page_text_without_template(spark):
     assert (out[8], out[9], out[10]) == ("", "only", "")
 
 
+def host_texts(spark, pages):
+    rows = [(i, "http://h.test/", p) for i, p in enumerate(pages)]
+    out = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in out.orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<div><p>Imprint</p><div><p>{}</p><p>{}</p></div></div><script>{}</script>"
+    same = [page.format("Long article", "Its end", i) for i in range(40)]
+    out = host_texts(spark, same + [page.format(prose(i, 5), prose(i + 50, 5), i) for i in range(6)])
+    assert set(out[:40]) == {"Long article\nIts end"} and out[40] == f"{prose(0, 5)}\n{prose(50, 5)}"
+
+
 def test_licences_by_sentence_sequence(spark):
     s = license_scan.SENTENCES
     mit = "\n\n".join([s["mit-title"], "Copyright 2020", s["mit-grant"].replace(" copy,", "\ncopy,"), s["mit-condition"]])
