@@ -213,25 +213,6 @@ def _hash(texts: list[str]) -> int:
     return xxhash.xxh64_intdigest("\n".join(texts)) - 2**63
 
 
-def content_area(html: str, varying: dict[int, int]) -> int:
-    """The reference node that holds the host's content: from the root down, as long as one
-    child with blocks of its own holds more than half of the varying words. An article
-    element is never left."""
-    _, _, nodes, parents = _reference(html)
-    words = [varying.get(i, 0) for i in range(len(nodes))]
-    for i in range(len(nodes) - 1, 0, -1):
-        words[parents[i]] += words[i]
-    at = 0
-    while nodes[at].tag not in ARTICLE:
-        inner = [i for i in range(len(nodes)) if parents[i] == at and words[i] * 2 > words[at]
-                 and (nodes[i].blocks() or nodes[i].tag in ARTICLE)]
-        if not inner:
-            break
-        at = inner[0]
-    return at
-
-
-def extract(html: str | None, reference: str, template: dict[int, int], area: int) -> str:
 def _all_texts(page: Node) -> list[str]:
     out, todo = [], [page]
     while todo:
@@ -260,6 +241,22 @@ def _all_texts(page: Node) -> list[str]:
         texts, run, order = iter(node.texts()), [], []
         for p in [*node.parts, None]:
             if type(p) is str:
+def content_area(html: str, varying: dict[int, int]) -> int:
+    """The reference node that holds the host's content: the outermost article element with
+    more than half of the varying words, or else the lowest node with blocks of its own that
+    holds them all."""
+    _, _, nodes, parents = _reference(html)
+    words = [varying.get(i, 0) for i in range(len(nodes))]
+    for i in range(len(nodes) - 1, 0, -1):
+        words[parents[i]] += words[i]
+    for i, node in enumerate(nodes):
+        if node.tag in ARTICLE and words[i] * 2 > words[0]:
+            return i
+    # Nodes are in page order, so the last one that holds all is the lowest.
+    return max((i for i, node in enumerate(nodes) if words[0] and words[i] == words[0] and node.blocks()), default=0)
+
+
+def extract(html: str | None, reference: str, template: dict[int, int], area: int) -> str:
                 run.append(p)
                 continue
             if unescape("".join(run)).split():

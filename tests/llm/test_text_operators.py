@@ -170,6 +170,12 @@ def test_copies_of_an_article_are_no_template(spark):
     assert set(out[:40]) == {"Long article\nIts end"} and out[40] == f"{prose(0, 5)}\n{prose(50, 5)}"
 
 
+def test_text_beside_the_largest_block_stays(spark):
+    page = "<div>Menu</div><div><h1>Title {0}</h1><p>Lead {0}</p><div><p>{1}</p><p>{2}</p></div></div>"
+    out = host_texts(spark, [page.format(i, prose(i, 30), prose(i + 20, 30)) for i in range(8)])
+    assert out[2] == f"Title 2\nLead 2\n{prose(2, 30)}\n{prose(22, 30)}"
+
+
 def test_licences_by_sentence_sequence(spark):
     s = license_scan.SENTENCES
     mit = "\n\n".join([s["mit-title"], "Copyright 2020", s["mit-grant"].replace(" copy,", "\ncopy,"), s["mit-condition"]])
