@@ -47,17 +47,20 @@ NOT_TEXT = frozenset("head title nav footer aside form button select menu dialog
 ROLES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer comment comments cookie cookies consent banner notice "
-    "newsletter subscribe share social popup modal related complementary contentinfo".split())
+    "newsletter subscribe share social popup modal related complementary contentinfo "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area cookie-banner cookie-consent "
+    "cookie-notice main-nav nav-menu newsletter-signup page-footer related-articles related-posts "
+    "share-buttons site-footer social-share widget-area".split())
 ARTICLE = frozenset(("article", "main"))
 
 
 class Node:
     """A block element: its inline text and block children in order."""
 
-    __slots__ = ("tag", "parts", "shape")
+    __slots__ = ("tag", "parts", "shape", "aside")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts, self.shape = tag, [], None
+    def __init__(self, tag: str, aside: bool = False):
+        self.tag, self.parts, self.shape, self.aside = tag, [], None, aside
 
     def blocks(self) -> list[Node]:
         return [p for p in self.parts if type(p) is Node]
@@ -75,14 +78,14 @@ class Node:
         return out
 
 
-def _is_text(tag: str, attributes: str, stack: list[Node]) -> bool:
-    if tag in NOT_TEXT or tag == "header" and not any(n.tag in ARTICLE for n in stack):
-        return False
-    if attributes and tag != "body":
-        for value in _NAMES.findall(attributes):
-            if not ROLES.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())):
-                return False
-    return True
+def _is_text(tag: str, stack: list[Node]) -> bool:
+    return tag not in NOT_TEXT and (tag != "header" or any(n.tag in ARTICLE for n in stack))
+
+
+def _is_aside(attributes: str) -> bool:
+    """Whether one of an element's names, as a whole, says that it is no article text."""
+    return any(not ROLES.isdisjoint(value.strip("\"'").lower().replace("_", "-").split())
+               for value in _NAMES.findall(attributes))
 
 
 def parse(html: str | None) -> Node:
@@ -117,10 +120,21 @@ def parse(html: str | None) -> Node:
                     del stack[i:]
                     break
             continue
-        if not _is_text(tag, m[4], stack):
+        if not _is_text(tag, stack):
             skip = [tag]
             continue
-        if tag in INLINE or tag in ("html", "body"):
+        if tag in ("html", "body"):
+            continue
+        aside = bool(m[4]) and _is_aside(m[4])
+        if tag in ARTICLE:
+            # What holds an article is no aside, unless the article is a comment or the like.
+            for n in () if aside else stack:
+                n.aside = False
+            aside = False
+        if tag in INLINE:
+            if aside:
+                stack[-1].parts.append(node := Node(tag, aside))
+                stack.append(node)
             continue
         if stack[-1].tag == "p":
             stack.pop()
@@ -130,9 +144,14 @@ def parse(html: str | None) -> Node:
             if stack[i].tag in CLOSES.get(tag, ()):
                 del stack[i:]
                 break
-        node = Node(tag)
+        node = Node(tag, aside)
         stack[-1].parts.append(node)
         stack.append(node)
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        node.parts = [p for p in node.parts if type(p) is str or not p.aside]
+        todo += node.blocks()
     return root
 
 
@@ -222,6 +241,22 @@ def _all_texts(page: Node) -> list[str]:
     return out
 
 
+def content_area(html: str, varying: dict[int, int]) -> int:
+    """The reference node that holds the host's content: the outermost article element with
+    more than half of the varying words, or else the lowest node with blocks of its own that
+    holds them all."""
+    _, _, nodes, parents = _reference(html)
+    words = [varying.get(i, 0) for i in range(len(nodes))]
+    for i in range(len(nodes) - 1, 0, -1):
+        words[parents[i]] += words[i]
+    for i, node in enumerate(nodes):
+        if node.tag in ARTICLE and words[i] * 2 > words[0]:
+            return i
+    # Nodes are in page order, so the last one that holds all is the lowest.
+    return max((i for i, node in enumerate(nodes) if words[0] and words[i] == words[0] and node.blocks()), default=0)
+
+
+def extract(html: str | None, reference: str, template: dict[int, int], area: int) -> str:
     """The page's text in the content area, without nodes that are template."""
     page = parse(html)
     tree, number, _, _ = _reference(reference)
@@ -241,22 +276,6 @@ def _all_texts(page: Node) -> list[str]:
         texts, run, order = iter(node.texts()), [], []
         for p in [*node.parts, None]:
             if type(p) is str:
-def content_area(html: str, varying: dict[int, int]) -> int:
-    """The reference node that holds the host's content: the outermost article element with
-    more than half of the varying words, or else the lowest node with blocks of its own that
-    holds them all."""
-    _, _, nodes, parents = _reference(html)
-    words = [varying.get(i, 0) for i in range(len(nodes))]
-    for i in range(len(nodes) - 1, 0, -1):
-        words[parents[i]] += words[i]
-    for i, node in enumerate(nodes):
-        if node.tag in ARTICLE and words[i] * 2 > words[0]:
-            return i
-    # Nodes are in page order, so the last one that holds all is the lowest.
-    return max((i for i, node in enumerate(nodes) if words[0] and words[i] == words[0] and node.blocks()), default=0)
-
-
-def extract(html: str | None, reference: str, template: dict[int, int], area: int) -> str:
                 run.append(p)
                 continue
             if unescape("".join(run)).split():

@@ -176,6 +176,17 @@ def test_text_beside_the_largest_block_stays(spark):
     assert out[2] == f"Title 2\nLead 2\n{prose(2, 30)}\n{prose(22, 30)}"
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="content no-sidebar"><p>Body</p></div>', "Body"),
+    ('<article class="post has-comments">Body</article>', "Body"),
+    ('<article class="related">Body</article>', "Body"),
+    ('<div class="modal"><p>Lead</p><main>Body</main></div>', "Lead Body"),
+    ('<p>Body <span class="ad">buy</span>text</p><div class="big sidebar">no</div>', "Body text"),
+    ('<p>Body</p><div class="comments"><article class="comment">no</article></div>', "Body")])
+def test_whole_class_names_tell_what_is_no_text(html, text):
+    assert " ".join(page_text._all_texts(page_text.parse(html))) == text
+
+
 def test_licences_by_sentence_sequence(spark):
     s = license_scan.SENTENCES
     mit = "\n\n".join([s["mit-title"], "Copyright 2020", s["mit-grant"].replace(" copy,", "\ncopy,"), s["mit-condition"]])
