@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from ownerlens.llm.common import ascii_lower, fingerprint, joined_by_text
 from ownerlens.session import read_table
 
-# Known sentences by identifier. Case, punctuation and white space don't count.
+_GNU = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+        "Software Foundation")
+_LATER = "either version {} of the License, or (at your option) any later version."
+_TITLES = {"gpl": "General Public License", "lgpl": "Lesser General Public License",
+           "agpl": "Affero General Public License"}
+# Known sentences by identifier, cut where ``sentences_of`` cuts a text. Case, punctuation and
+# white space don't count.
 SENTENCES = {
     "reserved": "All rights reserved.",
     "apache-short": "Licensed under the Apache License, Version 2.0.",
@@ -38,10 +44,23 @@ SENTENCES = {
                      "substantial portions of the Software.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl2-short": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version.",
+    "free-program": "This program is free software:",
+    "free-library": "This library is free software:",
+    # Notices of the GNU licences have a comma or a semicolon before the version.
+    **{f"{name}{version}-later": _GNU.format(title) + f", {_LATER.format(version)}"
+       for name, title in _TITLES.items() for version in ("2", "2.1", "3")},
+    **{f"{name}-terms": _GNU.format(title) + ";" for name, title in _TITLES.items()},
+    **{f"later-{version}": _LATER.format(version) for version in ("2", "2.1", "3")},
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl2-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                 "https://mozilla.org/MPL/2.0/.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                 "in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+                     "fee is hereby granted, provided that the above copyright notice and this permission notice "
+                     "appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -67,8 +86,13 @@ RULES = [
     ("Apache-2.0", ("apache-notice", "apache-comply", "apache-copy", "apache-warranty")),
     ("Apache-2.0", ("apache-notice", "apache-comply")),
     ("Apache-2.0", ("apache-short",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-warranty")),
-    ("GPL-3.0-or-later", ("gpl-free",)),
+    *[(f"{licence}-or-later", ids) for licence, name, version in (
+        ("GPL-3.0", "gpl", "3"), ("GPL-2.0", "gpl", "2"), ("LGPL-3.0", "lgpl", "3"), ("LGPL-2.1", "lgpl", "2.1"),
+        ("LGPL-2.0", "lgpl", "2"), ("AGPL-3.0", "agpl", "3"))
+      for ids in ((f"{name}{version}-later",), (f"{name}-terms", f"later-{version}"))],
+    ("MPL-2.0", ("mpl2-terms",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
     ("GPL-3.0-only", ("gpl3-short",)),
     ("GPL-2.0-only", ("gpl2-short",)),
     ("CC-BY-4.0", ("cc-by",)),

@@ -187,6 +187,30 @@ def test_whole_class_names_tell_what_is_no_text(html, text):
     assert " ".join(page_text._all_texts(page_text.parse(html))) == text
 
 
+def test_every_licence_rule_fits_its_own_notice(spark):
+    notices = ["\n\n".join(license_scan.SENTENCES[i] for i in ids) for _, ids in license_scan.RULES]
+    out = [r.licences for r in license_scan.scan_licences(docs(spark, notices)).orderBy("doc_id").collect()]
+    assert out == [[name] for name, _ in license_scan.RULES]
+
+
+def test_standard_licence_notices(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\n it under the terms of the GNU {} as "
+           "published by\n the Free Software Foundation{} either version {} of the License, or\n (at your option) any "
+           "later version.\n\nThis program is distributed in the hope that it will be useful,")
+    notices = {
+        "GPL-3.0-or-later": gnu.format("program", ":", "General Public License", ",", 3),
+        "GPL-2.0-or-later": gnu.format("program", ";", "General Public License", ";", 2),
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser General Public License", ";", 2.1),
+        "AGPL-3.0-or-later": gnu.format("program", ":", "Affero General Public License", ",", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of "
+                   "the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee "
+               "is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all "
+               "copies."}
+    out = license_scan.scan_licences(docs(spark, list(notices.values()))).orderBy("doc_id").collect()
+    assert [r.licences for r in out] == [[name] for name in notices]
+
+
 def test_licences_by_sentence_sequence(spark):
     s = license_scan.SENTENCES
     mit = "\n\n".join([s["mit-title"], "Copyright 2020", s["mit-grant"].replace(" copy,", "\ncopy,"), s["mit-condition"]])
