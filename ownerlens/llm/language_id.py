@@ -3,8 +3,8 @@
 Weights are learned by follow-the-regularised-leader with an elastic-net penalty, which
 leaves most of them at zero; a temperature fitted on labelled texts set aside for it turns
 scores into probabilities. Inverse document frequencies count all labelled texts; the
-weights are fitted on a sample of at most about ``MAX_SAMPLE`` of them, shared equally among
-the languages, in one task.
+weights are fitted on a sample of about ``MAX_SAMPLE`` distinct ones at most, shared equally
+among the languages, in one task.
 """
 
 from __future__ import annotations
@@ -105,6 +105,16 @@ class LanguageModel:
                 np.where(known, np.clip(p.max(1), 0, 1), 0.0))
 
 
+def sample_texts(rows: DataFrame, distinct: dict[str, int]) -> DataFrame:
+    """About ``MAX_SAMPLE`` distinct texts of ``rows`` (text, lang) at most, the same number for
+    each language, from the number of ``distinct`` texts in each."""
+    each = MAX_SAMPLE / len(distinct)
+    share = F.create_map(*[F.lit(v) for k, n in distinct.items() for v in (k, min(1.0, each / n))])
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    # A text is drawn with all its copies, of which one is kept.
+    return rows.where(drawn).dropDuplicates(["lang", "text"])
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model of the languages in ``labelled``; rows without a language or text are ignored."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
@@ -118,19 +128,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         at = np.flatnonzero(df)
         yield pa.record_batch({"at": at.astype(np.int32), "n": df[at]})
 
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"),
+                                      F.countDistinct(F.xxhash64("text")).alias("distinct")).collect()
+    sizes = {r.lang: r.distinct for r in counts}
     if not sizes:
         return LanguageModel([], np.ones(1 << BITS), np.zeros((1 << BITS, 1)), 1.0)
-    languages, total = sorted(sizes), sum(sizes.values())
+    languages, total = sorted(sizes), sum(r.n for r in counts)
     idf = np.full(1 << BITS, np.log(1 + total) + 1, np.float32)
     for r in (rows.select("text").mapInArrow(frequencies, "at int, n long")
               .groupBy("at").agg(F.sum("n").alias("n")).collect()):
         idf[r["at"]] = np.log((1 + total) / (1 + r["n"])) + 1
 
-    each = MAX_SAMPLE / len(languages)
-    share = F.create_map(*[F.lit(v) for k in languages for v in (k, min(1.0, each / sizes[k]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, _, _ in blocks(batch, size=_BLOCK):
@@ -155,7 +163,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         yield pa.record_batch({"w": pa.array([w.tobytes()], pa.binary()),
                                "t": [fit_temperature(scores, labels[aside])]})
 
-    fitted = (rows.where(drawn).mapInArrow(sparse, "lang string, at binary, x binary")
+    fitted = (sample_texts(rows, sizes).mapInArrow(sparse, "lang string, at binary, x binary")
               .repartition(1).mapInArrow(fit, "w binary, t double").first())
     return LanguageModel(languages, idf, np.frombuffer(fitted.w).reshape(1 << BITS, -1), fitted.t)
 

@@ -230,6 +230,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs(spark, [None, "", "12 !"]), model).collect()} == {"und"}
 
 
+def test_copies_are_sampled_once(spark):
+    rows = [(prose(i, 20), "xa") for i in range(40)] + [(prose(100, 20), "xa")] * 300
+    out = language_id.sample_texts(spark.createDataFrame(rows, "text string, lang string"), {"xa": 41})
+    assert out.count() == 41
+
+
 def test_empty_tables(spark):
     none = docs(spark, []).selectExpr("*", "'en' AS lang")
     bench = spark.createDataFrame([], "item_id long, text string")
