@@ -5,201 +5,68 @@ it, from the word's own frequency, and from the size of the vocabulary. The mixt
 on how frequent the word before it is; its weights are learned by expectation-maximisation on
 the counts of documents set aside from the training documents.
 
-Word counts come from all training documents. Every word that makes up at least one in
-``FREQUENT`` training words is in a table sent to all tasks; there can't be more than
-``FREQUENT`` such words, whatever the corpus holds. Contexts rarer than that are pooled. All
-tokens then meet once, dealt by bigram if the word is frequent and by word if not, so each
-task sees every count it needs, for learning the weights as well as for scoring.
+Every pair of words that follow each other has a row with its count and the counts of both
+words, however rare they are. The pair's probability is worked out there once, and documents
+add up those of their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import blocks, mixed, stored, words
+from ownerlens.llm.common import blocks, mixed, releases_memory, stored, words
 from ownerlens.llm.language_id import is_held_out
 from ownerlens.session import read_table
 
-FREQUENT = 1_000_000
 SET_ASIDE = 8              # one training document in so many gives held-out counts
 CONTEXTS = 16              # buckets of context frequency, by powers of 4
 STEPS = 40                 # of expectation-maximisation
-END = np.uint64(1)         # the token after a text's last word
+END = np.uint64(1)         # the token after a text's last word, and before its first
 _BINS = 64                 # ratio of two estimates in the held-out histogram, by half powers of 2
-_FLUSH = 2_000_000         # tokens a task gathers before it deals them out
-_CODEC = pa.Codec("zstd", compression_level=1)
 
-# Tokens on their way to the task that sees their counts. A group is the documents that a
-# task deals out at a time; their keys travel once, and all else names them by position.
-_TOKENS = ("bucket int, group long, keys binary, docs binary, kinds binary, sizes binary, "
-           "contexts binary, words binary, rare binary, n_keys int, n_docs int, n_tokens int, n_rare int")
-# A task's share of its documents' sums on the way back to their group.
-_SHARES = ("group long, keys binary, docs binary, tokens binary, known binary, base binary, "
-           "score binary, n_keys int, n_docs int")
 
-
-def _pack(a: np.ndarray) -> bytes:
-    """Compressed numbers, all first bytes first, then all second bytes and so on."""
-    return _CODEC.compress(np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T), asbytes=True)
-
-
-def _unpack(data: bytes, kind: type, n: int) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    raw = np.frombuffer(_CODEC.decompress(data, n * width), np.uint8)
-    return np.ascontiguousarray(raw.reshape(width, n).T).view(kind).reshape(n)
-
-
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    fields = [f.split() for f in schema.split(", ")]
-    return pa.record_batch([pa.array([r[i] for r in rows], kinds[k]) for i, (_, k) in enumerate(fields)],
-                           names=[n for n, _ in fields])
-
-
-def _tokens(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of texts that lie end to end, each text with END after it, and their
-    number by text."""
+def _pairs(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, pair, context, word) for each word of texts that lie end to end, and for the END
+    of each text; ``pair`` is a hash of context and word."""
     hashes, counts = words(raw, offs)
-    return np.insert(hashes, np.cumsum(counts), END), counts + 1
-
-
-class Frequent:
-    """Counts of the frequent words, and the totals of the training text."""
-
-    def __init__(self, table: pa.Table, total: tuple[int, int], distinct: int):
-        w = table.column("w").to_numpy().view(np.uint64)
-        order = np.argsort(w)
-        self.words = w[order]
-        # By word: (all training counts, those without the documents set aside). The last
-        # entry pools the contexts that aren't listed.
-        both = np.stack([table.column("n").to_numpy()[order], table.column("kept").to_numpy()[order]])
-        rest = np.array(total)[:, None] - both.sum(1, keepdims=True)
-        self.counts = np.hstack([both, rest])
-        self.total, self.distinct = total, distinct
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's place in the table; its length for words that aren't there."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int32)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words)).astype(np.int32)
-
-    def bucket(self, contexts: np.ndarray) -> np.ndarray:
-        """The frequency bucket of each context."""
-        n = np.maximum(self.counts[0], 1)
-        return np.minimum(np.log2(n) // 2, CONTEXTS - 1).astype(np.int64)[contexts]
-
-
-def count_words(documents: DataFrame) -> Frequent:
-    """Word counts of the training documents among ``documents`` (text, kind)."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, raw, offs in blocks(batch):
-                tokens, sizes = _tokens(raw, offs)
-                w, at = np.unique(tokens, return_inverse=True)
-                kept = np.repeat(rows.column("kind").to_numpy() == 1, sizes)
-                yield pa.record_batch({"w": w.view(np.int64), "n": np.bincount(at, minlength=len(w)),
-                                       "kept": np.bincount(at, kept, len(w)).astype(np.int64)})
+    tokens = np.insert(hashes, np.cumsum(counts), END)
+    before = np.roll(tokens, 1)  # every text follows an END
+    return np.repeat(np.arange(len(counts)), counts + 1), mixed(mixed(before) + tokens), before, tokens
 
-    counts = stored(documents.where("kind > 0").select("text", "kind").mapInArrow(counted, "w long, n long, kept long")
-                    .groupBy("w").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept")), "word-counts")
-    n, kept, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0)),
-                                   F.count("w")).first()
-    return Frequent(counts.where(F.col("n") * FREQUENT >= n).toArrow(), (n, kept), distinct)
 
-
-def _dealt(batches: Iterator[pa.RecordBatch], table: Frequent, buckets: int) -> Iterator[pa.RecordBatch]:
-    """All tokens with their contexts, packed by the task that will see their counts."""
-    held: list[tuple[np.ndarray, ...]] = []
-    groups = count(TaskContext.get().partitionId() << 32)
-
-    def flush() -> pa.RecordBatch:
-        keys, kinds, sizes, tokens = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        group, unsent = next(groups), _pack(keys)
-        before = np.roll(tokens, 1)  # every text follows an END
-        before[0] = END
-        contexts, place = table.places(before), table.places(tokens)
-        rare = place == len(table.words)
-        spread = np.where(rare, tokens, tokens + contexts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        bucket = (mixed(spread) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        doc = np.repeat(np.arange(len(keys)), sizes)[order]
-        contexts, place, tokens, rare = contexts[order], place[order], tokens[order], rare[order]
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        out = []
-        for b, (i, j) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
-            if i < j:
-                docs, n = np.unique(doc[i:j], return_counts=True)
-                seldom = tokens[i:j][rare[i:j]]
-                steps = np.diff(docs, prepend=0).astype(np.int32)
-                out.append((b, group, unsent, _pack(steps), _pack(kinds[docs]), _pack(n.astype(np.int32)),
-                            _pack(contexts[i:j]), _pack(place[i:j]), _pack(seldom) if len(seldom) else b"",
-                            len(keys), len(docs), j - i, len(seldom)))
-                unsent = b""
-        return _batch(out, _TOKENS)
-
-    n = 0
+@releases_memory
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with their counts in training documents (n), and in those not set aside (kept)."""
     for batch in batches:
         for rows, raw, offs in blocks(batch):
-            tokens, sizes = _tokens(raw, offs)
-            held.append((rows.column("key").to_numpy(), rows.column("kind").to_numpy().astype(np.int8), sizes, tokens))
-            n += len(tokens)
-            if n >= _FLUSH:
-                yield flush()
-                n = 0
-    if held:
-        yield flush()
-
-
-def _sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each entry, the sum of ``values`` over all entries with the same key."""
-    order = np.argsort(keys)
-    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    sums = np.add.reduceat(values[order], new)
-    out = np.empty(len(keys), np.int64)
-    out[order] = np.repeat(sums, np.diff(np.append(new, len(keys))))
-    return out
-
-
-def _estimates(parts: list[dict], table: Frequent, final: bool) -> dict[str, np.ndarray]:
-    """What a task's tokens need for their probability; ``final``: with the documents that
-    were set aside."""
-    kinds, sizes, contexts, place, rare = (np.concatenate([
-        _unpack(p[name], kind, p[n]) if p[n] else np.zeros(0, kind) for p in parts]) for name, kind, n in (
-        ("kinds", np.int8, "n_docs"), ("sizes", np.int32, "n_docs"),
-        ("contexts", np.int32, "n_tokens"), ("words", np.int32, "n_tokens"), ("rare", np.uint64, "n_rare")))
-    kind = np.repeat(kinds, sizes)
-    counted = ((kind > 0) if final else (kind == 1)).astype(np.int64)
-    known = table.counts[0 if final else 1]
-    count = known[place]
-    seldom = place == len(table.words)
-    word = place.astype(np.uint64)
-    word[seldom] = rare
-    if len(rare):
-        count[seldom] = _sums(rare, counted[seldom])
-    pair = mixed(word + (seldom.astype(np.uint64) << np.uint64(63))) + mixed(contexts.astype(np.uint64))
-    total = max(1, table.total[0 if final else 1])
-    return {"sizes": sizes, "kind": kind, "count": count, "bucket": table.bucket(contexts),
-            "two": _sums(pair, counted) / np.maximum(known[contexts], 1), "one": count / total}
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """A task's packed tokens, one list for each bucket."""
-    by: dict[int, list[dict]] = {}
+            text, pair, context, word = _pairs(raw, offs)
+            kind = rows.column("kind").to_numpy()[text]
+            pair, first, at = np.unique(pair, return_index=True, return_inverse=True)
+            yield pa.record_batch({
+                "pair": pair.view(np.int64), "context": context[first].view(np.int64),
+                "word": word[first].view(np.int64),
+                "n": np.bincount(at, kind > 0, len(pair)).astype(np.int64),
+                "kept": np.bincount(at, kind == 1, len(pair)).astype(np.int64)})
+
+
+@releases_memory
+def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each document and how often it has them."""
     for batch in batches:
-        for row in batch.to_pylist():
-            by.setdefault(row["bucket"], []).append(row)
-    while by:
-        yield by.popitem()[1]
+        for rows, raw, offs in blocks(batch):
+            text, pair, _, _ = _pairs(raw, offs)
+            order = np.lexsort((pair, text))
+            text, pair = text[order], pair[order]
+            new = np.ones(len(pair), bool)
+            new[1:] = (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])
+            at = np.flatnonzero(new)
+            yield pa.record_batch({"key": rows.column("key").to_numpy()[text[at]], "pair": pair[at].view(np.int64),
+                                   "times": np.diff(np.append(at, len(pair))).astype(np.int32)})
 
 
 def learn_mixture(histogram: np.ndarray, floor: float) -> np.ndarray:
@@ -218,9 +85,9 @@ def learn_mixture(histogram: np.ndarray, floor: float) -> np.ndarray:
     return np.maximum(out, 1e-6) / np.maximum(out, 1e-6).sum(1, keepdims=True)
 
 
-def _bins(p: np.ndarray) -> np.ndarray:
-    with np.errstate(divide="ignore"):
-        return np.where(p > 0, np.clip(-2 * np.log2(p), 0, _BINS - 2), _BINS - 1).astype(np.int64)
+def _bin(p: Column) -> Column:
+    return F.when(p > 0, F.least(F.greatest(F.floor(-2 * F.log2(p)), F.lit(0)), F.lit(_BINS - 2))).otherwise(
+        _BINS - 1).cast("int")
 
 
 def score_texts(documents: DataFrame, text: str = "text", training: Column | None = None,
@@ -238,79 +105,45 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
     aside = F.pmod(F.xxhash64(F.lit(1), key, text), F.lit(SET_ASIDE)) == 0
     rows = documents.select(row_key.alias("key"), F.col(text).alias("text"),
                             F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"))
-    spark = documents.sparkSession
-    table = count_words(rows)
-    shared = spark.sparkContext.broadcast(table)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = 1 / (table.distinct + 1)
-    tokens = rows.mapInArrow(lambda b: _dealt(b, shared.value, buckets), _TOKENS).repartitionById(
-        buckets, F.col("bucket"))
-
-    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(CONTEXTS * _BINS * _BINS, np.int64)
-        for parts in _parts(batches):
-            e = _estimates(parts, shared.value, final=False)
-            mine = e["kind"] == 2
-            cell = (e["bucket"] * _BINS + _bins(e["two"])) * _BINS + _bins(e["one"])
-            n += np.bincount(cell[mine], minlength=len(n))
-        at = np.flatnonzero(n)
-        yield pa.record_batch({"cell": at, "n": n[at]})
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(CONTEXTS * _BINS * _BINS)
-        for b in batches:
-            n[b.column("cell").to_numpy()] = b.column("n").to_numpy()
-        yield pa.record_batch({"one": pa.array([1], pa.int32()), "mixture": [learn_mixture(n, floor).tobytes()]})
-
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for parts in _parts(batches):
-            mix = np.frombuffer(parts[0]["mixture"]).reshape(CONTEXTS, 3)
-            e = _estimates(parts, table, final=True)
-            w = mix[e["bucket"]]
-            p = w[:, 0] * e["two"] + w[:, 1] * e["one"] + w[:, 2] * floor
-            base = (e["count"] + 0.5) / (table.total[0] + 0.5 * (table.distinct + 1))
-            sizes = e["sizes"]
-            at = np.cumsum(sizes) - sizes
-            known = np.add.reduceat(e["count"] > 0, at, dtype=np.int32)
-            base, score = (np.add.reduceat(np.log10(x), at) for x in (base, p))
-            rows, i = [], 0
-            for part in parts:
-                j = i + part["n_docs"]
-                rows.append((part["group"], part["keys"], part["docs"],
-                             *(_pack(x[i:j]) for x in (sizes, known, base, score)), part["n_keys"], j - i))
-                i = j
-            yield _batch(rows, _SHARES)
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        keys = {}
-        for batch in batches:
-            for r in batch.to_pylist():
-                of = sums.setdefault(r["group"], np.zeros((4, r["n_keys"])))
-                docs = np.cumsum(_unpack(r["docs"], np.int32, r["n_docs"]))
-                for row, name, kind in zip(of, ("tokens", "known", "base", "score"),
-                                           (np.int32, np.int32, np.float64, np.float64)):
-                    row[docs] += _unpack(r[name], kind, r["n_docs"])
-                if r["keys"]:
-                    keys[r["group"]] = _unpack(r["keys"], np.int64, r["n_keys"])
-        for group, (n, known, base, score) in sums.items():
-            yield pa.record_batch({"key": keys[group], "n_tokens": n.astype(np.int64),
-                                   "n_known": known.astype(np.int64), "base_score": base, "score": score})
-
-    # One row with the mixture goes to every task; the shuffled tokens are used twice.
-    mixture = (tokens.mapInArrow(held_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-               .repartition(1).mapInArrow(fit, "one int, mixture binary"))
-    sums = (tokens.withColumn("one", F.lit(1)).join(F.broadcast(mixture), "one").drop("one")
-            .mapInArrow(scores, _SHARES)
-            .repartitionById(buckets, F.pmod(F.col("group") + F.shiftright("group", 32), F.lit(buckets)).cast("int"))
-            .mapInArrow(totals, "key long, n_tokens long, n_known long, base_score double, score double")
-            # Rows that repeat whole have one key and equal sums.
-            .groupBy("key").agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
+    pairs = stored(rows.select("text", "kind").mapInArrow(
+        _pair_counts, "pair long, context long, word long, n long, kept long")
+        .groupBy("pair").agg(F.min("context").alias("context"), F.min("word").alias("word"),
+                             F.sum("n").alias("n"), F.sum("kept").alias("kept")), "pairs")
+    # A word is as often a context as a word, as END stands on both sides of a text.
+    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("kept").alias("word_kept")), "words")
+    total, kept, distinct = counts.agg(F.coalesce(F.sum("word_n"), F.lit(0)), F.coalesce(F.sum("word_kept"), F.lit(0)),
+                                       F.count_if(F.col("word_n") > 0)).first()
+    contexts = counts.toDF("context", "context_n", "context_kept")
+    bucket = F.least(F.floor(F.log2(F.greatest("context_n", F.lit(1))) / 2), F.lit(CONTEXTS - 1)).cast("int")
+    pairs = stored(pairs.join(counts, "word").join(contexts, "context").withColumn("bucket", bucket), "counted-pairs")
+
+    floor = 1 / (distinct + 1)
+    cells = pairs.where("n > kept").groupBy(
+        "bucket", _bin(F.col("kept") / F.greatest("context_kept", F.lit(1))).alias("two"),
+        _bin(F.col("word_kept") / max(1, kept)).alias("one")).agg(F.sum(F.col("n") - F.col("kept")).alias("n"))
+    histogram = np.zeros((CONTEXTS, _BINS, _BINS))
+    for r in cells.collect():  # at most one row for each cell
+        histogram[r.bucket, r.two, r.one] = r.n
+    mixture = F.array(*[F.array(*map(F.lit, w)) for w in learn_mixture(histogram, floor).tolist()])[F.col("bucket")]
+    p = (mixture[0] * F.col("n") / F.greatest("context_n", F.lit(1)) + mixture[1] * F.col("word_n") / max(1, total)
+         + mixture[2] * floor)
+    scored = pairs.select("pair", (F.col("word") == int(END)).cast("int").alias("ends"),
+                          (F.col("word_n") > 0).cast("int").alias("known"),
+                          F.log10((F.col("word_n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("base"),
+                          F.log10(p).alias("log_p"))
+
+    def added(column: str) -> Column:
+        # Rows that repeat whole have one key; each brings one END.
+        return F.sum(F.col("times") * F.col(column)) / F.sum(F.col("times") * F.col("ends"))
+
+    sums = (rows.select("key", "text").mapInArrow(_document_pairs, "key long, pair long, times int")
+            .join(scored, "pair").groupBy("key").agg(
+                (F.sum("times") / F.sum(F.col("times") * F.col("ends"))).cast("long").alias("n_tokens"),
+                added("known").cast("long").alias("n_known"), added("base").alias("base_score"),
+                added("log_p").alias("score")))
     keep = [F.col("row")[c].alias(c) for c in documents.columns if c not in own]
     return (documents.select(F.struct("*").alias("row"), row_key.alias("key")).join(sums, "key").select(
-        *keep, "n_tokens", "n_known", F.lit(table.total[0]).cast("long").alias("train_tokens"),
-        "base_score", "score"))
+        *keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def language_model(spark: SparkSession, folder: str) -> DataFrame:

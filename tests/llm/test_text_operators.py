@@ -146,6 +146,14 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert base < out[0].score < 0 and out[40].n_tokens == 1
 
 
+def test_rare_contexts_keep_their_own_counts(spark):
+    filler = " ".join(map(str, range(2_200_000)))
+    texts = ["alpha beta", "gamma delta"] * 2 + [filler, "alpha delta", "alpha beta"]
+    rows = docs(spark, texts)
+    out = {r.doc_id: r for r in language_model.score_texts(rows, training=rows.doc_id < 5).collect()}
+    assert out[6].score > out[5].score + 0.1 and out[6].base_score == pytest.approx(out[5].base_score)
+
+
 def test_page_text_without_template(spark):
     page = ('<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div><div>Read our rules</div><div>'
             '<h1>Title {0}</h1><p>Words &amp; more\n {1}<br>x<p>Second {0}</div></div><div class="comments">no</div>')
