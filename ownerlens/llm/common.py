@@ -127,14 +127,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def words(raw: np.ndarray, offs: np.ndarray,
-          fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def words(raw: np.ndarray, offs: np.ndarray, fold: bool = True,
+          between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The words [^\\x20\\x09-\\x0D]+ of texts that lie end to end: a 64-bit hash of each
-    word (of A-Z as a-z if ``fold``), and how many words each text has."""
+    word (of A-Z as a-z if ``fold``), and how many words each text has. ``between`` names other
+    bytes that separate words (a flag for each of the 256)."""
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offs) - 1, np.int64)
     codes = byte_codes()[fold]
-    gap = space_bytes()[raw]
+    gap = (space_bytes() if between is None else between)[raw]
     begins, ends = ~gap, ~gap
     begins[1:] &= gap[:-1]
     ends[:-1] &= gap[1:]
