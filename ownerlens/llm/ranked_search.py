@@ -28,7 +28,8 @@ from ownerlens.session import new_workspace, read_table
 QUERIES = 2000       # queries answered in one pass over the documents
 BLOCK = 32           # documents in a block, on average
 SKETCH = 16          # dimensions in which documents are compared to cluster them
-ROWS = 4096          # documents in a segment at most
+ROWS = 8192          # documents in a segment, about
+ROUNDING = 1 + 1e-9  # bounds are added up in doubles, so they are raised by more than they can lose
 
 # Bytes that no term holds: ASCII other than digits and letters.
 NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -135,6 +136,7 @@ def search_segment(segment: Segment, queries: Queries, best: Best) -> None:
     sketch = np.bincount(cell, sign * segment.value, len(segment.ids) * SKETCH).reshape(-1, SKETCH)
     sketch = sketch / (np.linalg.norm(sketch, axis=1, keepdims=True) + 1e-9)
 
+    height = segment.value.astype(float)
     rest = np.array([(largest[t] * n).sum() for t, n in queries.own_terms], np.int64)
     seen = np.zeros((len(queries.own_terms), len(segment.ids)), bool)
     weights = np.zeros(size, np.int64)
@@ -148,11 +150,12 @@ def search_segment(segment: Segment, queries: Queries, best: Best) -> None:
             block = _clustered(sketch[held])
             at, starts = segment.entries(held)
             n = np.diff(np.append(starts, len(at)))
-            summary = np.zeros((block.max() + 1, size), np.int64)
-            np.maximum.at(summary.reshape(-1), np.repeat(block, n) * size + segment.term[at], segment.value[at])
+            width = block.max() + 1
+            summary = np.zeros((size, width))
+            np.maximum.at(summary.reshape(-1), segment.term[at] * width + np.repeat(block, n), height[at])
             for query in owners[open_]:
                 own, times = queries.own_terms[query]
-                bound = summary[:, own] @ times
+                bound = (times * ROUNDING) @ summary[own]
                 left = held[(bound >= best.floor[query])[block] & ~seen[query, held]]
                 if len(left):
                     seen[query, left] = True
