@@ -51,16 +51,22 @@ def bounded_batch(companies: DataFrame, queue: str, n: object = None) -> DataFra
     return q
 
 
-def parse_batch(companies: DataFrame, n: object = None, above: int | None = None) -> DataFrame:
+def parse_batch(companies: DataFrame, n: object = None) -> DataFrame:
     """``id`` and ``pdf_path`` of the first ``n`` companies of the parse queue by id (all when
-    ``n`` is None); ``above`` leaves out ids up to it."""
+    ``n`` is None)."""
     limit = validate_limit(n)
     q = pending_parsing(companies).select("id", "pdf_path")
-    if above is not None:
-        q = q.where(F.col("id") > F.lit(above))
     return q if limit is None else q.orderBy("id").limit(limit)
 
 
+def parse_runs(companies: DataFrame, n: int, runs: int | None = None) -> DataFrame:
+    """The parse queue dealt by id into runs of ``n`` companies: ``run`` (from 1), ``id`` and
+    ``pdf_path``; only the first ``runs`` of them, if given."""
+    ranked = with_sequence(parse_batch(companies), ["id"], "rank")
+    dealt = ranked.select(F.ceil(F.col("rank") / F.lit(n)).cast("long").alias("run"), "id", "pdf_path")
+    return dealt if runs is None else dealt.where(F.col("run") <= runs)
+
+
 def download_schedule(companies: DataFrame, n: object = vocab.HOURLY_FETCH_BUDGET) -> DataFrame:
     """Each pending download's position, run number (runs of ``n`` fetches) and start
     offset in seconds, using the per-fetch time of the backlog estimate."""

@@ -18,6 +18,10 @@ from ownerlens.functions.text import document_kind
 from ownerlens.operators.extraction import document_parse, qualifies
 from ownerlens.operators.queues import parse_batch
 from ownerlens.operators.sequence import max_id, with_new_ids
+from ownerlens.session import written
+
+# Queued paths that are sent to every task: some 100 bytes each, so about 50 MB at most.
+SENT_PATHS = 500_000
 
 COMPANY_COLUMNS = ("id", "source_id", "name", "city", "court", "register_type", "register_num",
                    "dk_downloaded", "pdf_parsed", "pdf_path", "natural_persons_count",
@@ -79,11 +83,18 @@ def download_events(companies: DataFrame, outcomes: DataFrame,
                     message.alias("message"), ts(as_of).alias("created_at"))
 
 
-def new_events(events: DataFrame, log: DataFrame) -> DataFrame:
-    """The events that the log doesn't hold yet."""
-    logged = log.select(*[F.col(c).alias(f"_{c}") for c in events.columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in events.columns]
-    return events.join(logged, same, "left_anti")
+def new_outcomes(companies: DataFrame, outcomes: DataFrame,
+                 applied: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``(latest, new)``: each stored company's latest outcome so far, and those among them that
+    ``applied`` (an earlier ``latest``) doesn't hold. A repeated or late delivery is not new."""
+    incoming = applied_outcomes(outcomes).join(
+        companies.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+    if applied is None:
+        return incoming, incoming
+    latest = applied_outcomes(applied.unionByName(incoming))
+    known = applied.select(*[F.col(c).alias(f"_{c}") for c in latest.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in latest.columns]
+    return latest, latest.join(known, same, "left_anti")
 
 
 def shared_document_paths(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -106,39 +117,38 @@ def landed_paths(landed_files: DataFrame) -> DataFrame:
     return landed_files.select(F.col("path").alias("_landed"))
 
 
-def missing_documents(companies: DataFrame, landed_files: DataFrame, limit: object = None,
-                      above: int | None = None) -> DataFrame:
-    """Queued companies whose document path is not a stored file (exact comparison).
-    ``limit`` and ``above`` choose the batch as in :func:`queued_parse_results`."""
-    q = parse_batch(companies, limit, above)
+def missing_documents(companies: DataFrame, landed_files: DataFrame, limit: object = None) -> DataFrame:
+    """Queued companies (the first ``limit`` by id, if given) whose document path is not a
+    stored file (exact comparison)."""
+    q = parse_batch(companies, limit)
     return (q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_anti")
             .select("id", "pdf_path"))
 
 
-def queued_parse_results(companies: DataFrame, landed_files: DataFrame,
-                         filings: DataFrame, max_natural: int = 2,
-                         max_legal: int = 0, limit: object = None,
-                         above: int | None = None) -> DataFrame:
-    """Parse results of every queued company whose document has landed.
+def queued_filings(queue: DataFrame, filings: DataFrame) -> DataFrame:
+    """The filings whose ``path`` a row of ``queue`` names; no other filing is parsed.
 
-    Filings are parsed where they are read, and only the small results are joined to the
-    queue, so no filing text is shuffled. With a ``limit``, the first ``limit`` queued
-    companies by id (with an id over ``above``, if given) are parsed; their paths are few
-    enough to be sent to the scan, which then parses no other filing. A document without
-    a filing, or with an unsupported extension, gives no owners and confidence 0. Companies
-    sharing one path share its result. Columns: ``company_id, shareholders,
-    natural_persons_count, legal_entities_count, confidence, qualified``.
+    Up to ``SENT_PATHS`` queued companies, their paths are sent to where filings are read, so
+    no filing text moves. Beyond that Spark joins the two as it sees fit.
+    """
+    paths = queue.select("path")
+    few = len(paths.limit(SENT_PATHS + 1).select(F.lit(1)).groupBy().count().where(
+        F.col("count") > SENT_PATHS).take(1)) == 0
+    return filings.join(F.broadcast(paths) if few else paths, "path", "left_semi")
+
+
+def parse_queue(queue: DataFrame, filings: DataFrame, max_natural: int = 2, max_legal: int = 0) -> DataFrame:
+    """Parse results of the companies in ``queue`` (``company_id``, ``path``) from their filings.
+
+    A document without a filing, or with an unsupported extension, gives no owners and
+    confidence 0. Companies sharing one path share its result. Columns: ``company_id, path,
+    shareholders, natural_persons_count, legal_entities_count, confidence, qualified``.
     """
-    q = parse_batch(companies, limit, above)
-    present = q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_semi") \
-        .select(F.col("id").alias("company_id"), F.col("pdf_path").alias("path"))
-    if limit is not None:
-        filings = filings.join(F.broadcast(present.select("path")), "path", "left_semi")
     parsed = document_parse(filings, max_natural, max_legal,
                             supported=document_kind(F.col("path")) != "unsupported")
     parsed = parsed.select("path", "shareholders", "natural_persons_count",
                            "legal_entities_count", "confidence", "qualified")
-    j = present.join(parsed, "path", "left")
+    j = queue.join(parsed, "path", "left")
     empty = F.array().cast(parsed.schema["shareholders"].dataType)
     nat = F.coalesce(F.col("natural_persons_count"), F.lit(0).cast("long"))
     legal = F.coalesce(F.col("legal_entities_count"), F.lit(0).cast("long"))
@@ -150,6 +160,17 @@ def queued_parse_results(companies: DataFrame, landed_files: DataFrame,
         qualifies(nat, legal, max_natural, max_legal).alias("qualified"))
 
 
+def queued_parse_results(companies: DataFrame, landed_files: DataFrame, filings: DataFrame,
+                         max_natural: int = 2, max_legal: int = 0, limit: object = None) -> DataFrame:
+    """:func:`parse_queue` for every queued company whose document has landed; with a ``limit``
+    for those among the first ``limit`` queued companies by id."""
+    q = parse_batch(companies, limit)
+    landed = q.join(landed_paths(landed_files), q["pdf_path"] == F.col("_landed"), "left_semi")
+    queue = written(landed.select(F.col("id").alias("company_id"), F.col("pdf_path").alias("path")),
+                    "parse-queue")
+    return parse_queue(queue, queued_filings(queue, filings), max_natural, max_legal)
+
+
 def apply_parse_results(companies: DataFrame, results: DataFrame,
                         as_of: dt.datetime | str) -> DataFrame:
     """Store counts, confidence, qualification and the parsed flag of parsed companies."""
@@ -225,9 +246,9 @@ def stage_outcome_counts(companies: DataFrame, outcomes: DataFrame, results: Dat
         F.count_if(tag == "missing").cast("long").alias("parse_errors"))
 
 
-def with_event_ids(events: DataFrame, stage_log: DataFrame) -> DataFrame:
-    """Give appended events ids above every stored event id."""
-    out = with_new_ids(events, max_id(stage_log), ["stage", "company_id"])
+def with_event_ids(events: DataFrame, last_id: int) -> DataFrame:
+    """Give appended events the ids after ``last_id``, the largest stored one."""
+    out = with_new_ids(events, last_id, ["stage", "company_id"])
     return out.select("id", "company_id", "stage", "status", "message", "created_at")
 
 

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ownerlens.operators import files as files_ops
 from ownerlens.operators import imports, leads, queues, repairs, updates
 from ownerlens.sources import lists
-from ownerlens.session import checkpointed
+from ownerlens.session import checkpointed, new_workspace, written
 from ownerlens.sources.state_store import StateStore
 
 
@@ -73,17 +74,35 @@ def limit_outcomes(companies: DataFrame, outcomes: DataFrame, n: object) -> Data
     return outcomes.join(F.broadcast(batch), "company_id", "left_semi")
 
 
+APPLIED_TABLE = "applied_outcomes"
+
+
+def apply_new_outcomes(store: StateStore, outcomes: DataFrame, as_of: dt.datetime | str, label: str,
+                       log_retries: bool = True) -> None:
+    """Apply what is new among ``outcomes`` and log a download event for each.
+
+    The latest applied outcome of every company is kept as a table, so the same outcomes change
+    neither companies nor log, however much later they are delivered again. Without
+    ``log_retries``, a company that already had an outcome gets no further event.
+    """
+    companies = store.load("companies")
+    applied = store.load(APPLIED_TABLE) if APPLIED_TABLE in store.versions() else None
+    latest, new = updates.new_outcomes(companies, outcomes, applied)
+    latest, new = checkpointed(latest), checkpointed(new)
+    logged = new if log_retries or applied is None else new.join(
+        applied.select("company_id"), "company_id", "left_anti")
+    events = updates.download_events(companies, logged, as_of)
+    store.commit({"companies": updates.apply_fetch_outcomes(companies, new, as_of),
+                  "stage_log": updates.with_event_ids(events, store.last_id("stage_log")),
+                  APPLIED_TABLE: latest}, label)
+
+
 def fetch_outcome_job(store: StateStore, outcomes: DataFrame, as_of: dt.datetime | str,
                       limit: object = None, label: str = "fetch") -> DataFrame:
     """Apply a download run's outcomes and log one download event per attempted company.
-    Applying the same outcomes twice changes neither the companies nor the log."""
+    Applying the same outcomes again, at any time, changes neither the companies nor the log."""
     queues.validate_limit(limit)
-    companies = store.load("companies")
-    chosen = limit_outcomes(companies, outcomes, limit)
-    updated = updates.apply_fetch_outcomes(companies, chosen, as_of)
-    log = store.load("stage_log")
-    events = updates.new_events(updates.download_events(companies, chosen, as_of), log)
-    store.commit({"companies": updated, "stage_log": updates.with_event_ids(events, log)}, label)
+    apply_new_outcomes(store, limit_outcomes(store.load("companies"), outcomes, limit), as_of, label)
     return store.load("companies")
 
 
@@ -94,26 +113,29 @@ class ParseResult:
     tally: DataFrame
 
 
+def _store_results(store: StateStore, results: DataFrame, missing: DataFrame,
+                   as_of: dt.datetime | str, label: str) -> ParseResult:
+    """Commit parse results: companies, their owner rows, one event each, and the tally."""
+    results = checkpointed(results)
+    events = updates.with_event_ids(updates.parse_events(results, as_of), store.last_id("stage_log"))
+    store.commit({"companies": updates.apply_parse_results(store.load("companies"), results, as_of),
+                  "shareholders": updates.replace_owner_rows(store.load("shareholders"), results, as_of),
+                  "stage_log": events, "parse_tally": updates.parse_tally(results, missing)}, label)
+    return ParseResult(store.load("companies"), results, store.load("parse_tally"))
+
+
 def parse_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
-              as_of: dt.datetime | str, label: str = "parse", limit: object = None,
-              above: int | None = None) -> ParseResult:
+              as_of: dt.datetime | str, label: str = "parse", limit: object = None) -> ParseResult:
     """Parse every queued document that has landed and store its results; with a ``limit``,
-    those of the first ``limit`` queued companies by id (with ids over ``above``, if given).
+    those of the first ``limit`` queued companies by id. No other filing is parsed.
 
     Queued companies whose file is missing stay queued and get no event; they are
     counted as parse errors in the tally, which is stored as ``parse_tally``.
     """
     queues.validate_limit(limit)
     companies = store.load("companies")
-    results = checkpointed(updates.queued_parse_results(companies, landed_files, filings,
-                                                        limit=limit, above=above))
-    missing = updates.missing_documents(companies, landed_files, limit, above)
-    new_companies = updates.apply_parse_results(companies, results, as_of)
-    new_owners = updates.replace_owner_rows(store.load("shareholders"), results, as_of)
-    events = updates.with_event_ids(updates.parse_events(results, as_of), store.load("stage_log"))
-    store.commit({"companies": new_companies, "shareholders": new_owners, "stage_log": events,
-                  "parse_tally": updates.parse_tally(results, missing)}, label)
-    return ParseResult(store.load("companies"), results, store.load("parse_tally"))
+    return _store_results(store, updates.queued_parse_results(companies, landed_files, filings, limit=limit),
+                          updates.missing_documents(companies, landed_files, limit), as_of, label)
 
 
 def parse_backlog_job(store: StateStore, landed_files: DataFrame, filings: DataFrame,
@@ -122,25 +144,34 @@ def parse_backlog_job(store: StateStore, landed_files: DataFrame, filings: DataF
     """Work off the parse queue by id in runs of ``n`` companies (the last takes what is left),
     each stored before the next begins; stop after ``runs`` of them, if given.
 
-    One row per run: its number, the smallest and largest id taken, and how many companies
-    were taken, parsed, qualified, or lacked their document. Those stay queued and are not
-    taken again. A job started after a stop goes on with what is still queued.
+    The queue is dealt into runs once, and its filings are staged by run in one pass, so every
+    filing is read once however many runs there are. One row per run: its number, the smallest
+    and largest id taken, and how many companies were taken, parsed, qualified, or lacked their
+    document. Those stay queued and are not taken again. A job started after a stop goes on
+    with what is still queued.
     """
     if n is None:
         raise ValueError("a run size is required")
     queues.validate_limit(n)
+    landed = updates.landed_paths(landed_files).distinct()
+    dealt = queues.parse_runs(store.load("companies"), n, runs)
+    queue = written(dealt.join(landed, dealt["pdf_path"] == landed["_landed"], "left").select(
+        "run", F.col("id").alias("company_id"), F.col("pdf_path").alias("path"),
+        F.col("_landed").isNotNull().alias("landed")), "backlog-queue")
+    present = queue.where("landed")
+    staged = new_workspace(store.spark, "backlog-filings")
+    (updates.queued_filings(present, filings).join(present.select("run", "path").distinct(), "path")
+     .repartition("run").write.partitionBy("run").parquet(staged))
+    fields = T.StructType([*filings.schema.fields, T.StructField("run", T.LongType())])
     tallies: list[tuple] = []
-    above = None
-    while runs is None or len(tallies) < runs:
-        batch = queues.parse_batch(store.load("companies"), n, above)
-        first, last, taken = batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-        if not taken:
-            break
-        run = len(tallies) + 1
-        done = parse_job(store, landed_files, filings, as_of, f"{label}:{run}", n, above)
+    taken = queue.groupBy("run").agg(F.min("company_id"), F.max("company_id"), F.count(F.lit(1)))
+    for run, first, last, size in sorted(taken.collect()):  # one row per run
+        mine = present.where(F.col("run") == run).select("company_id", "path")
+        own = store.spark.read.schema(fields).parquet(staged).where(F.col("run") == run).drop("run")
+        missing = queue.where((F.col("run") == run) & ~F.col("landed"))
+        done = _store_results(store, updates.parse_queue(mine, own), missing, as_of, f"{label}:{run}")
         parsed, qualified, errors = done.tally.select("parsed", "qualified", "parse_errors").first()
-        tallies.append((run, first, last, taken, parsed, qualified, errors))
-        above = last
+        tallies.append((run, first, last, size, parsed, qualified, errors))
     return store.spark.createDataFrame(
         tallies, "run bigint, first_id bigint, last_id bigint, taken bigint, parsed bigint, "
                  "qualified bigint, errors bigint")
@@ -176,7 +207,7 @@ def leads_export_job(store: StateStore, out_dir: str, label: str = "leads",
 
 def append_events(store: StateStore, events: DataFrame, label: str = "events") -> DataFrame:
     """Append events to the stored log (stored by stage) and return the appended rows."""
-    with_ids = updates.with_event_ids(events, store.load("stage_log"))
+    with_ids = updates.with_event_ids(events, store.last_id("stage_log"))
     version = store.commit({"stage_log": with_ids}, label)
     return store.load_version("stage_log", version)
 

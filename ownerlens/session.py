@@ -63,3 +63,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/ownerlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder and read back, so that Spark
+    knows its real size when it plans what follows."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

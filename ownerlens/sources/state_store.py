@@ -10,12 +10,15 @@ entry leaves only an unreferenced folder; a retried job writes its version again
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ownerlens.operators.sequence import max_id
+
 COMPANIES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("source_id", T.StringType()),
@@ -58,11 +61,20 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 # Descriptive company text that reads back as '' when NULL.
 TEXT_DEFAULTS = ("source_id", "city", "court", "register_type", "register_num")
-MANIFEST_SCHEMA = "table string, version bigint, path string, label string"
+MANIFEST_SCHEMA = "table string, version bigint, path string, label string, last_id bigint"
 # Append-only tables: a commit writes only the new rows, readers union every commit.
 APPEND_TABLES = frozenset({"stage_log"})
 
 
+class Entry(NamedTuple):
+    """A committed table version; ``last_id`` is the largest id of an append-only table."""
+    table: str
+    version: int
+    path: str
+    label: str
+    last_id: int | None
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast the columns of a stored table, in order (other tables as given)."""
     if table not in SCHEMAS:
@@ -90,7 +102,7 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
-        self._entries: list[tuple[str, int, str, str]] | None = None
+        self._entries: list[Entry] | None = None
 
     @property
     def _manifest_path(self) -> str:
@@ -105,12 +117,11 @@ class StateStore:
             # No manifest folder: nothing is committed yet.
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def entries(self) -> list[tuple[str, int, str, str]]:
-        """All manifest entries ``(table, version, path, label)``: one small row per table
-        and commit, read once per store object and extended by its own commits."""
+    def entries(self) -> list[Entry]:
+        """All manifest entries: one small row per table and commit, read once per store
+        object and extended by its own commits."""
         if self._entries is None:
-            self._entries = [(r["table"], r["version"], r["path"], r["label"])
-                             for r in self._manifest().collect()]
+            self._entries = [Entry(*r) for r in self._manifest().collect()]
         return self._entries
 
     def refresh(self) -> None:
@@ -120,16 +131,24 @@ class StateStore:
     def versions(self) -> dict[str, tuple[int, str]]:
         """Latest committed ``(version, path)`` per table."""
         latest: dict[str, tuple[int, str]] = {}
-        for table, version, path, _ in self.entries():
-            if table not in latest or version > latest[table][0]:
-                latest[table] = (version, path)
+        for e in self.entries():
+            if e.table not in latest or e.version > latest[e.table][0]:
+                latest[e.table] = (e.version, e.path)
         return latest
 
-    def _read(self, table: str, path: str) -> DataFrame:
+    def last_id(self, table: str) -> int:
+        """The largest id of an append-only table. Every commit notes it, so only a table
+        without commits is read for it."""
+        noted = [e.last_id for e in self.entries() if e.table == table and e.last_id is not None]
+        return max(noted) if noted else max_id(self.load(table))
+
+    def _read(self, table: str, *paths: str) -> DataFrame:
         r = self.spark.read
         if table in SCHEMAS:
             r = r.schema(SCHEMAS[table])
-        return r.parquet(path)
+        if table in APPEND_TABLES:
+            r = r.option("basePath", f"{self.root}/{table}")
+        return r.parquet(*paths)
 
     def _empty(self, table: str) -> DataFrame:
         if table in self.base:
@@ -140,11 +159,10 @@ class StateStore:
 
     def load(self, table: str) -> DataFrame:
         if table in APPEND_TABLES:
-            paths = {path for t, _, path, _ in self.entries() if t == table}
+            paths = sorted({e.path for e in self.entries() if e.table == table})
             out = self._empty(table)
-            for path in sorted(paths):
-                out = out.unionByName(conform(self._read(table, path), table))
-            return out
+            # One scan reads all commits, however many there are.
+            return out.unionByName(conform(self._read(table, *paths), table)) if paths else out
         v = self.versions().get(table)
         if v is not None:
             return self._read(table, v[1])
@@ -152,7 +170,7 @@ class StateStore:
 
     def load_version(self, table: str, version: int) -> DataFrame:
         """One committed version of a table (for an append-only table: the rows it added)."""
-        paths = [p for t, v, p, _ in self.entries() if t == table and v == version]
+        paths = [e.path for e in self.entries() if e.table == table and e.version == version]
         if not paths:
             raise KeyError(f"no version {version} of {table!r}")
         return conform(self._read(table, paths[0]), table)
@@ -175,12 +193,17 @@ class StateStore:
             version = 1 + max((v for v, _ in known.values()), default=0)
         rows = []
         for table, df in tables.items():
-            path = f"{self.root}/{table}/v{version:08d}"
+            # Commits of an append-only table are partitions, so that one scan can read them.
+            path = f"{self.root}/{table}/{'version=' if table in APPEND_TABLES else 'v'}{version:08d}"
             writer = conform(df, table).write.mode("overwrite")
+            last_id = None
             if table in APPEND_TABLES:
-                writer = writer.partitionBy("stage")
-            writer.parquet(path)
-            rows.append((table, version, path, label))
+                last_id = self.last_id(table)
+                writer.partitionBy("stage").parquet(path)
+                last_id = max(last_id, max_id(self._read(table, path)))
+            else:
+                writer.parquet(path)
+            rows.append(Entry(table, version, path, label, last_id))
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(self._manifest_path))
         self.entries().extend(rows)
@@ -188,7 +211,7 @@ class StateStore:
 
     def committed_labels(self) -> set[str]:
         """Labels of all commits, used to skip finished stages after a restart."""
-        return {label for _, _, _, label in self.entries()}
+        return {e.label for e in self.entries()}
 
 
 # SQL statement (DuckDB dialect, tables as views) of the companies table as loaded.

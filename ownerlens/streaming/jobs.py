@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ownerlens.operators import files as files_ops
-from ownerlens.operators import updates
 from ownerlens.plans import jobs
 from ownerlens.session import checkpointed
 from ownerlens.sources.state_store import StateStore
@@ -82,9 +81,6 @@ def company_import_stream(spark: SparkSession, store: StateStore, landing: str,
     return store.load("companies")
 
 
-APPLIED_TABLE = "applied_outcomes"
-
-
 def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed_schema: str,
                          checkpoint: str, as_of: dt.datetime | str,
                          max_files_per_batch: int | None = None) -> DataFrame:
@@ -98,30 +94,7 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
         label = f"fetch-stream:{_query_id(spark, checkpoint)}:{batch_id}"
         if label in store.committed_labels():
             return
-        try:
-            applied = store.load(APPLIED_TABLE)
-        except KeyError:
-            applied = None
-        incoming = updates.applied_outcomes(batch)
-        merged = incoming if applied is None else updates.applied_outcomes(
-            applied.unionByName(incoming))
-        merged = checkpointed(merged)
-        if applied is None:
-            changed = merged
-        else:
-            a = applied.select(*[F.col(c).alias(f"_a_{c}") for c in merged.columns])
-            same = None
-            for c in merged.columns:
-                cond = F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-                same = cond if same is None else same & cond
-            changed = merged.join(a, same, "left_anti")
-        companies = store.load("companies")
-        updated = updates.apply_fetch_outcomes(companies, changed, as_of)
-        first_time = changed if applied is None else changed.join(
-            applied.select("company_id"), "company_id", "left_anti")
-        events = updates.with_event_ids(updates.download_events(companies, first_time, as_of),
-                                        store.load("stage_log"))
-        store.commit({"companies": updated, "stage_log": events, APPLIED_TABLE: merged}, label)
+        jobs.apply_new_outcomes(store, batch, as_of, label, log_retries=False)
 
     stream = (spark.readStream.schema(feed_schema).option("maxFileAge", MAX_FILE_AGE)
               .option("maxFilesPerTrigger", str(max_files_per_batch or 1000)).parquet(feed))
