@@ -356,6 +356,12 @@ def fetch_outcome_job(spark, folder):
                                   _t(spark, folder, "fetch_outcomes"), AS_OF)
 
 
+def document_intake_job(spark, folder):
+    """Stores the document that each fetch left in the download folder and reports what failed."""
+    return jobs.document_intake_job(_store(spark, folder, "intake"), _t(spark, folder, "download_listings"),
+                                    _t(spark, folder, "downloaded_files"), AS_OF)
+
+
 def _parsed(spark, folder):
     store = _store(spark, folder, "parse")
     res = jobs.parse_job(store, _t(spark, folder, "landed_files"), _filings(spark, folder), AS_OF)

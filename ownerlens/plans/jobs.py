@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ownerlens.operators import files as files_ops
-from ownerlens.operators import imports, leads, queues, repairs, updates
+from ownerlens.operators import imports, intake, leads, queues, repairs, updates
 from ownerlens.sources import lists
 from ownerlens.session import checkpointed, new_workspace, written
 from ownerlens.sources.state_store import StateStore
@@ -106,6 +106,22 @@ def fetch_outcome_job(store: StateStore, outcomes: DataFrame, as_of: dt.datetime
     return store.load("companies")
 
 
+def document_intake_job(store: StateStore, listings: DataFrame, files: DataFrame,
+                        as_of: dt.datetime | str, label: str = "intake") -> DataFrame:
+    """Store the document that each fetch left in the download folder, and return what was done.
+
+    Documents are kept by company, so companies whose documents have the same name keep one
+    each. A damaged file is reported and stops nothing else. What is stored already isn't
+    stored again; companies without a document are tried again in the next run.
+    """
+    stored = store.load("documents").where(F.col("status") == "ok").select("company_id", "source")
+    open_ = listings.join(intake.chosen_sources(listings, store.load("companies")).join(
+        stored, ["company_id", "source"], "left_semi").select("company_id"), "company_id", "left_anti")
+    found = intake.document_intake(open_, files, store.load("companies"))
+    version = store.commit({"documents": found.withColumn("stored_at", updates.ts(as_of))}, label)
+    return store.load_version("documents", version).drop("stored_at")
+
+
 @dataclass
 class ParseResult:
     companies: DataFrame

@@ -54,16 +54,27 @@ STAGE_LOG_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
 ])
+DOCUMENTS_SCHEMA = T.StructType([
+    T.StructField("company_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("stored_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("is_pdf", T.BooleanType()),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
 SCHEMAS: dict[str, T.StructType] = {
     "companies": COMPANIES_SCHEMA,
     "shareholders": SHAREHOLDERS_SCHEMA,
     "stage_log": STAGE_LOG_SCHEMA,
+    "documents": DOCUMENTS_SCHEMA,
 }
 # Descriptive company text that reads back as '' when NULL.
 TEXT_DEFAULTS = ("source_id", "city", "court", "register_type", "register_num")
 MANIFEST_SCHEMA = "table string, version bigint, path string, label string, last_id bigint"
-# Append-only tables: a commit writes only the new rows, readers union every commit.
-APPEND_TABLES = frozenset({"stage_log"})
+# Append-only tables and the columns they are stored by: a commit writes only the new rows,
+# readers see every commit.
+APPEND_TABLES: dict[str, tuple[str, ...]] = {"stage_log": ("stage",), "documents": ()}
 
 
 class Entry(NamedTuple):
@@ -198,9 +209,11 @@ class StateStore:
             writer = conform(df, table).write.mode("overwrite")
             last_id = None
             if table in APPEND_TABLES:
-                last_id = self.last_id(table)
-                writer.partitionBy("stage").parquet(path)
-                last_id = max(last_id, max_id(self._read(table, path)))
+                has_id = "id" in SCHEMAS[table].names
+                last_id = self.last_id(table) if has_id else None
+                writer.partitionBy(*APPEND_TABLES[table]).parquet(path)
+                if has_id:
+                    last_id = max(last_id, max_id(self._read(table, path)))
             else:
                 writer.parquet(path)
             rows.append(Entry(table, version, path, label, last_id))
