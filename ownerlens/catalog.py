@@ -199,7 +199,7 @@ def workbook_ingest(spark, folder):
 
 def header_aliases(spark, folder):
     """Name, city, court, register text and source id of every CSV record, by header aliases."""
-    return im.header_aliases(csv_ingest(spark, folder))
+    return im.header_aliases(lists.csv_records(_t(spark, folder, "list_files")))
 
 
 def csv_normalize(spark, folder):
@@ -209,20 +209,18 @@ def csv_normalize(spark, folder):
 
 def workbook_normalize(spark, folder):
     """Company candidates from workbook records by exact headers."""
-    return im.workbook_normalize(workbook_ingest(spark, folder))
+    return im.workbook_normalize(lists.workbook_records(_t(spark, folder, "list_files")))
 
 
 def _candidates(spark, folder):
     files = _t(spark, folder, "list_files")
-    return im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
-                                  im.workbook_normalize(lists.workbook_ingest(files)), files)
+    return im.list_candidates(lists.csv_records(files), lists.workbook_records(files), files)
 
 
 def company_import(spark, folder):
     """All company candidates of all list files in arrival order."""
-    files = _t(spark, folder, "list_files")
-    return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_ingest(files))),
-                             im.workbook_normalize(lists.workbook_ingest(files)), files)
+    return im.company_import(csv_normalize(spark, folder), workbook_normalize(spark, folder),
+                             _t(spark, folder, "list_files"))
 
 
 def company_insert_new(spark, folder):
@@ -231,8 +229,9 @@ def company_insert_new(spark, folder):
     stored = _t(spark, folder, "companies")
     candidates = _candidates(spark, folder)
     store = StateStore(spark, new_workspace(spark, "insert"), {"companies": stored})
-    store.commit({"companies": im.merge_companies(stored, candidates, AS_OF)}, "insert")
-    return im.company_insert_new(candidates, stored)
+    ids = im.assign_ids(candidates, stored)
+    store.commit({"companies": im.merge_companies(stored, ids, AS_OF)}, "insert")
+    return im.company_insert_new(candidates, stored, ids)
 
 
 def assign_ids(spark, folder):
@@ -244,7 +243,7 @@ def assign_ids(spark, folder):
 def register_normalize(spark, folder):
     """Register type, number and court parsed from the free text of every list record."""
     csv = header_aliases(spark, folder).select("path", "row_pos", "register_raw", "city")
-    wb = im.workbook_fields(workbook_ingest(spark, folder)).select(
+    wb = im.workbook_fields(lists.workbook_records(_t(spark, folder, "list_files"))).select(
         "path", "row_pos", "register_raw", "city")
     both = csv.unionByName(wb)
     r = register_normalize_expr(F.coalesce("register_raw", F.lit("")),

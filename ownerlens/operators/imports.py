@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerlens.functions import vocab
@@ -17,26 +17,18 @@ CANDIDATE_COLUMNS = ("path", "row_pos", "source_id", "name", "city", "court", "r
                      "register_num")
 
 
-def header_aliases(csv_rows: DataFrame) -> DataFrame:
+def _field(name: str) -> Column:
+    return F.try_element_at("fields", F.lit(name))
+
+
+def header_aliases(records: DataFrame) -> DataFrame:
     """Per valid CSV record: the first non-empty alias value of each field, stripped.
 
-    One aggregate per record: for each field, the smallest alias rank among headers whose
-    value is non-empty. Emptiness is tested before stripping, so a white-space value ends
-    the search with ''.
+    Emptiness is tested before stripping, so a white-space value ends the search with ''.
     """
-    rows = csv_rows.where(F.col("valid_utf8") == F.lit(True))
-    aggs = []
-    for field, aliases in vocab.CSV_FIELD_ALIASES.items():
-        rank = None
-        for i, alias in enumerate(aliases):
-            cond = F.col("header") == F.lit(alias)
-            rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
-        usable = rank.isNotNull() & F.col("value").isNotNull() & (F.col("value") != "")
-        aggs.append(F.min(F.when(usable, F.struct(rank.alias("r"), F.col("value").alias("v"))))
-                    .alias(field))
-    grouped = rows.groupBy("path", "row_pos").agg(*aggs)
-    return grouped.select("path", "row_pos",
-                          *[ustrip(F.col(f"{f}.v")).alias(f) for f in vocab.CSV_FIELD_ALIASES])
+    return records.where(F.col("valid_utf8") == F.lit(True)).select("path", "row_pos", *[
+        ustrip(F.coalesce(*[F.nullif(_field(a), F.lit("")) for a in aliases])).alias(field)
+        for field, aliases in vocab.CSV_FIELD_ALIASES.items()])
 
 
 def _candidates(df: DataFrame, court_from_register: bool) -> DataFrame:
@@ -64,25 +56,19 @@ def csv_normalize(resolved: DataFrame) -> DataFrame:
     return _candidates(named, court_from_register=True)
 
 
-def workbook_fields(workbook_rows: DataFrame) -> DataFrame:
-    """One row per workbook record with its fields by exact header; values stripped and
-    the text ``nan`` (or a missing cell) as ''."""
-    aggs = []
-    for field, header in vocab.WORKBOOK_HEADERS.items():
-        v = F.when(F.col("header") == F.lit(header), F.col("value"))
-        aggs.append(F.first(v, ignorenulls=True).alias(field))
-    g = workbook_rows.groupBy("path", "row_pos").agg(*aggs)
-
-    def clean(c: str):
-        s = ustrip(F.coalesce(F.col(c), F.lit("")))
+def workbook_fields(records: DataFrame) -> DataFrame:
+    """The fields of every workbook record by exact header; values stripped and the text
+    ``nan`` (or a missing cell) as ''."""
+    def clean(header: str) -> Column:
+        s = ustrip(F.coalesce(_field(header), F.lit("")))
         return F.when(s == "nan", F.lit("")).otherwise(s)
 
-    return g.select("path", "row_pos", *[clean(f).alias(f) for f in vocab.WORKBOOK_HEADERS])
+    return records.select("path", "row_pos", *[clean(h).alias(f) for f, h in vocab.WORKBOOK_HEADERS.items()])
 
 
-def workbook_normalize(workbook_rows: DataFrame) -> DataFrame:
+def workbook_normalize(records: DataFrame) -> DataFrame:
     """Company candidates of workbook records; the court is only the given one."""
-    f = workbook_fields(workbook_rows).where(F.col("name") != "")
+    f = workbook_fields(records).where(F.col("name") != "")
     return _candidates(f, court_from_register=False)
 
 
@@ -100,6 +86,12 @@ def candidates_in_order(csv_candidates: DataFrame, workbook_candidates: DataFram
     return allc.join(times, "path", "left")
 
 
+def list_candidates(csv_records: DataFrame, workbook_records: DataFrame, list_files: DataFrame) -> DataFrame:
+    """Every candidate of all lists, see :func:`candidates_in_order`."""
+    return candidates_in_order(csv_normalize(header_aliases(csv_records)), workbook_normalize(workbook_records),
+                               list_files)
+
+
 def company_import(csv_candidates: DataFrame, workbook_candidates: DataFrame,
                    list_files: DataFrame) -> DataFrame:
     """All candidates with ``arrival``: rank from 1 by file time, path, row position."""
@@ -136,9 +128,10 @@ def assign_ids(candidates: DataFrame, companies: DataFrame) -> DataFrame:
                          "register_type")
 
 
-def company_insert_new(candidates: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per candidate record: the company id it resolves to and whether it is inserted."""
-    ids = assign_ids(candidates, companies)
+def company_insert_new(candidates: DataFrame, companies: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Per candidate record: the company id it resolves to and whether it is inserted.
+    ``ids`` is the result of :func:`assign_ids`, if there already is one."""
+    ids = assign_ids(candidates, companies) if ids is None else ids
     stored = stored_keys(companies)
     first = ids.select("name", "register_num", F.col("id").alias("_new_id"),
                        F.col("path").alias("_fp"), F.col("row_pos").alias("_fr"))
@@ -151,10 +144,8 @@ def company_insert_new(candidates: DataFrame, companies: DataFrame) -> DataFrame
                     .alias("inserted"))
 
 
-def new_company_rows(candidates: DataFrame, companies: DataFrame,
-                     as_of: dt.datetime | str) -> DataFrame:
+def new_company_rows(ids: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Rows to insert: one per new key, from its first record."""
-    ids = assign_ids(candidates, companies)
     now = ts(as_of)
     return ids.select(
         F.col("id").cast("long"), "source_id", "name", "city", "court", "register_type",
@@ -167,38 +158,30 @@ def new_company_rows(candidates: DataFrame, companies: DataFrame,
         now.alias("created_at"), now.alias("updated_at"))
 
 
-def merge_companies(companies: DataFrame, candidates: DataFrame,
-                    as_of: dt.datetime | str) -> DataFrame:
-    """The companies table after inserting every unseen key; stored rows never change."""
-    return companies.select(*COMPANY_COLUMNS).unionByName(
-        new_company_rows(candidates, companies, as_of).select(*COMPANY_COLUMNS))
+def merge_companies(companies: DataFrame, ids: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """The companies table after inserting the unseen keys that :func:`assign_ids` found; stored
+    rows never change."""
+    return companies.select(*COMPANY_COLUMNS).unionByName(new_company_rows(ids, as_of).select(*COMPANY_COLUMNS))
 
 
-def import_audit(list_files: DataFrame, csv_rows: DataFrame, resolved: DataFrame,
-                 workbook_rows: DataFrame, readable_workbooks: DataFrame,
-                 candidates: DataFrame, merged: DataFrame) -> DataFrame:
+def import_audit(list_files: DataFrame, csv_records: DataFrame, workbook_records: DataFrame,
+                 readable_workbooks: DataFrame, merged: DataFrame) -> DataFrame:
     """Per list file: readable, imported, skipped and quarantined record counts, and the
     number of stored companies without a register number after the import."""
-    files = list_files.select("path", "length")
-    imported = candidates.groupBy("path").agg(F.count(F.lit(1)).alias("rows_imported"))
-    csv_skipped = (resolved.where(F.col("name").isNull() | (F.col("name") == ""))
-                   .groupBy("path").agg(F.count(F.lit(1)).alias("_s1")))
-    wb_skipped = (workbook_fields(workbook_rows).where(F.col("name") == "")
-                  .groupBy("path").agg(F.count(F.lit(1)).alias("_s2")))
-    quarantined = (csv_rows.where(F.col("valid_utf8") == F.lit(False))
-                   .groupBy("path").agg(F.countDistinct("row_pos").alias("rows_quarantined")))
+    def counted(fields: DataFrame) -> DataFrame:
+        return fields.select("path", F.when(F.coalesce("name", F.lit("")) == "", "skipped").otherwise("imported")
+                             .alias("fate"))
+
+    fates = counted(header_aliases(csv_records)).unionByName(counted(workbook_fields(workbook_records))).unionByName(
+        csv_records.where(~F.col("valid_utf8")).select("path", F.lit("quarantined").alias("fate")))
+    counts = fates.groupBy("path").agg(*[
+        F.count_if(F.col("fate") == f).cast("long").alias(f"rows_{f}") for f in ("imported", "skipped", "quarantined")])
     without_reg = merged.where(F.col("register_num").isNull()
                                | (F.col("register_num") == "")).count()
-    wb = readable_workbooks.select("path", F.col("readable").alias("_wb_ok"))
-    j = (files.join(imported, "path", "left").join(csv_skipped, "path", "left")
-         .join(wb_skipped, "path", "left").join(quarantined, "path", "left")
-         .join(wb, "path", "left"))
-    readable = F.when(F.col("_wb_ok").isNotNull(), F.col("_wb_ok")).otherwise(F.col("length") > 0)
+    j = (list_files.select("path", "length").join(counts, "path", "left")
+         .join(readable_workbooks.select("path", F.col("readable").alias("_wb_ok")), "path", "left"))
     zero = F.lit(0).cast("long")
     return j.select(
-        "path", readable.alias("readable"),
-        F.coalesce(F.col("rows_imported").cast("long"), zero).alias("rows_imported"),
-        (F.coalesce(F.col("_s1"), zero) + F.coalesce(F.col("_s2"), zero)).cast("long")
-        .alias("rows_skipped"),
-        F.coalesce(F.col("rows_quarantined").cast("long"), zero).alias("rows_quarantined"),
+        "path", F.coalesce("_wb_ok", F.col("length") > 0).alias("readable"),
+        *[F.coalesce(c, zero).alias(c) for c in ("rows_imported", "rows_skipped", "rows_quarantined")],
         F.lit(without_reg).cast("long").alias("companies_without_register"))

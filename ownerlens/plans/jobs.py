@@ -27,30 +27,25 @@ from ownerlens.sources.state_store import StateStore
 @dataclass
 class ImportResult:
     companies: DataFrame
-    candidates: DataFrame
     list_files: DataFrame
-    csv_rows: DataFrame
-    resolved: DataFrame
-    workbook_rows: DataFrame
+    csv_records: DataFrame
+    workbook_records: DataFrame
 
     def audit(self) -> DataFrame:
         """Per-file import counts."""
-        return imports.import_audit(self.list_files, self.csv_rows, self.resolved,
-                                    self.workbook_rows, lists.workbook_readable(self.list_files),
-                                    self.candidates, self.companies)
+        return imports.import_audit(self.list_files, self.csv_records, self.workbook_records,
+                                    lists.workbook_readable(self.list_files), self.companies)
 
 
 def import_lists(list_files: DataFrame, companies: DataFrame, as_of: dt.datetime | str,
                  delimiter: str = ";") -> ImportResult:
     """Parse every list file and merge unseen keys into ``companies`` (not persisted)."""
-    # The merge, the audit and the quarantine all read the parsed rows.
-    csv_rows = checkpointed(lists.csv_ingest(list_files, delimiter))
-    wb_rows = checkpointed(lists.workbook_ingest(list_files))
-    resolved = imports.header_aliases(csv_rows)
-    candidates = imports.candidates_in_order(imports.csv_normalize(resolved),
-                                             imports.workbook_normalize(wb_rows), list_files)
-    merged = imports.merge_companies(companies, candidates, as_of)
-    return ImportResult(merged, candidates, list_files, csv_rows, resolved, wb_rows)
+    # The merge, the audit and the quarantine all read the parsed records.
+    csv_records = checkpointed(lists.csv_records(list_files, delimiter))
+    workbook_records = checkpointed(lists.workbook_records(list_files))
+    candidates = imports.list_candidates(csv_records, workbook_records, list_files)
+    merged = imports.merge_companies(companies, imports.assign_ids(candidates, companies), as_of)
+    return ImportResult(merged, list_files, csv_records, workbook_records)
 
 
 def company_import_job(store: StateStore, list_files: DataFrame, as_of: dt.datetime | str,
@@ -59,7 +54,7 @@ def company_import_job(store: StateStore, list_files: DataFrame, as_of: dt.datet
     because keys already stored are never inserted again. The per-file counts are stored as
     ``import_audit``, cells of records that are not valid UTF-8 as ``import_quarantine``."""
     res = import_lists(list_files, store.load("companies"), as_of, delimiter)
-    bad = res.csv_rows.where(F.col("valid_utf8") == F.lit(False))
+    bad = lists.long_rows(res.csv_records.where(F.col("valid_utf8") == F.lit(False)))
     store.commit({"companies": res.companies, "import_audit": res.audit(),
                   "import_quarantine": bad}, label)
     res.companies = store.load("companies")

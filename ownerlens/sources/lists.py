@@ -3,9 +3,10 @@
 The input is a file table shaped like Spark's ``binaryFile`` source (``path,
 modification_time, length, content``). Every file may have its own delimiter, header
 spelling and encoding problems, so a file is parsed as a whole inside one task by
-``mapInPandas``; Spark spreads the files over the cluster. Output is *long*: one row per
-(record, header) with the raw cell text, never a type guess, so header aliasing and
-normalisation stay DataFrame expressions.
+``mapInArrow``; Spark spreads the files over the cluster. A record is one row with a map from
+header to raw cell text, never a type guess, so header aliasing and normalisation are
+expressions over that row and need no regrouping. The long form, one row per record and
+header, is for inspection.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ import io
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONG_SCHEMA = "path string, row_pos bigint, header string, value string"
-CSV_SCHEMA = LONG_SCHEMA + ", valid_utf8 boolean"
+RECORD_SCHEMA = "path string, row_pos bigint, fields map<string, string>, valid_utf8 boolean"
+_RECORD_FIELDS = pa.schema([("path", pa.string()), ("row_pos", pa.int64()),
+                            ("fields", pa.map_(pa.string(), pa.string())), ("valid_utf8", pa.bool_())])
+Record = tuple[int, dict[str, str | None], bool]
 
 
 def is_workbook(path: Column) -> Column:
@@ -42,8 +47,8 @@ def _has_bad_bytes(text: str) -> bool:
     return any("\udc80" <= ch <= "\udcff" for ch in text)
 
 
-def parse_csv_bytes(content: bytes, delimiter: str = ";") -> Iterator[tuple[int, str, str | None, bool]]:
-    """Records of one CSV file as ``(row_pos, header, value, valid_utf8)``.
+def parse_csv_bytes(content: bytes, delimiter: str = ";") -> Iterator[Record]:
+    """Records of one CSV file as ``(row_pos, cell by header, valid_utf8)``.
 
     The delimiter is kept if it occurs in the first 1,024 characters, else comma if one
     occurs there, else tab. Header names are lower-cased and stripped; a later column
@@ -70,47 +75,45 @@ def parse_csv_bytes(content: bytes, delimiter: str = ";") -> Iterator[tuple[int,
             if not record:
                 continue
             valid = not any(_has_bad_bytes(cell) for cell in record)
-            for name, i in columns.items():
-                value = _repair(record[i]) if i < len(record) else None
-                yield pos, name, value, valid
+            yield pos, {name: _repair(record[i]) if i < len(record) else None
+                        for name, i in columns.items()}, valid
             pos += 1
     except csv.Error:
         return
 
 
-# Long rows handed back to Spark at a time, so a large file is never held whole as rows.
-_ROWS_PER_CHUNK = 100_000
+# Records handed back to Spark at a time, so a large file is never held whole as rows.
+_RECORDS_PER_BATCH = 10_000
 
 
-def _chunks(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
-    buf: list[tuple] = []
-    for row in rows:
-        buf.append(row)
-        if len(buf) >= _ROWS_PER_CHUNK:
-            yield pd.DataFrame(buf, columns=columns)
-            buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=columns)
+def _records(files: DataFrame, parse: Callable[[bytes], Iterator[Record]]) -> DataFrame:
+    """Every record that ``parse`` finds in the content of each file."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                records = parse(content.as_py() or b"")
+                while rows := list(islice(records, _RECORDS_PER_BATCH)):
+                    pos, fields, valid = zip(*rows)
+                    yield pa.record_batch([[path] * len(rows), pos, [list(f.items()) for f in fields], valid],
+                                          schema=_RECORD_FIELDS)
+    return files.select("path", "content").mapInArrow(run, RECORD_SCHEMA)
 
 
-CSV_COLUMNS = ["path", "row_pos", "header", "value", "valid_utf8"]
+def long_rows(records: DataFrame) -> DataFrame:
+    """One row per record and header: ``path, row_pos, header, value, valid_utf8``."""
+    return records.select("path", "row_pos", F.explode("fields").alias("header", "value"), "valid_utf8")
 
 
-def _csv_batches(delimiter: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(sys.maxsize)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = ((path, pos, header, value, valid) for pos, header, value, valid
-                        in parse_csv_bytes(bytes(content or b""), delimiter))
-                yield from _chunks(rows, CSV_COLUMNS)
-    return run
+def csv_records(list_files: DataFrame, delimiter: str = ";") -> DataFrame:
+    """Every record of every CSV list file: ``path, row_pos, fields, valid_utf8``."""
+    return _records(list_files.where(~is_workbook(F.col("path"))),
+                    lambda content: parse_csv_bytes(content, delimiter))
 
 
 def csv_ingest(list_files: DataFrame, delimiter: str = ";") -> DataFrame:
     """Long rows ``path, row_pos, header, value, valid_utf8`` of every CSV list file."""
-    files = list_files.where(~is_workbook(F.col("path"))).select("path", "content")
-    return files.mapInPandas(_csv_batches(delimiter), CSV_SCHEMA)
+    return long_rows(csv_records(list_files, delimiter))
 
 
 # ---------------------------------------------------------------- workbooks
@@ -186,27 +189,25 @@ def read_workbook_rows(content: bytes) -> list[list[str | None]] | None:
     return rows
 
 
-def _workbook_long_rows(path: str, rows: list[list[str | None]]) -> Iterator[tuple]:
-    header = rows[0]
-    for pos, row in enumerate(rows[1:]):
+def _workbook_records(content: bytes) -> Iterator[Record]:
+    header, *rows = read_workbook_rows(content) or [[]]
+    for pos, row in enumerate(rows):
+        fields: dict[str, str | None] = {}
         for i, name in enumerate(header):
-            if name is not None:
-                yield path, pos, name, row[i] if i < len(row) else None
+            # Of columns with the same header, the first that holds text counts.
+            if name is not None and fields.get(name) is None:
+                fields[name] = row[i] if i < len(row) else None
+        yield pos, fields, True
 
 
-def _workbook_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = read_workbook_rows(bytes(content or b""))
-            if rows:
-                yield from _chunks(_workbook_long_rows(path, rows),
-                                   ["path", "row_pos", "header", "value"])
+def workbook_records(list_files: DataFrame) -> DataFrame:
+    """Every record of the first sheet of every workbook, by exact header."""
+    return _records(list_files.where(is_workbook(F.col("path"))), _workbook_records)
 
 
 def workbook_ingest(list_files: DataFrame) -> DataFrame:
     """Long rows ``path, row_pos, header, value`` of the first sheet of every workbook."""
-    files = list_files.where(is_workbook(F.col("path"))).select("path", "content")
-    return files.mapInPandas(_workbook_batches, LONG_SCHEMA)
+    return long_rows(workbook_records(list_files)).drop("valid_utf8")
 
 
 def workbook_readable(list_files: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from ownerlens.plans import jobs
 from ownerlens.session import checkpointed
 from ownerlens.sources.state_store import StateStore
 
+LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Landed files keep the time they were written upstream, which can be months old. The file
 # source skips, after its first batch, files older than this relative to the newest one
@@ -48,6 +49,12 @@ def _file_stream(spark: SparkSession, folder: str, glob: str | None,
     return r.load(folder)
 
 
+def _table_stream(spark: SparkSession, feed: str, schema: str, max_files: int | None) -> DataFrame:
+    """Rows of Parquet files as they arrive."""
+    return (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+            .option("maxFilesPerTrigger", str(max_files or 1000)).parquet(feed))
+
+
 def _query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark keeps in a stream's checkpoint. Batch numbers start again with a new
     checkpoint, so a commit's label needs both."""
@@ -63,21 +70,23 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQue
 
 def company_import_stream(spark: SparkSession, store: StateStore, landing: str,
                           checkpoint: str, as_of: dt.datetime | str,
-                          max_files_per_batch: int | None = None) -> DataFrame:
+                          max_files_per_batch: int | None = None, listing: bool = False) -> DataFrame:
     """Import company-list files as they land, oldest first, each file once.
 
-    Each micro-batch imports its files exactly as the batch import job does; new ids
+    ``landing`` is either the folder they land in (``binaryFile``, which never lists empty
+    files and names that start with ``_`` or ``.``) or, with ``listing=True``, a feed of the
+    file table as Parquet files, in which every file appears. Each micro-batch imports its files exactly as the batch import job does; new ids
     continue from the largest stored one, so the final table equals one batch import.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"import-stream:{_query_id(spark, checkpoint)}:{batch_id}"
         if label in store.committed_labels():
             return
-        files = relative_paths(batch, landing)
-        jobs.company_import_job(store, files, as_of, label=label)
+        jobs.company_import_job(store, batch if listing else relative_paths(batch, landing), as_of, label=label)
 
-    _run(_file_stream(spark, landing, None, max_files_per_batch), handle, checkpoint,
-         "company_import_stream")
+    stream = (_table_stream(spark, landing, f"{LISTING_SCHEMA}, content binary", max_files_per_batch) if listing
+              else _file_stream(spark, landing, None, max_files_per_batch))
+    _run(stream, handle, checkpoint, "company_import_stream")
     return store.load("companies")
 
 
@@ -96,15 +105,10 @@ def fetch_outcome_stream(spark: SparkSession, store: StateStore, feed: str, feed
             return
         jobs.apply_new_outcomes(store, batch, as_of, label, log_retries=False)
 
-    stream = (spark.readStream.schema(feed_schema).option("maxFileAge", MAX_FILE_AGE)
-              .option("maxFilesPerTrigger", str(max_files_per_batch or 1000)).parquet(feed))
-    _run(stream, handle, checkpoint, "fetch_outcome_stream")
+    _run(_table_stream(spark, feed, feed_schema, max_files_per_batch), handle, checkpoint, "fetch_outcome_stream")
     return store.load("companies")
 
 
-LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
-
-
 def landing_stream(spark: SparkSession, store: StateStore, landing: str, filings: DataFrame,
                    checkpoint: str, as_of: dt.datetime | str,
                    max_files_per_batch: int | None = None, listing: bool = False) -> DataFrame:
@@ -128,8 +132,7 @@ def landing_stream(spark: SparkSession, store: StateStore, landing: str, filings
         jobs.parse_job(store, complete, filings, as_of, label=label)
 
     if listing:
-        stream = (spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-                  .option("maxFilesPerTrigger", str(max_files_per_batch or 1000)).parquet(landing))
+        stream = _table_stream(spark, landing, LISTING_SCHEMA, max_files_per_batch)
     else:
         stream = _file_stream(spark, landing, None, max_files_per_batch)
     _run(stream, handle, checkpoint, "landing_stream")

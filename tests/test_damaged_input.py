@@ -29,7 +29,7 @@ def test_damaged_members_are_reported():
 
 def test_csv_may_start_with_blank_lines():
     rows = list(parse_csv_bytes(b"\n\r\nName;Ort\nZeta Werk GmbH;Ulm\n"))
-    assert [r[:3] for r in rows] == [(0, "name", "Zeta Werk GmbH"), (0, "ort", "Ulm")]
+    assert rows == [(0, {"name": "Zeta Werk GmbH", "ort": "Ulm"}, True)]
 
 
 def test_same_outcomes_are_logged_once(spark, sf001):

@@ -28,37 +28,43 @@ def list_files(spark, files):
     return spark.createDataFrame(rows, FILES_SCHEMA)
 
 
-BASE_CSV = "\ufeffFirma;Ort;Registernummer;ID\nAlpha GmbH;Berlin;HRB 11111;DF001\n" \
-           "Beta GmbH;Hamburg;HRB 22222;DF002\nGamma GmbH;Dresden;HRA 33333;DF003\n"
+BASE_CSV = "\ufefffirmenname ; STADT;Gericht;HRB;id\nTorfhaus Ziegel KG;Potsdam;;hra 81c;\n" \
+           " Wattwerk UG ;Köln; Bonn ;Kiel, VR 5;Q-9\nOhne Nummer eG;Ulm;;n/a;Q-10\n"
 
 
 def candidates(spark, files):
     lf = list_files(spark, files)
-    return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_ingest(lf))),
-                             im.workbook_normalize(lists.workbook_ingest(lf)), lf)
+    return im.company_import(im.csv_normalize(im.header_aliases(lists.csv_records(lf))),
+                             im.workbook_normalize(lists.workbook_records(lf)), lf)
 
 
 def test_parse_csv_bytes_quoting_and_sniffing():
     # made-up list with a quoted field spanning lines and a doubled quote
     data = 'Name,Ort\r\n"A ""B"" GmbH","Ber\nlin"\r\n\r\nC AG\r\n'.encode()
     rows = list(lists.parse_csv_bytes(data))
-    assert rows == [(0, "name", 'A "B" GmbH', True), (0, "ort", "Ber\nlin", True),
-                    (1, "name", "C AG", True), (1, "ort", None, True)]
+    assert rows == [(0, {"name": 'A "B" GmbH', "ort": "Ber\nlin"}, True),
+                    (1, {"name": "C AG", "ort": None}, True)]
 
 
 def test_parse_csv_latin1_is_flagged():
     data = "Firma;Ort\nM\xfcller GmbH;K\xf6ln\nOk GmbH;Bonn\n".encode("latin-1")
     rows = list(lists.parse_csv_bytes(data))
-    assert rows[0][3] is False and rows[0][2] == "M\ufffdller GmbH"
-    assert rows[2][3] is True
+    assert rows[0][2] is False and rows[0][1]["firma"] == "M\ufffdller GmbH"
+    assert rows[1][2] is True
 
 
-def test_three_companies_and_courts(spark):
+def test_aliases_courts_and_missing_values(spark):
     got = candidates(spark, [("a.csv", BASE_CSV.encode())]).orderBy("arrival").collect()
     assert [(r["name"], r["court"], r["register_num"], r["source_id"]) for r in got] == [
-        ("Alpha GmbH", "Berlin (Charlottenburg)", "HRB 11111", "DF001"),
-        ("Beta GmbH", "Hamburg", "HRB 22222", "DF002"),
-        ("Gamma GmbH", "Dresden", "HRA 33333", "DF003")]
+        ("Torfhaus Ziegel KG", "Potsdam", "HRA 81 C", "Torfhaus Ziegel KG"),
+        ("Wattwerk UG", "Bonn", "VR 5", "Q-9"), ("Ohne Nummer eG", "", "", "Q-10")]
+
+
+def test_records_reach_candidates_without_an_exchange(spark):
+    lf = list_files(spark, [("a.csv", BASE_CSV.encode())])
+    for df in (im.csv_normalize(im.header_aliases(lists.csv_records(lf))),
+               im.workbook_normalize(lists.workbook_records(lf))):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("content,n", [
@@ -136,25 +142,24 @@ def test_city_to_court(spark, city, court):
 
 def test_import_twice_adds_nothing(spark, tmp_path):
     lf = list_files(spark, [("a.csv", BASE_CSV.encode()),
-                            ("b.csv", (BASE_CSV + "Delta GmbH;Bonn;;\n").encode())])
+                            ("b.csv", (BASE_CSV + "Spät AG;Bonn;;;\n").encode())])
     store = StateStore(spark, str(tmp_path / "state"))
     first = jobs.company_import_job(store, lf, T0).companies
     rows1 = sorted((r["id"], r["name"], r["register_num"]) for r in first.collect())
-    assert rows1 == [(1, "Alpha GmbH", "HRB 11111"), (2, "Beta GmbH", "HRB 22222"),
-                     (3, "Gamma GmbH", "HRA 33333"), (4, "Delta GmbH", "")]
+    assert rows1 == [(1, "Torfhaus Ziegel KG", "HRA 81 C"), (2, "Wattwerk UG", "VR 5"),
+                     (3, "Ohne Nummer eG", ""), (4, "Spät AG", "")]
     second = jobs.company_import_job(store, lf, T0, label="again").companies
     assert sorted((r["id"], r["name"], r["register_num"]) for r in second.collect()) == rows1
 
 
 def test_insert_new_resolves_stored_ids(spark):
     stored = spark.createDataFrame(
-        [(7, "X", "Beta GmbH", "", "", "HRB", "HRB 22222", False, False, None, None, None, None,
+        [(7, "X", "Wattwerk UG", "", "", "VR", "VR 5", False, False, None, None, None, None,
           None, T0, T0)], SCHEMAS["companies"])
-    lf = list_files(spark, [("a.csv", (BASE_CSV + "Alpha GmbH;Bonn;HRB 11111;Z\n").encode())])
-    cands = im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_ingest(lf))),
-                                   im.workbook_normalize(lists.workbook_ingest(lf)), lf)
+    lf = list_files(spark, [("a.csv", (BASE_CSV + "Torfhaus Ziegel KG;Bonn;;HRA 81 C;Z\n").encode())])
+    cands = im.candidates_in_order(im.csv_normalize(im.header_aliases(lists.csv_records(lf))),
+                                   im.workbook_normalize(lists.workbook_records(lf)), lf)
     got = {(r["name"], r["row_pos"]): (r["company_id"], r["inserted"])
            for r in im.company_insert_new(cands, stored).collect()}
-    assert got[("Beta GmbH", 1)] == (7, False)
-    assert got[("Alpha GmbH", 0)] == (8, True) and got[("Alpha GmbH", 3)] == (8, False)
-    assert got[("Gamma GmbH", 2)] == (9, True)
+    assert got == {("Torfhaus Ziegel KG", 0): (8, True), ("Wattwerk UG", 1): (7, False),
+                   ("Ohne Nummer eG", 2): (9, True), ("Torfhaus Ziegel KG", 3): (8, False)}

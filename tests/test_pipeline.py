@@ -81,33 +81,35 @@ def test_fetch_outcomes_latest_wins_and_path_rules(spark):
                   3: ("error", "Timeout"), 4: ("error", "Unbekannter Fehler")}
 
 
-def test_integration_run(spark, tmp_path):
-    """Three listed companies; Alpha's document has one natural owner, the others no list."""
-    csv = "Firma;Ort;Registernummer;ID\nAlpha GmbH;Berlin;HRB 11111;DF001\n" \
-          "Beta GmbH;Hamburg;HRB 22222;DF002\nGamma GmbH;Dresden;HRA 33333;DF003\n"
-    lf = spark.createDataFrame([("in/a.csv", T0, len(csv), bytearray(csv.encode()))], FILES_SCHEMA)
-    o = spark.createDataFrame([(1, T0, True, "data/pdfs/a.pdf", None, False),
-                               (2, T0, True, None, None, True), (3, T0, True, None, None, True)],
-                              OUTCOME_SCHEMA)
-    landed = spark.createDataFrame([("data/pdfs/a.pdf", T0, 4, bytearray(b"%PDF"))], FILES_SCHEMA)
+def test_a_whole_run_and_a_second_one_a_day_later(spark, tmp_path):
+    """One lead, one company with a corporate owner, one failed fetch, one without a number."""
+    text = ("Firma;Ort;Registernummer\nZinnober Druck GmbH;Ulm;HRB 52\nMoorhof Torf GmbH;Kiel;HRB 9 K\n"
+            "Quell & Sohn KG;Jena;HRA 3\nStille Post GbR;Jena;\n")
+    lf = spark.createDataFrame([("in/mai.csv", T0, len(text), bytearray(text.encode()))], FILES_SCHEMA)
+    o = spark.createDataFrame([(1, T0, True, "data/pdfs/z.pdf", None, False), (2, T0, True, "data/pdfs/m.pdf", None, False),
+                               (3, T0, False, None, "timeout", False)], OUTCOME_SCHEMA)
+    landed = spark.createDataFrame([(f"data/pdfs/{k}.pdf", T0, 4, bytearray(b"%PDF")) for k in "zm"], FILES_SCHEMA)
+    table = [["Gesellschafter", "Anteil"], ["Torfkontor Holding GmbH", "100 %"]]
     filings = spark.createDataFrame(
-        [("data/pdfs/a.pdf", 1, "pdf", "1. Max Mustermann, geb. 01.01.1980", [], "ok")],
+        [("data/pdfs/z.pdf", 1, "pdf", "Wiebke Lindqvist 70 %\nTammo Oster 30 %", [], "ok"),
+         ("data/pdfs/m.pdf", 2, "pdf", "", [table], "ok")],
         "path string, company_id bigint, kind string, text string, "
         "tables array<array<array<string>>>, decode_status string")
     store = StateStore(spark, str(tmp_path / "state"))
     res = jobs.screening_run(store, lf, o, landed, filings, AS_OF, str(tmp_path / "out"))
     stats = res.stats.first()
     assert (stats["total"], stats["downloaded"], stats["parsed"], stats["qualified"],
-            stats["no_gl"]) == (3, 3, 1, 1, 2)
+            stats["no_gl"]) == (4, 3, 2, 1, 1)
     rows = res.export.rows.collect()
-    assert [(r["name"], r["owners"]) for r in rows] == [("Alpha GmbH", "Max Mustermann")]
-    text = open(next(p for p in (tmp_path / "out").rglob("part-*")), "rb").read().decode()
-    assert text.startswith("ID;Firma;Ort;Registergericht;")
-    assert text.endswith("\r\n") and text.count("\r\n") == 2
-    again = jobs.screening_run(store, lf, o, landed, filings, AS_OF, str(tmp_path / "out"))
+    assert [(r["name"], r["owners"]) for r in rows] == [("Zinnober Druck GmbH", "Wiebke Lindqvist; Tammo Oster")]
+    written = open(next(p for p in (tmp_path / "out").rglob("part-*")), "rb").read().decode()
+    assert written.startswith("ID;Firma;Ort;Registergericht;")
+    assert written.endswith("\r\n") and written.count("\r\n") == 2
+    later = AS_OF + dt.timedelta(days=1)
+    again = jobs.screening_run(store, lf, o, landed, filings, later, str(tmp_path / "out"))
     assert sorted(map(tuple, again.companies.collect())) == sorted(map(tuple, res.companies.collect()))
     log = store.load("stage_log").groupBy("stage").count().collect()
-    assert {r["stage"]: r["count"] for r in log} == {"download": 3, "parse": 1}
+    assert {r["stage"]: r["count"] for r in log} == {"download": 3, "parse": 2}
     with pytest.raises(ValueError):
         jobs.screening_run(store, lf, o, landed, filings, AS_OF, str(tmp_path / "out"), limit=0)
 

@@ -7,7 +7,7 @@ import re
 
 from ownerlens import catalog
 
-PYTHON_NODES = re.compile(r"MapInPandas|PythonMapInArrow|EvalPython|PythonUDF|FlatMapGroupsInPandas")
+PYTHON_NODES = re.compile(r"MapInPandas|MapInArrow|EvalPython|PythonUDF|FlatMapGroupsInPandas")
 # Queries whose input is file bytes that only Python libraries read.
 READS_FILES = {"csv_ingest", "workbook_ingest", "header_aliases", "csv_normalize",
                "workbook_normalize", "company_import", "company_insert_new", "assign_ids",

@@ -75,12 +75,8 @@ def test_csv_round_trip(records, delimiter):
         return  # the sniffing rule would pick another delimiter; not a round trip
     if ";" in sample and delimiter != ";":
         return
-    got = {}
-    for pos, name, value, valid in parse_csv_bytes(data):
-        got.setdefault(pos, {})[name] = value
-        assert valid
     want = [dict(zip(["firma", "ort", "id"], r)) for r in records]
-    assert [got[i] for i in sorted(got)] == want
+    assert list(parse_csv_bytes(data)) == [(i, r, True) for i, r in enumerate(want)]
 
 
 TOKENS = st.sampled_from([

@@ -89,3 +89,16 @@ def test_landing_listing_stream_equals_batch(spark, sf001, tmp_path):
     assert _rows(out) == _rows(batch)
     parse_events = store.load("stage_log").where(F.col("created_at") == F.lit(AS_OF).cast("timestamp"))
     assert parse_events.groupBy("company_id").count().where("count > 1").count() == 0
+
+
+def test_import_stream_misses_no_file_name(spark, tmp_path):
+    # Made-up lists; Spark's file source would hide both names.
+    rows = [(name, dt.datetime(2025, 1, day), len(text), bytearray(text.encode())) for day, name, text in
+            [(2, "_neu.csv", "Firma;Ort\nPappelhof eG;Jena\n"), (1, ".alt.csv", "Firma;Ort\nUlmenhof eG;Jena\n")]]
+    feed = str(tmp_path / "feed")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], f"{streams.LISTING_SCHEMA}, content binary").write.parquet(f"{feed}/p{i}")
+    store = StateStore(spark, str(tmp_path / "state"))
+    for _ in range(2):
+        out = streams.company_import_stream(spark, store, feed + "/*", str(tmp_path / "ck"), AS_OF, listing=True)
+        assert {r["id"]: r["name"] for r in out.collect()} == {1: "Ulmenhof eG", 2: "Pappelhof eG"}
