@@ -114,19 +114,24 @@ def phrase_matches(documents: DataFrame, index: DataFrame, items: DataFrame,
                    text: str = "text") -> DataFrame:
     """(doc, item_id, places): exact matches of whole windows, with the positions of the words
     they cover. ``doc`` is the text's fingerprint."""
-    found = candidates(index, items).groupBy(F.col("doc").alias("a")).agg(
-        F.collect_list(F.struct("item", "shift")).alias("found"))
+    # A text's words go beside each item once, however many places there are to compare.
+    found = (candidates(index, items).groupBy("doc", "item").agg(F.collect_list("shift").alias("shifts"))
+             .groupBy(F.col("doc").alias("a")).agg(F.collect_list(F.struct("item", "shifts")).alias("found")))
     full = F.coalesce(text, F.lit(""))
     rows = (documents.select(F.col(text).alias("text"), fingerprint(full).alias("doc"))
             .withColumn("a", F.col("doc.a")).join(found, "a")
             .select("doc", words_of(F.col("text")).alias("have"), F.explode("found").alias("f"))
-            .select("doc", "have", "f.item", "f.shift").join(items, "item"))
+            .select("doc", "have", "f.item", "f.shifts").join(items, "item"))
     size = F.least(F.size("words"), F.lit(WINDOW))
-    fits = F.filter(F.sequence(F.lit(0), F.size("words") - size), lambda w: F.when(
-        F.col("shift") + w >= 0, F.slice("have", F.col("shift") + w + 1, size) == F.slice("words", w + 1, size)))
-    covered = F.array_distinct(F.flatten(F.transform(fits, lambda w: F.sequence(
-        F.col("shift") + w, F.col("shift") + w + size - 1))))
-    return rows.select("doc", "item_id", covered.alias("places")).where(F.size("places") > 0)
+    windows = F.sequence(F.lit(0), F.size("words") - size)
+
+    def covered(shift: Column) -> Column:
+        fits = F.filter(windows, lambda w: F.when(
+            shift + w >= 0, F.slice("have", shift + w + 1, size) == F.slice("words", w + 1, size)))
+        return F.flatten(F.transform(fits, lambda w: F.sequence(shift + w, shift + w + size - 1)))
+
+    places = F.array_distinct(F.flatten(F.transform("shifts", covered)))
+    return rows.select("doc", "item_id", places.alias("places")).where(F.size("places") > 0)
 
 
 def contaminated_texts(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

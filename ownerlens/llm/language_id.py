@@ -9,7 +9,6 @@ among the languages, in one task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,14 @@ EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.05
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-_BLOCK = 1 << 20
+_ROWS, _BLOCK = 256, 1 << 20   # texts and bytes whose counts are held at a time
+
+
+def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """A batch in parts of limited length and text."""
+    for start in range(0, batch.num_rows, _ROWS):
+        for part, _, _ in blocks(batch.slice(start, _ROWS), column, _BLOCK):
+            yield part
 
 
 def ngram_counts(texts: list[str | None]) -> np.ndarray:
@@ -95,7 +100,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """(language, its probability) of each text; UNKNOWN and 0 without a letter."""
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
             known[:] = False
         p = (softmax(tf_idf(ngram_counts(texts), self.idf) @ self.weights / self.temperature)
@@ -123,7 +128,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df = np.zeros(1 << BITS, np.int64)
         for batch in batches:
-            for part, _, _ in blocks(batch, size=_BLOCK):
+            for part in slices(batch):
                 df += (ngram_counts(part.column("text").to_pylist()) > 0).sum(0)
         at = np.flatnonzero(df)
         yield pa.record_batch({"at": at.astype(np.int32), "n": df[at]})
@@ -141,7 +146,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, _, _ in blocks(batch, size=_BLOCK):
+            for part in slices(batch):
                 x = tf_idf(ngram_counts(part.column("text").to_pylist()), idf)
                 at = [np.flatnonzero(v).astype(np.int32) for v in x]
                 yield pa.record_batch({
@@ -179,7 +184,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, _, _ in blocks(batch, text, _BLOCK):
+            for part in slices(batch, text):
                 langs, scores = shared.value.predict(part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],

@@ -127,8 +127,6 @@ def licence_sentences(documents: DataFrame, text: str = "text",
              .select("doc", F.posexplode("sentences").alias("at", "raw")))
     lines = F.array_distinct(F.concat(F.array("raw"), F.split("raw", "\n", -1)))
     found = found.select("doc", "at", F.posexplode(lines).alias("line", "raw"))
-    longest, shortest = max(map(len, known.values())) * 2, min(map(len, known.values())) // 2
-    found = found.where(F.length("raw").between(shortest, longest))
     # The known sentences come from the caller's memory, so they are small enough to send.
     return found.select("doc", "at", "line", normalised(F.col("raw")).alias("sentence")).join(
         F.broadcast(table), "sentence").select("doc", "at", "line", "id").distinct()

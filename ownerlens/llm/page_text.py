@@ -29,6 +29,8 @@ from ownerlens.session import read_table
 
 MIN_PAGES = 5              # aligned pages of different text before a node can count as constant
 CONSTANT = 0.8             # share of one text at a node that makes it template
+KNOWN_MATCHES = 200_000    # results of tree matching that a worker keeps
+SIBLINGS = 100             # neighbours that are matched with each other in one table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
@@ -57,10 +59,10 @@ ARTICLE = frozenset(("article", "main"))
 class Node:
     """A block element: its inline text and block children in order."""
 
-    __slots__ = ("tag", "parts", "shape", "aside")
+    __slots__ = ("tag", "parts", "shape", "size", "aside")
 
     def __init__(self, tag: str, aside: bool = False):
-        self.tag, self.parts, self.shape, self.aside = tag, [], None, aside
+        self.tag, self.parts, self.shape, self.size, self.aside = tag, [], 0, 1, aside
 
     def blocks(self) -> list[Node]:
         return [p for p in self.parts if type(p) is Node]
@@ -147,62 +149,87 @@ def parse(html: str | None) -> Node:
         node = Node(tag, aside)
         stack[-1].parts.append(node)
         stack.append(node)
-    todo = [root]
-    while todo:
-        node = todo.pop()
+    nodes = [root]
+    for node in nodes:  # grows while it is read
         node.parts = [p for p in node.parts if type(p) is str or not p.aside]
-        todo += node.blocks()
+        nodes += node.blocks()
+    for node in reversed(nodes):  # children first
+        below = node.blocks()
+        node.size = 1 + sum(n.size for n in below)
+        node.shape = xxhash.xxh64_intdigest(f"{node.tag} {[n.shape for n in below]}")
     return root
 
 
-def shape(node: Node) -> tuple:
-    """The node's tags, children included; equal trees have equal shapes."""
-    if node.shape is None:
-        node.shape = (node.tag, *map(shape, node.blocks()))
-    return node.shape
-
-
-@lru_cache(maxsize=100_000)
-def matching(a: tuple, b: tuple) -> int:
-    """Simple tree matching: the most nodes that two trees can share in order, top down."""
-    if a[0] != b[0]:
-        return 0
-    if a == b:
-        return _size(a)
-    return 1 + _table(a[1:], b[1:])[-1][-1]
-
-
-@lru_cache(maxsize=100_000)
-def _size(a: tuple) -> int:
-    return 1 + sum(map(_size, a[1:]))
-
-
-def _table(a: tuple, b: tuple) -> list[list[int]]:
-    rows = [[0] * (len(b) + 1)]
-    for x in a:
-        above, row = rows[-1], [0]
-        for j, y in enumerate(b):
-            row.append(max(above[j + 1], row[j], above[j] + matching(x, y)))
-        rows.append(row)
-    return rows
+class Matches:
+    """Simple tree matching: the most nodes that two trees can share in order, top down.
+
+    Results are kept by the trees' shapes. Nothing recurses, so trees may be of any depth."""
+
+    def __init__(self) -> None:
+        self.known: dict[tuple[int, int], int] = {}
+
+    def of(self, a: Node, b: Node) -> int | None:
+        """The shared nodes of two trees, if that is known."""
+        if a.tag != b.tag:
+            return 0
+        return a.size if a.shape == b.shape else self.known.get((a.shape, b.shape))
+
+    def find(self, a: Node, b: Node) -> int:
+        todo = [(a, b)]
+        while todo:
+            x, y = todo[-1]
+            if self.of(x, y) is None:
+                pieces = list(_pieces(x.blocks(), y.blocks()))
+                open_ = [(c, d) for cs, ds in pieces for c in cs for d in ds if self.of(c, d) is None]
+                if open_:
+                    todo += open_
+                    continue
+                self.known[x.shape, y.shape] = 1 + sum(self.table(*p)[-1][-1] for p in pieces)
+            todo.pop()
+        return self.of(a, b)
+
+    def table(self, xs: list[Node], ys: list[Node]) -> list[list[int]]:
+        rows = [[0] * (len(ys) + 1)]
+        for x in xs:
+            above, row = rows[-1], [0]
+            for j, y in enumerate(ys):
+                shared = self.of(x, y)
+                if shared is None:
+                    shared = self.find(x, y)
+                row.append(max(above[j + 1], row[j], above[j] + shared))
+            rows.append(row)
+        return rows
+
+
+_MATCHES = Matches()
+
+
+def _pieces(xs: list[Node], ys: list[Node]) -> Iterator[tuple[list[Node], list[Node]]]:
+    """Siblings to be matched with each other. Equal ones at both ends always match. What is
+    left is matched ``SIBLINGS`` at a time, so that time follows the page's length."""
+    start, end = 0, 0
+    short = min(len(xs), len(ys))
+    while start < short and xs[start].shape == ys[start].shape:
+        yield [xs[start]], [ys[start]]
+        start += 1
+    while end < short - start and xs[-1 - end].shape == ys[-1 - end].shape:
+        end += 1
+        yield [xs[-end]], [ys[-end]]
+    for i in range(start, short - end, SIBLINGS):
+        last = i + SIBLINGS >= short - end
+        yield xs[i:len(xs) - end if last else i + SIBLINGS], ys[i:len(ys) - end if last else i + SIBLINGS]
 
 
 def align(page: Node, reference: Node) -> list[tuple[Node, Node]]:
     """Pairs of nodes that simple tree matching puts on each other."""
+    if len(_MATCHES.known) > KNOWN_MATCHES:
+        _MATCHES.known.clear()
     out, todo = [], [(page, reference)]
     while todo:
         a, b = todo.pop()
         out.append((a, b))
-        xs, ys = a.blocks(), b.blocks()
-        # Equal children at the front always match; only the rest needs the table.
-        same = 0
-        while same < min(len(xs), len(ys)) and shape(xs[same]) == shape(ys[same]):
-            todo.append((xs[same], ys[same]))
-            same += 1
-        xs, ys = xs[same:], ys[same:]
-        if xs and ys:
-            sx, sy = tuple(map(shape, xs)), tuple(map(shape, ys))
-            rows = _table(sx, sy)
+        for xs, ys in _pieces(a.blocks(), b.blocks()):
+            rows = _MATCHES.table(xs, ys)
             i, j = len(xs), len(ys)
             while i and j:
                 if rows[i][j] == rows[i - 1][j]:
@@ -318,10 +345,7 @@ def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFram
     (node, constant text hash or null, varying words)."""
     rows = pages.select(host_of(url).alias("host"), F.coalesce(html, F.lit("")).alias("html"))
     # Any page serves as reference; the smallest hash picks the same one every time.
-    rank = F.xxhash64("html")
-    picked = rows.groupBy("host").agg(F.min(rank).alias("rank"))
-    refs = stored(rows.withColumn("rank", rank).join(picked, ["host", "rank"])
-                  .groupBy("host").agg(F.min("html").alias("ref")), "references")
+    refs = stored(rows.groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("ref")), "references")
     counts = (rows.join(refs, "host").mapInArrow(
         _slots, "host string, content long, slots array<struct<node:int,hash:long,words:int>>")
         .groupBy("host", "content").agg(F.min("slots").alias("slots")).select("host", F.inline("slots"))
