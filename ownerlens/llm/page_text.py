@@ -140,7 +140,7 @@ def parse(html: str | None) -> Node:
             continue
         if stack[-1].tag == "p":
             stack.pop()
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if tag in CLOSES else ():
             if stack[i].tag in SCOPES:
                 break
             if stack[i].tag in CLOSES.get(tag, ()):
