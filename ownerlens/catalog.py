@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerlens.functions.registers import register_normalize as register_normalize_expr
+from ownerlens.operators import audits as au
 from ownerlens.operators import extraction as ex
 from ownerlens.operators import files as fo
 from ownerlens.operators import imports as im
 from ownerlens.operators import leads as ld
 from ownerlens.operators import matching as mt
+from ownerlens.operators import ownership as ow
 from ownerlens.operators import queues as qu
 from ownerlens.operators import updates as up
 from ownerlens.plans import jobs
@@ -452,6 +454,28 @@ def repeated_result_repair(spark, folder):
     return jobs.repeated_result_repair(_store(spark, folder, "repair"))
 
 
+# ---------------------------------------------------------------- ownership and audits
+def lead_owner_groups(spark, folder):
+    """Qualified leads that the same natural owners connect, so that each circle is approached once."""
+    return ow.lead_owner_groups(_t(spark, folder, "companies"), _t(spark, folder, "shareholders"))
+
+
+def ownership_look_through(spark, folder):
+    """Parsed companies judged by the persons behind their corporate owners."""
+    return ow.ownership_look_through(_t(spark, folder, "companies"), _t(spark, folder, "shareholders"))
+
+
+def list_yield_report(spark, folder):
+    """How far the companies of each delivered list have come in the screening."""
+    return au.list_yield_report(_t(spark, folder, "list_files"), _candidates(spark, folder),
+                                _t(spark, folder, "companies"))
+
+
+def stored_state_audit(spark, folder):
+    """Companies whose stored flags, results, owner rows and events contradict each other."""
+    return au.stored_state_audit(*(_t(spark, folder, t) for t in ("companies", "shareholders", "stage_log")))
+
+
 # ---------------------------------------------------------------- registers and matching
 def register_key_split(spark, folder):
     """Type, digits and suffix of every stored register number, for the register search."""
