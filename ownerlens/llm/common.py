@@ -151,10 +151,3 @@ def words(raw: np.ndarray, offs: np.ndarray, fold: bool = True,
     np.cumsum(codes[raw] * up[:len(raw)], out=sums[1:])
     hashes = mixed((sums[last] - sums[first]) * down[first])
     return hashes, np.diff(np.searchsorted(first, offs))
-
-
-def word_hashes(listed: list[str]) -> np.ndarray:
-    """The hash that ``words`` gives each of these words."""
-    data = [w.encode() for w in listed]
-    offs = np.cumsum([0, *map(len, data)])
-    return words(np.frombuffer(b"".join(data), np.uint8), offs, fold=False)[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 from collections import Counter, defaultdict
@@ -154,3 +155,17 @@ def test_indented_notices_are_found(spark):
     notice = license_scan.SENTENCES["mit-licensed"].replace(" ", "\n" + " " * 400)
     docs = spark.createDataFrame([(1, notice)], "doc_id long, text string")
     assert license_scan.scan_licences(docs).first().licences == ["MIT"]
+
+
+def test_any_labelled_language_has_a_reference(spark):
+    """Made-up texts of two languages without a list of words, and shuffled letters."""
+    draw = random.Random(4)
+
+    def text(small, letters):
+        return " ".join(draw.choice(small) if draw.random() < 0.5 else "".join(draw.choices(letters, k=6)) for _ in range(150))
+
+    rows = [(i, text("og det er en som på til av ikke med".split(), "abdefgiklmnorstuvøå"), "no") for i in range(60)]
+    rows += [(100 + i, text("и в не на что он с как это по".split(), "абвгдежзиклмнопрсту"), "ru") for i in range(60)]
+    rows += [(200, text("#1 $2 %3 &4".split(), "QXZ#%0123456789"), "no"), (201, None, None), (202, "x", "rare")]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {200, 201, 202}
