@@ -16,6 +16,7 @@ from ownerlens.operators import audits as au
 from ownerlens.operators import extraction as ex
 from ownerlens.operators import files as fo
 from ownerlens.operators import imports as im
+from ownerlens.operators import intake
 from ownerlens.operators import leads as ld
 from ownerlens.operators import matching as mt
 from ownerlens.operators import ownership as ow
@@ -363,6 +364,11 @@ def document_intake_job(spark, folder):
                                     _t(spark, folder, "downloaded_files"), AS_OF)
 
 
+def fetched_filing_screening(spark, folder):
+    """From raw downloads to a verdict: each fetched PDF is stored, decoded and searched for owners."""
+    return intake.screen_documents(document_intake_job(spark, folder))
+
+
 def _parsed(spark, folder):
     store = _store(spark, folder, "parse")
     res = jobs.parse_job(store, _t(spark, folder, "landed_files"), _filings(spark, folder), AS_OF)
