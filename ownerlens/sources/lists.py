@@ -151,46 +151,66 @@ def _first_sheet_name(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def read_workbook_rows(content: bytes) -> list[list[str | None]] | None:
-    """Cell texts of the first sheet as rows (None for empty cells); None when the bytes
-    are not a readable workbook."""
+def _elements(z: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """Elements of one name in a part of the workbook, each dropped once it has been used."""
+    with z.open(part) as stream:
+        open_: list[ElementTree.Element] = []
+        for event, node in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                open_.append(node)
+                continue
+            open_.pop()
+            if node.tag == f"{{{_NS['m']}}}{name}":
+                yield node
+                if open_:
+                    open_[-1].remove(node)
+
+
+def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for k, c in enumerate(row.findall("m:c", _NS)):
+        idx = _col_index(c.get("r", "")) if c.get("r") else k
+        kind = c.get("t", "n")
+        v = c.find("m:v", _NS)
+        if kind == "inlineStr":
+            is_node = c.find("m:is", _NS)
+            val = _text_of(is_node) if is_node is not None else None
+        elif kind == "s" and v is not None and v.text is not None:
+            try:
+                val = shared[int(v.text)]
+            except (ValueError, IndexError):
+                val = None
+        else:
+            val = v.text if v is not None else None
+        cells[idx] = val if val != "" else None
+    return [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+def read_workbook_rows(content: bytes) -> Iterator[list[str | None]] | None:
+    """Cell texts of the first sheet, row by row (None for empty cells, rows without any text left
+    out); None when the bytes are not a readable workbook.
+
+    The sheet is read twice, first to see that it is whole, so that a damaged one gives no rows.
+    Only one row and the texts that the workbook shares between cells are held.
+    """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(z.read(_first_sheet_name(z)))
+            shared = [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
+        sheet = _first_sheet_name(z)
+        for _ in _elements(z, sheet, "row"):
+            pass
     except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError, OSError,
             EOFError, RuntimeError):  # damaged, cut off or encrypted
         return None
-    rows: list[list[str | None]] = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str | None] = {}
-        for k, c in enumerate(row.findall("m:c", _NS)):
-            idx = _col_index(c.get("r", "")) if c.get("r") else k
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                val = _text_of(is_node) if is_node is not None else None
-            elif kind == "s" and v is not None and v.text is not None:
-                try:
-                    val = shared[int(v.text)]
-                except (ValueError, IndexError):
-                    val = None
-            else:
-                val = v.text if v is not None else None
-            cells[idx] = val if val != "" else None
-        if not any(x is not None for x in cells.values()):
-            continue
-        width = max(cells) + 1
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+    rows = (_row_cells(row, shared) for row in _elements(z, sheet, "row"))
+    return (row for row in rows if any(cell is not None for cell in row))
 
 
 def _workbook_records(content: bytes) -> Iterator[Record]:
-    header, *rows = read_workbook_rows(content) or [[]]
+    rows = read_workbook_rows(content) or iter(())
+    header = next(rows, [])
     for pos, row in enumerate(rows):
         fields: dict[str, str | None] = {}
         for i, name in enumerate(header):

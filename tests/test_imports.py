@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -101,6 +102,18 @@ def test_workbook_rows(spark):
         ("Riba Holz GmbH", "", "HRB 1504", "LV1"), ("Kräwenke SE", "", "HRB 6320 B", "Kräwenke SE")]
 
 
+def test_workbook_memory_does_not_follow_its_rows():
+    def peak(n: int) -> int:
+        content = _xlsx([["Company Name", "Location"], *([f"Firma {i}", "Bonn"] for i in range(n))])
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in lists.read_workbook_rows(content)) == n + 1
+            return tracemalloc.get_traced_memory()[1] - len(content)
+        finally:
+            tracemalloc.stop()
+    assert peak(40_000) < peak(2_000) + 500_000
+
+
 @pytest.mark.parametrize("raw,city,expected", [
     ("HRB 12345", "Berlin", ("HRB", "12345", "Berlin (Charlottenburg)")),
     ("HRB12345", "Berlin", ("HRB", "12345", "Berlin (Charlottenburg)")),
