@@ -96,3 +96,29 @@ def test_the_log_is_read_in_one_scan(spark, tmp_path):
         sizes.append(store.load("stage_log")._jdf.queryExecution().executedPlan().toString().count("FileScan"))
     assert sizes == [1, 1, 1, 1]
     assert sorted(tuple(r)[:2] for r in StateStore(spark, str(tmp_path)).load("stage_log").collect()) == [(1, 0), (2, 1), (3, 3)]
+
+
+def test_a_backlog_stopped_midway_goes_on(spark, tables, monkeypatch, tmp_path):
+    store, landed, filings = tables
+    parse, runs = updates.parse_queue, []
+
+    def stops(*args):
+        runs.append(1)
+        if len(runs) == 3:
+            raise KeyboardInterrupt
+        return parse(*args)
+    monkeypatch.setattr(updates, "parse_queue", stops)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.parse_backlog_job(store, landed, filings, AS_OF, n=4)
+    # Every finished run is stored, by the rows that it changed only.
+    again = StateStore(spark, store.root, store.base)
+    assert not (tmp_path / "state" / "companies").exists()
+    assert sorted(r.id for r in again.load("companies").where("pdf_parsed").collect()) == list(range(8))
+    assert again.load("companies").count() == 30
+    for table in ("shareholders", "stage_log"):
+        assert sorted((r.id, r.company_id) for r in again.load(table).collect()) == [(i + 1, i) for i in range(8)]
+    out = jobs.parse_backlog_job(again, landed, filings, AS_OF, n=4, label="on")
+    assert [(r.first_id, r.last_id, r.parsed) for r in out.collect()] == [(8, 9, 2)]
+    assert len(list((tmp_path / "state" / "companies").iterdir())) == 1
+    for table in ("shareholders", "stage_log"):
+        assert sorted((r.id, r.company_id) for r in again.load(table).collect()) == [(i + 1, i) for i in range(10)]
