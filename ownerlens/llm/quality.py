@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ownerlens.llm.common import blocks, releases_memory, space_bytes, words
+from ownerlens.llm.common import blocks, fingerprint, releases_memory, space_bytes, stored, words
 from ownerlens.session import read_table
 
-COMMON_WORDS = 40          # of each language, those in most of its sampled documents
+COMMON_WORDS = 40          # of each language, those in most of its different texts
 MIN_DOCUMENTS = 10         # a language with fewer has no reference of its own
 LANGUAGES = 200            # labels with a reference, those of most documents
-SAMPLE = 2_000             # documents of each language, about, that its common words come from
 # Character classes: a-z, A-Z, digits, white space, punctuation, other ASCII, beyond ASCII.
 PUNCTUATION = ".,;:'\"()-"
 CLASSES = 7
@@ -135,14 +134,17 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def common_words(rows: DataFrame) -> dict[str, list[int]]:
-    """The common words of each language in ``rows`` (text, lang), as hashes: they are learned from
-    a sample of different texts, whose size doesn't follow the table's."""
+    """The common words of each language in ``rows`` (text, lang), as hashes: those that most of
+    its different texts hold, counted over all of them."""
     found = (rows.where("lang is not null").groupBy("lang").count().where(F.col("count") >= MIN_DOCUMENTS)
              .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect())
     if not found:
         return {}
-    share = F.create_map(*[F.lit(v) for r in found for v in (r.lang, min(1.0, SAMPLE / r["count"]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    learned = rows.where(F.col("lang").isin([r.lang for r in found])).withColumn("doc", fingerprint(F.col("text")))
+    # Only texts that may have copies are moved to drop these.
+    copied = stored(learned.groupBy("lang", "doc").count().where("count > 1").select("lang", "doc"), "copied-texts")
+    different = learned.join(copied, ["lang", "doc"], "left_anti").select("lang", "text").unionByName(
+        learned.join(copied, ["lang", "doc"], "left_semi").select("lang", "text").distinct())
 
     @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ def common_words(rows: DataFrame) -> dict[str, list[int]]:
                                        "word": pairs[1].view(np.int64), "n": n})
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = (rows.where(drawn).dropDuplicates(["lang", "text"]).mapInArrow(count, "lang string, word long, n long")
+    top = (different.mapInArrow(count, "lang string, word long, n long")
            .groupBy("lang", "word").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMMON_WORDS).collect())
     out: dict[str, list[int]] = {r.lang: [] for r in found}

@@ -254,3 +254,13 @@ def test_empty_tables(spark):
                 language_model.score_texts(none), license_scan.scan_licences(none), page_text.main_text(pages),
                 url_filter.judge_urls(pages), language_id.identify(none, language_id.train(none))):
         assert out.count() == 0
+
+
+def test_common_words_come_from_every_text(spark):
+    # Made-up words: each is in one percent fewer of the texts than the one before.
+    rows = spark.range(20_000).selectExpr(
+        "concat_ws(' ', concat('t', id), transform(filter(sequence(0, 59), k -> pmod(id * 7919 + k * 31, 100) < 95 - k), "
+        "k -> concat('wort', k))) AS text", "'de' AS lang")
+    known = " ".join(f"wort{k}" for k in range(quality.COMMON_WORDS)).encode()
+    expected, _ = common.words(np.frombuffer(known, np.uint8), np.array([0, len(known)]), fold=False)
+    assert set(quality.common_words(rows)["de"]) == set(expected.view(np.int64).tolist())
