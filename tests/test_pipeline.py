@@ -81,6 +81,17 @@ def test_fetch_outcomes_latest_wins_and_path_rules(spark):
                   3: ("error", "Timeout"), 4: ("error", "Unbekannter Fehler")}
 
 
+def test_stored_ids_are_not_collected_for_outcomes(spark):
+    """However few companies are stored, their ids don't pass through the driver."""
+    companies = spark.range(1, 100)
+    outcomes = spark.range(0, 5).selectExpr(
+        "id AS company_id", "timestamp'2025-01-01' AS attempted_at", "true AS success", "'a.pdf' AS pdf_path",
+        "string(NULL) AS error", "false AS no_gl_available")
+    for df in (up.download_events(companies, outcomes, AS_OF), up.new_outcomes(companies, outcomes, None)[0]):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["company_id"] for r in df.collect()) == [1, 2, 3, 4]
+
+
 def test_a_whole_run_and_a_second_one_a_day_later(spark, tmp_path):
     """One lead, one company with a corporate owner, one failed fetch, one without a number."""
     text = ("Firma;Ort;Registernummer\nZinnober Druck GmbH;Ulm;HRB 52\nMoorhof Torf GmbH;Kiel;HRB 9 K\n"
