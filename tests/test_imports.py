@@ -165,6 +165,17 @@ def test_import_twice_adds_nothing(spark, tmp_path):
     assert sorted((r["id"], r["name"], r["register_num"]) for r in second.collect()) == rows1
 
 
+def test_import_deals_lists_over_tasks(spark):
+    lf = list_files(spark, [(f"{i}.csv", BASE_CSV.encode()) for i in range(40)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        got = jobs.import_lists(lf, spark.createDataFrame([], SCHEMAS["companies"]), T0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert got.csv_records.select(F.spark_partition_id()).distinct().count() > 1
+    assert got.companies.count() == 3 and got.csv_records.count() == 120
+
+
 def test_insert_new_resolves_stored_ids(spark):
     stored = spark.createDataFrame(
         [(7, "X", "Wattwerk UG", "", "", "VR", "VR 5", False, False, None, None, None, None,
