@@ -41,15 +41,20 @@ def fingerprint(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def releases_memory(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """For functions that a Python worker runs over batches: give freed memory back to the
     system at the end, as the worker then idles beside the next stage."""
     @wraps(run)
     def released(batches: Iterator) -> Iterator:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-            libc.malloc_trim(0)
+        release_memory()
     return released
 
 

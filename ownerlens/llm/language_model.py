@@ -5,21 +5,24 @@ it, from the word's own frequency, and from the size of the vocabulary. The mixt
 on how frequent the word before it is; its weights are learned by expectation-maximisation on
 the counts of documents set aside from the training documents.
 
-Every pair of words that follow each other has a row with its count and the counts of both
-words, however rare they are. The pair's probability is worked out there once, and documents
-add up those of their pairs.
+Every word and every pair of words that follow each other is counted, however rare it is.
+Documents are dealt into blocks of a bounded size. A block counts its own words and pairs, and
+Spark adds up the blocks' counts. Most pairs occur in one block only, which knows their counts
+already; so only the totals of the others go back to the blocks, where the texts are scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import blocks, mixed, releases_memory, stored, words
+from ownerlens.llm.common import blocks, mixed, release_memory, stored, words
 from ownerlens.llm.language_id import is_held_out
 from ownerlens.session import read_table
 
@@ -27,46 +30,130 @@ SET_ASIDE = 8              # one training document in so many gives held-out cou
 CONTEXTS = 16              # buckets of context frequency, by powers of 4
 STEPS = 40                 # of expectation-maximisation
 END = np.uint64(1)         # the token after a text's last word, and before its first
+TEXT_BYTES = 12 << 20      # of a block of documents, about
+PARTS = 2                  # counting and scoring take so many runs each, so that one run needs less disk
 _BINS = 64                 # ratio of two estimates in the held-out histogram, by half powers of 2
-
-
-def _pairs(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, pair, context, word) for each word of texts that lie end to end, and for the END
-    of each text; ``pair`` is a hash of context and word."""
-    hashes, counts = words(raw, offs)
-    tokens = np.insert(hashes, np.cumsum(counts), END)
-    before = np.roll(tokens, 1)  # every text follows an END
-    return np.repeat(np.arange(len(counts)), counts + 1), mixed(mixed(before) + tokens), before, tokens
-
-
-@releases_memory
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with their counts in training documents (n), and in those not set aside (kept)."""
-    for batch in batches:
-        for rows, raw, offs in blocks(batch):
-            text, pair, context, word = _pairs(raw, offs)
-            kind = rows.column("kind").to_numpy()[text]
-            pair, first, at = np.unique(pair, return_index=True, return_inverse=True)
-            yield pa.record_batch({
-                "pair": pair.view(np.int64), "context": context[first].view(np.int64),
-                "word": word[first].view(np.int64),
-                "n": np.bincount(at, kind > 0, len(pair)).astype(np.int64),
-                "kept": np.bincount(at, kind == 1, len(pair)).astype(np.int64)})
-
-
-@releases_memory
-def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of each document and how often it has them."""
-    for batch in batches:
-        for rows, raw, offs in blocks(batch):
-            text, pair, _, _ = _pairs(raw, offs)
-            order = np.lexsort((pair, text))
-            text, pair = text[order], pair[order]
-            new = np.ones(len(pair), bool)
-            new[1:] = (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])
-            at = np.flatnonzero(new)
-            yield pa.record_batch({"key": rows.column("key").to_numpy()[text[at]], "pair": pair[at].view(np.int64),
-                                   "times": np.diff(np.append(at, len(pair))).astype(np.int32)})
+_ROWS = 1 << 16            # of a batch that goes back to Spark
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in here leave no shuffle files behind, which otherwise stay on disk
+    until the driver collects its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, kind, word, pair) for each word of ``texts`` and for the END of each text;
+    ``pair`` is a hash of the word and the one before it."""
+    counts, tokens = [], []
+    for batch in texts.select(["text"]).to_batches():
+        for _, raw, offs in blocks(batch):
+            hashes, n = words(raw, offs)
+            tokens.append(np.insert(hashes, np.cumsum(n), END))
+            counts.append(n + 1)
+    word = np.concatenate(tokens)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+    pair = mixed(mixed(np.roll(word, 1)) + word)  # every text follows an END
+    return text, texts.column("kind").to_numpy().astype(np.int8)[text], word, pair
+
+
+def _tally(grams: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``grams``, where each stands among them, and their counts in training
+    documents and in those not set aside."""
+    found, at = np.unique(grams, return_inverse=True)
+    counts = [np.bincount(at, chosen, len(found)).astype(np.int64) for chosen in (kind > 0, kind == 1)]
+    return found, at.astype(np.int32), np.stack(counts)
+
+
+def _block_counts(part: int) -> Callable[[pa.Table], pa.Table]:
+    """A row for each word and pair of a block, of one part of them."""
+    def counts(texts: pa.Table) -> pa.Table:
+        _, kind, *both = _tokens(texts)
+        out = []
+        for single, grams in zip((True, False), both, strict=True):
+            chosen = grams % np.uint64(PARTS) == part
+            grams, _, (n, kept) = _tally(grams[chosen], kind[chosen])
+            # Neighbours with equal counts and near hashes take less room in a shuffle.
+            order = np.argsort((np.minimum(n, 15) * 16 + np.minimum(kept, 15)).astype(np.uint8), kind="stable")
+            out.append(pa.record_batch({
+                "gram": grams[order].view(np.int64), "single": np.full(len(grams), single),
+                "block": np.full(len(grams), texts.column("block")[0].as_py(), np.int32),
+                "n": n[order], "kept": kept[order]}))
+        release_memory()
+        return pa.Table.from_batches(pa.Table.from_batches(out).to_batches(_ROWS), out[0].schema)
+    return counts
+
+
+def _looked_up(texts: pa.Table, totals: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some tokens of a block at a time: the text of each, and the counts of its pair, its word
+    and the word before. What has no row in ``totals`` has the counts that it has in ``texts``."""
+    text, kind, *both = _tokens(texts)
+    given = totals.column("gram").to_numpy().view(np.uint64)
+    total = np.stack([totals.column("n").to_numpy(), totals.column("kept").to_numpy()])
+    found = []
+    while both:  # first the pairs, then the words; neither is held any longer than needed
+        grams, at, counts = _tally(both.pop(), kind)
+        place = np.minimum(np.searchsorted(grams, given), len(grams) - 1)
+        same = grams[place] == given
+        counts[:, place[same]] = total[:, same]
+        found += [at, counts]
+    pair_at, pair_counts, word_at, word_counts = found
+    before_at = np.roll(word_at, 1)
+    for start in range(0, len(text), _ROWS):
+        some = slice(start, start + _ROWS)
+        yield text[some], pair_counts[:, pair_at[some]], word_counts[:, word_at[some]], word_counts[:, before_at[some]]
+
+
+def _bucket(context_n: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(context_n, 1)) // 2, CONTEXTS - 1).astype(np.int64)
+
+
+def _bin(p: np.ndarray) -> np.ndarray:
+    size = np.floor(-2 * np.log2(np.where(p > 0, p, 1)))
+    return np.where(p > 0, np.clip(size, 0, _BINS - 2), _BINS - 1).astype(np.int64)
+
+
+def _held_out_cells(kept: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Counts the tokens of texts set aside by cell of the held-out histogram."""
+    def cells(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        seen = np.zeros(CONTEXTS * _BINS * _BINS, np.int64)
+        for _, pair, word, context in _looked_up(texts, totals):
+            two, one = _bin(pair[1] / np.maximum(context[1], 1)), _bin(word[1] / max(1, kept))
+            seen += np.bincount((_bucket(context[0]) * _BINS + two) * _BINS + one, minlength=len(seen))
+        at = np.flatnonzero(seen)
+        release_memory()
+        return pa.table({"cell": at, "n": seen[at]})
+    return cells
+
+
+def _scores(mixture: np.ndarray, total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores the texts of a block."""
+    def scores(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        sums = np.zeros((4, len(texts)))
+        for text, (pair_n, _), (word_n, _), (context_n, _) in _looked_up(texts, totals):
+            two, one, none = mixture[:, _bucket(context_n)]
+            p = two * pair_n / np.maximum(context_n, 1) + one * word_n / max(1, total) + none / (distinct + 1)
+            base = np.log10((word_n + 0.5) / (total + 0.5 * (distinct + 1)))
+            first, last = text[0], text[-1] + 1
+            for i, x in enumerate((None, word_n > 0, base, np.log10(p))):
+                sums[i, first:last] += np.bincount(text - first, x)
+        # Rows that repeat whole have one key.
+        key, at = np.unique(texts.column("key").to_numpy(), return_index=True)
+        n_tokens, n_known, base_score, score = sums[:, at]
+        release_memory()
+        return pa.table({"key": key, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
+                         "base_score": base_score, "score": score})
+    return scores
 
 
 def learn_mixture(histogram: np.ndarray, floor: float) -> np.ndarray:
@@ -85,11 +172,6 @@ def learn_mixture(histogram: np.ndarray, floor: float) -> np.ndarray:
     return np.maximum(out, 1e-6) / np.maximum(out, 1e-6).sum(1, keepdims=True)
 
 
-def _bin(p: Column) -> Column:
-    return F.when(p > 0, F.least(F.greatest(F.floor(-2 * F.log2(p)), F.lit(0)), F.lit(_BINS - 2))).otherwise(
-        _BINS - 1).cast("int")
-
-
 def score_texts(documents: DataFrame, text: str = "text", training: Column | None = None,
                 key: str = "doc_id") -> DataFrame:
     """``documents`` plus ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
@@ -103,47 +185,47 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
     row_key = F.xxhash64(F.col(key), F.col(text))
     training = F.coalesce(training, F.lit(False)) if training is not None else F.lit(True)
     aside = F.pmod(F.xxhash64(F.lit(1), key, text), F.lit(SET_ASIDE)) == 0
+    size = documents.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    # Training documents are of kind 1, or 2 if set aside; others are of kind 0.
     rows = documents.select(row_key.alias("key"), F.col(text).alias("text"),
-                            F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"))
-    pairs = stored(rows.select("text", "kind").mapInArrow(
-        _pair_counts, "pair long, context long, word long, n long, kept long")
-        .groupBy("pair").agg(F.min("context").alias("context"), F.min("word").alias("word"),
-                             F.sum("n").alias("n"), F.sum("kept").alias("kept")), "pairs")
-    # A word is as often a context as a word, as END stands on both sides of a text.
-    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("kept").alias("word_kept")), "words")
-    total, kept, distinct = counts.agg(F.coalesce(F.sum("word_n"), F.lit(0)), F.coalesce(F.sum("word_kept"), F.lit(0)),
-                                       F.count_if(F.col("word_n") > 0)).first()
-    contexts = counts.toDF("context", "context_n", "context_kept")
-    bucket = F.least(F.floor(F.log2(F.greatest("context_n", F.lit(1))) / 2), F.lit(CONTEXTS - 1)).cast("int")
-    pairs = stored(pairs.join(counts, "word").join(contexts, "context").withColumn("bucket", bucket), "counted-pairs")
-
-    floor = 1 / (distinct + 1)
-    cells = pairs.where("n > kept").groupBy(
-        "bucket", _bin(F.col("kept") / F.greatest("context_kept", F.lit(1))).alias("two"),
-        _bin(F.col("word_kept") / max(1, kept)).alias("one")).agg(F.sum(F.col("n") - F.col("kept")).alias("n"))
-    histogram = np.zeros((CONTEXTS, _BINS, _BINS))
-    for r in cells.collect():  # at most one row for each cell
-        histogram[r.bucket, r.two, r.one] = r.n
-    mixture = F.array(*[F.array(*map(F.lit, w)) for w in learn_mixture(histogram, floor).tolist()])[F.col("bucket")]
-    p = (mixture[0] * F.col("n") / F.greatest("context_n", F.lit(1)) + mixture[1] * F.col("word_n") / max(1, total)
-         + mixture[2] * floor)
-    scored = pairs.select("pair", (F.col("word") == int(END)).cast("int").alias("ends"),
-                          (F.col("word_n") > 0).cast("int").alias("known"),
-                          F.log10((F.col("word_n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("base"),
-                          F.log10(p).alias("log_p"))
-
-    def added(column: str) -> Column:
-        # Rows that repeat whole have one key; each brings one END.
-        return F.sum(F.col("times") * F.col(column)) / F.sum(F.col("times") * F.col("ends"))
-
-    sums = (rows.select("key", "text").mapInArrow(_document_pairs, "key long, pair long, times int")
-            .join(scored, "pair").groupBy("key").agg(
-                (F.sum("times") / F.sum(F.col("times") * F.col("ends"))).cast("long").alias("n_tokens"),
-                added("known").cast("long").alias("n_known"), added("base").alias("base_score"),
-                added("log_p").alias("score")))
-    keep = [F.col("row")[c].alias(c) for c in documents.columns if c not in own]
-    return (documents.select(F.struct("*").alias("row"), row_key.alias("key")).join(sums, "key").select(
-        *keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+                            F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"),
+                            F.pmod(row_key, F.lit(1 + size // TEXT_BYTES)).cast("int").alias("block"))
+
+    with shuffles_removed(documents.sparkSession):
+        # At most one row of each block has a word or pair, however frequent it is.
+        everywhere = Window.partitionBy("gram")
+        totals = reduce(DataFrame.union, [stored(
+            rows.drop("key").groupBy("block").applyInArrow(
+                _block_counts(part), "gram long, single boolean, block int, n long, kept long")
+            .withColumns({"all_n": F.sum("n").over(everywhere), "all_kept": F.sum("kept").over(everywhere),
+                          "first": F.min("block").over(everywhere)})
+            .select("block", "gram", F.col("all_n").alias("n"), F.col("all_kept").alias("kept"),
+                    F.expr("single and block = first").alias("word"), F.expr("all_n > n").alias("elsewhere"),
+                    # Texts set aside are also looked at without the others of their block.
+                    F.expr("n > kept and (all_n > n or all_kept > 0)").alias("aside"))
+            .where("word or elsewhere or aside"), "word-counts") for part in range(PARTS)])
+        total, kept, distinct = totals.where("word").agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+        histogram = np.zeros(CONTEXTS * _BINS * _BINS)
+        cells = rows.where("kind = 2").groupBy("block").cogroup(
+            totals.where("aside").select("block", "gram", "n", "kept").groupBy("block")).applyInArrow(
+            _held_out_cells(kept), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        for r in cells.collect():  # at most one row for each cell
+            histogram[r.cell] = r.n
+        mixture = learn_mixture(histogram, 1 / (distinct + 1)).T
+        scores = reduce(DataFrame.union, [stored(
+            rows.where(F.col("block") % PARTS == part).groupBy("block").cogroup(
+                totals.where(F.col("elsewhere") & (F.col("block") % PARTS == part)).select(
+                    "block", "gram", "n", F.lit(0).alias("kept")).groupBy("block")).applyInArrow(
+                _scores(mixture, total, distinct),
+                "key long, n_tokens long, n_known long, base_score double, score double"),
+            "scores") for part in range(PARTS)])
+
+    kept_columns = {f"_{i}": c for i, c in enumerate(documents.columns) if c not in own}
+    return (documents.select(row_key.alias("key"), *[F.col(f"`{c}`").alias(i) for i, c in kept_columns.items()])
+            .join(scores, "key").select(*[F.col(i).alias(c) for i, c in kept_columns.items()], "n_tokens", "n_known",
+                                        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def language_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,17 @@
 import os
 import re
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ownerlens.llm import (common, decontaminate, language_id, language_model, license_scan, line_dedup,
                            near_dedup, page_text, quality, token_ids, url_filter)
+from ownerlens.session import checkpoint_root
 
 WORDS = "amber bolt cedar dune ember fjord grove heath inlet jetty knoll ledge marsh notch orbit pier".split()
 
@@ -154,6 +159,49 @@ def test_rare_contexts_keep_their_own_counts(spark):
     assert out[6].score > out[5].score + 0.1 and out[6].base_score == pytest.approx(out[5].base_score)
 
 
+def test_scores_equal_plain_counts_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES", 500)
+    texts = [prose(i % 90, 25) for i in range(120)] + ODD
+    rows = docs(spark, texts)
+    aside = {r.doc_id for r in rows.where(F.pmod(F.xxhash64(F.lit(1), "doc_id", "text"), F.lit(8)) == 0).collect()}
+    tokens = [["\n", *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "\n"] for t in texts]
+
+    def counts(chosen):
+        return (Counter(w for i in chosen for w in tokens[i][1:]),
+                Counter(p for i in chosen for p in pairwise(tokens[i])))
+
+    training = [i for i in range(len(texts)) if i % 5]
+    (word, pair), (kept_word, kept_pair) = counts(training), counts([i for i in training if i not in aside])
+    total, kept, floor = sum(word.values()), sum(kept_word.values()), 1 / (len(word) + 1)
+
+    def size(p):
+        return min(max(int(np.floor(-2 * np.log2(p))), 0), 62) if p else 63
+
+    def bucket(w):
+        return min(int(np.log2(max(word[w], 1)) / 2), 15)
+
+    histogram = np.zeros((16, 64, 64))
+    for a, b in (p for i in training if i in aside for p in pairwise(tokens[i])):
+        histogram[bucket(a), size(kept_pair[a, b] / max(kept_word[a], 1)), size(kept_word[b] / kept)] += 1
+    mixture = language_model.learn_mixture(histogram, floor)
+    out = language_model.score_texts(rows, training=F.col("doc_id") % 5 != 0).collect()
+    assert histogram.sum() > 100 and len(out) == len(texts)
+    for r in out:
+        p = [mixture[bucket(a)] @ (pair[a, b] / max(word[a], 1), word[b] / total, floor) for a, b in pairwise(tokens[r.doc_id])]
+        assert r.score == pytest.approx(np.log10(p).sum())
+        assert (r.n_tokens, r.n_known) == (len(p), sum(word[w] > 0 for w in tokens[r.doc_id][1:]))
+
+
+def test_language_model_stores_less_than_the_texts(spark):
+    # Made-up words, most pairs of which occur once.
+    picks = np.random.default_rng(5).integers(0, 2000, (400, 500))
+    texts = [" ".join(f"w{k}" for k in row) for row in picks]
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    before = {*folder.rglob("*.parquet")}
+    assert language_model.score_texts(docs(spark, texts)).count() == 400
+    assert sum(p.stat().st_size for p in {*folder.rglob("*.parquet")} - before if p.is_file()) < sum(map(len, texts))
+
+
 def test_page_text_without_template(spark):
     page = ('<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div><div>Read our rules</div><div>'
             '<h1>Title {0}</h1><p>Words &amp; more\n {1}<br>x<p>Second {0}</div></div><div class="comments">no</div>')
