@@ -6,9 +6,9 @@ on how frequent the word before it is; its weights are learned by expectation-ma
 the counts of documents set aside from the training documents.
 
 Every word and every pair of words that follow each other is counted, however rare it is.
-Documents are dealt into blocks of a bounded size. A block counts its own words and pairs, and
-Spark adds up the blocks' counts. Most pairs occur in one block only, which knows their counts
-already; so only the totals of the others go back to the blocks, where the texts are scored.
+Documents that stand together form blocks of a bounded size, so each block is counted where it
+is read. Spark adds up the blocks' counts. Most pairs occur in one block only, which knows their
+counts already; so only the totals of the others go back to the blocks, where the texts are scored.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownerlens.llm.common import blocks, mixed, release_memory, stored, words
+from ownerlens.llm.common import blocks, mixed, release_memory, releases_memory, stored, words
 from ownerlens.llm.language_id import is_held_out
 from ownerlens.session import read_table
 
@@ -52,6 +55,32 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def _in_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds each text's ``block``: about ``size`` bytes of texts that follow each other."""
+    @releases_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            yield batch.append_column("block", pa.array(first + (before + np.cumsum(lengths, dtype=np.int64)) // size))
+            before += int(lengths.sum())
+    return run
+
+
+def _block_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The texts of one block after the other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]):
+            if held and held[0].column("block")[0].as_py() != block[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, kind, word, pair) for each word of ``texts`` and for the END of each text;
     ``pair`` is a hash of the word and the one before it."""
@@ -75,8 +104,9 @@ def _tally(grams: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return found, at.astype(np.int32), np.stack(counts)
 
 
-def _block_counts(part: int) -> Callable[[pa.Table], pa.Table]:
-    """A row for each word and pair of a block, of one part of them."""
+def _block_counts(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each word and pair of a block, of one part of them. Where two tasks read one
+    block, each gives its own rows."""
     def counts(texts: pa.Table) -> pa.Table:
         _, kind, *both = _tokens(texts)
         out = []
@@ -87,11 +117,16 @@ def _block_counts(part: int) -> Callable[[pa.Table], pa.Table]:
             order = np.argsort((np.minimum(n, 15) * 16 + np.minimum(kept, 15)).astype(np.uint8), kind="stable")
             out.append(pa.record_batch({
                 "gram": grams[order].view(np.int64), "single": np.full(len(grams), single),
-                "block": np.full(len(grams), texts.column("block")[0].as_py(), np.int32),
+                "block": np.full(len(grams), texts.column("block")[0].as_py()),
                 "n": n[order], "kept": kept[order]}))
         release_memory()
-        return pa.Table.from_batches(pa.Table.from_batches(out).to_batches(_ROWS), out[0].schema)
-    return counts
+        return pa.Table.from_batches(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _block_tables(batches):
+            yield from counts(texts).to_batches(_ROWS)
+        release_memory()
+    return run
 
 
 def _looked_up(texts: pa.Table, totals: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,12 +182,10 @@ def _scores(mixture: np.ndarray, total: int, distinct: int) -> Callable[[pa.Tabl
             first, last = text[0], text[-1] + 1
             for i, x in enumerate((None, word_n > 0, base, np.log10(p))):
                 sums[i, first:last] += np.bincount(text - first, x)
-        # Rows that repeat whole have one key.
-        key, at = np.unique(texts.column("key").to_numpy(), return_index=True)
-        n_tokens, n_known, base_score, score = sums[:, at]
+        n_tokens, n_known, base_score, score = sums
         release_memory()
-        return pa.table({"key": key, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
-                         "base_score": base_score, "score": score})
+        return pa.table({"key": texts.column("key"), "n_tokens": n_tokens.astype(np.int64),
+                         "n_known": n_known.astype(np.int64), "base_score": base_score, "score": score})
     return scores
 
 
@@ -185,18 +218,18 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
     row_key = F.xxhash64(F.col(key), F.col(text))
     training = F.coalesce(training, F.lit(False)) if training is not None else F.lit(True)
     aside = F.pmod(F.xxhash64(F.lit(1), key, text), F.lit(SET_ASIDE)) == 0
-    size = documents.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     # Training documents are of kind 1, or 2 if set aside; others are of kind 0.
-    rows = documents.select(row_key.alias("key"), F.col(text).alias("text"),
-                            F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"),
-                            F.pmod(row_key, F.lit(1 + size // TEXT_BYTES)).cast("int").alias("block"))
+    # They are stored with their blocks, as another run may read them in another order.
+    rows = stored(documents.select(row_key.alias("key"), F.col(text).alias("text"),
+                                   F.when(~training, 0).when(aside, 2).otherwise(1).cast("int").alias("kind"))
+                  .mapInArrow(_in_blocks(TEXT_BYTES), "key long, text string, kind int, block long"), "texts")
 
     with shuffles_removed(documents.sparkSession):
-        # At most one row of each block has a word or pair, however frequent it is.
+        # At most one row of each block and task has a word or pair, however frequent it is.
         everywhere = Window.partitionBy("gram")
         totals = reduce(DataFrame.union, [stored(
-            rows.drop("key").groupBy("block").applyInArrow(
-                _block_counts(part), "gram long, single boolean, block int, n long, kept long")
+            rows.drop("key").mapInArrow(
+                _block_counts(part), "gram long, single boolean, block long, n long, kept long")
             .withColumns({"all_n": F.sum("n").over(everywhere), "all_kept": F.sum("kept").over(everywhere),
                           "first": F.min("block").over(everywhere)})
             .select("block", "gram", F.col("all_n").alias("n"), F.col("all_kept").alias("kept"),
@@ -204,7 +237,7 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
                     # Texts set aside are also looked at without the others of their block.
                     F.expr("n > kept and (all_n > n or all_kept > 0)").alias("aside"))
             .where("word or elsewhere or aside"), "word-counts") for part in range(PARTS)])
-        total, kept, distinct = totals.where("word").agg(
+        total, kept, distinct = totals.where("word").dropDuplicates(["gram"]).agg(
             F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
         histogram = np.zeros(CONTEXTS * _BINS * _BINS)
@@ -214,13 +247,14 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
         for r in cells.collect():  # at most one row for each cell
             histogram[r.cell] = r.n
         mixture = learn_mixture(histogram, 1 / (distinct + 1)).T
+        run = F.pmod(F.xxhash64("block"), F.lit(PARTS))
         scores = reduce(DataFrame.union, [stored(
-            rows.where(F.col("block") % PARTS == part).groupBy("block").cogroup(
-                totals.where(F.col("elsewhere") & (F.col("block") % PARTS == part)).select(
+            rows.where(run == part).groupBy("block").cogroup(
+                totals.where(F.col("elsewhere") & (run == part)).select(
                     "block", "gram", "n", F.lit(0).alias("kept")).groupBy("block")).applyInArrow(
                 _scores(mixture, total, distinct),
                 "key long, n_tokens long, n_known long, base_score double, score double"),
-            "scores") for part in range(PARTS)])
+            "scores") for part in range(PARTS)]).dropDuplicates(["key"])  # rows that repeat whole have one key
 
     kept_columns = {f"_{i}": c for i, c in enumerate(documents.columns) if c not in own}
     return (documents.select(row_key.alias("key"), *[F.col(f"`{c}`").alias(i) for i, c in kept_columns.items()])

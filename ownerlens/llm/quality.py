@@ -152,11 +152,14 @@ def common_words(rows: DataFrame) -> dict[str, list[int]]:
             for part, raw, offs in blocks(batch):
                 hashes, counts = words(raw, offs, fold=False)
                 langs, lang = np.unique(np.array(part.column("lang").to_pylist(), str), return_inverse=True)
-                once = np.unique(np.stack([np.repeat(np.arange(len(counts)), counts).astype(np.uint64), hashes]), axis=1)
-                pairs, n = np.unique(np.stack([lang[once[0].astype(int)].astype(np.uint64), once[1]]), axis=1,
-                                     return_counts=True)
-                yield pa.record_batch({"lang": pa.array(langs[pairs[0].astype(int)].tolist(), pa.string()),
-                                       "word": pairs[1].view(np.int64), "n": n})
+                # Words are numbered, so that one number stands for a word of a text, or of a language.
+                found, word = np.unique(hashes, return_inverse=True)
+                size = max(1, len(found))
+                text, word = np.divmod(np.unique(np.repeat(np.arange(len(counts)), counts) * size + word), size)
+                pairs, n = np.unique(lang[text] * size + word, return_counts=True)
+                lang, word = np.divmod(pairs, size)
+                yield pa.record_batch({"lang": pa.array(langs.tolist(), pa.string()).take(pa.array(lang)),
+                                       "word": found[word].view(np.int64), "n": n})
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = (different.mapInArrow(count, "lang string, word long, n long")

@@ -202,6 +202,34 @@ def test_language_model_stores_less_than_the_texts(spark):
     assert sum(p.stat().st_size for p in {*folder.rglob("*.parquet")} - before if p.is_file()) < sum(map(len, texts))
 
 
+def test_texts_are_counted_where_they_are_read(spark, monkeypatch):
+    plans = []
+
+    def kept(rows, label):
+        plans.append((label, rows._jdf.queryExecution().executedPlan().toString()))
+        return common.stored(rows, label)
+
+    monkeypatch.setattr(language_model, "stored", kept)
+    assert language_model.score_texts(docs(spark, [prose(i, 20) for i in range(9)])).count() == 9
+    counting = [plan for label, plan in plans if label == "word-counts"]
+    assert counting and all(plan.count("Exchange hashpartitioning") == 1 for plan in counting)
+
+
+def test_blocks_in_several_tasks_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES", 2000)
+    rows = docs(spark, [prose(i % 40, 25) for i in range(60)] + ODD)
+    rows = rows.union(rows).union(spark.createDataFrame([(None, "a b", "x"), (None, None, "x")], rows.schema))
+
+    def scores():
+        return sorted((r.doc_id is None, r.doc_id or 0, r.text or "", r.n_tokens, r.n_known, r.train_tokens,
+                       round(r.base_score, 6), round(r.score, 6)) for r in language_model.score_texts(rows).collect())
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "stored", lambda out, label: (
+        common.stored(out.repartition(5) if label == "texts" else out, label)))
+    assert len(whole) == rows.count() and scores() == whole
+
+
 def test_page_text_without_template(spark):
     page = ('<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div><div>Read our rules</div><div>'
             '<h1>Title {0}</h1><p>Words &amp; more\n {1}<br>x<p>Second {0}</div></div><div class="comments">no</div>')
@@ -312,3 +340,18 @@ def test_common_words_come_from_every_text(spark):
     known = " ".join(f"wort{k}" for k in range(quality.COMMON_WORDS)).encode()
     expected, _ = common.words(np.frombuffer(known, np.uint8), np.array([0, len(known)]), fold=False)
     assert set(quality.common_words(rows)["de"]) == set(expected.view(np.int64).tolist())
+
+
+def test_common_words_count_a_text_once(spark):
+    texts = [" ".join(prose(i % 50, 60).split()[:i % 9 * 7]) for i in range(120)] + ODD + ["Same same Same"] * 3
+    rows = [(t, lang) for i, t in enumerate(texts) for lang in (["de", "fr", None][i % 3], "it")]
+    rows += [("few texts", "nl")] * (quality.MIN_DOCUMENTS - 1)
+    expected = {}
+    for lang in ("de", "fr", "it"):
+        n = Counter(w for t in {t for t, x in rows if x == lang and t} for w in set(re.findall(r"[^\x20\x09-\x0D]+", t)))
+        raw = {w: np.frombuffer(w.encode(), np.uint8) for w in n}
+        hashed = {int(common.words(b, np.array([0, len(b)]), fold=False)[0].view(np.int64)[0]): n[w] for w, b in raw.items()}
+        expected[lang] = sorted(hashed, key=lambda h: (-hashed[h], h))[:quality.COMMON_WORDS]
+    found = quality.common_words(spark.createDataFrame(rows, "text string, lang string"))
+    assert {x: sorted(h) for x, h in found.items()} == {x: sorted(h) for x, h in expected.items()}
+    assert all(len(h) == quality.COMMON_WORDS for h in found.values())
