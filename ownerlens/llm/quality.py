op4_quality_rules: count words and figures with cheaper array steps

Symptom: The quality rules spent most of their time in Python, on counting the words of each language and the base figures of each text.
Evidence: A profile showed the stable argsort of word windows, np.unique through its hash table, np.isin over every byte, and label strings repeated for each counted word.
Fix: Windows are sorted without keeping ties in order, distinct words come from a sort, symbols from a byte table, and languages are numbers while their words are counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 345 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4803 -> 2010 s, shuffle 2.14 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 30.24 -> 30.24 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 243 -> 210 MB; with hot keys, at 0.6 GB of input CPU 288 -> 196 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ MIN_DOCUMENTS = 10         # a language with fewer has no reference of its own
 LANGUAGES = 200            # labels with a reference, those of most documents
 # Character classes: a-z, A-Z, digits, white space, punctuation, other ASCII, beyond ASCII.
 PUNCTUATION = ".,;:'\"()-"
+SYMBOLS = "#*$%&|<>"
 CLASSES = 7
 SHARES = 1001              # a class's share of a text, in thousandths
 
@@ -62,23 +65,29 @@ def _byte_classes() -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=1)
+def _symbol_bytes() -> np.ndarray:
+    """Which bytes are symbols of markup or code."""
+    out = np.zeros(256, bool)
+    out[[ord(c) for c in SYMBOLS]] = True
+    return out
+
+
 def _sums(flags: np.ndarray, offs: np.ndarray) -> np.ndarray:
     """How many flags are set in each text."""
-    at = np.flatnonzero(flags)
-    return np.diff(np.searchsorted(at, offs))
+    return np.array([np.count_nonzero(flags[a:b]) for a, b in pairwise(offs.tolist())], np.int64)
 
 
 def histograms(raw: np.ndarray, offs: np.ndarray, hashes: np.ndarray, counts: np.ndarray,
                known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its characters by class, and its words by ``known`` word (others last)."""
     n = len(counts)
-    text = np.repeat(np.arange(n), np.diff(offs))
     width = CLASSES + 1
-    chars = np.bincount(text * width + _byte_classes()[raw], minlength=n * width)
+    chars = np.bincount(np.repeat(np.arange(n) * width, np.diff(offs)) + _byte_classes()[raw], minlength=n * width)
     at = np.searchsorted(known, hashes)
     word = np.where(np.append(known, np.uint64(0))[at] == hashes, at, len(known))
-    text, width_w = np.repeat(np.arange(n), counts), len(known) + 1
-    common = np.bincount(text * width_w + word, minlength=n * width_w)
+    width_w = len(known) + 1
+    common = np.bincount(np.repeat(np.arange(n) * width_w, counts) + word, minlength=n * width_w)
     return chars.reshape(n, width)[:, :CLASSES], common.reshape(n, width_w)
 
 
@@ -92,7 +101,7 @@ def repeated_words(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     window = (h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1]) * np.uint64(0xD6E8FEB86659FD93) + h[2:]
     window ^= text[2:].astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
     inside = np.flatnonzero(text[:-2] == text[2:])
-    order = inside[np.argsort(window[inside], kind="stable")]
+    order = inside[np.argsort(window[inside])]
     same = window[order][1:] == window[order][:-1]
     twice = np.zeros(len(order), bool)
     twice[1:] |= same
@@ -113,7 +122,7 @@ def measures(rows: pa.RecordBatch, text: str, raw: np.ndarray, offs: np.ndarray,
         dup.append(len(lines) - len(set(lines)))
     return {"n_words": counts,
             "word_chars": _sums(inside & ~space_bytes()[raw], offs),
-            "n_symbols": _sums(np.isin(raw, np.frombuffer(b"#*$%&|<>", np.uint8)), offs),
+            "n_symbols": _sums(_symbol_bytes()[raw], offs),
             "n_dup_lines": np.array(dup, np.int64),
             "n_repeat_words": repeated_words(hashes, counts)}
 
@@ -140,7 +149,8 @@ def common_words(rows: DataFrame) -> dict[str, list[int]]:
              .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect())
     if not found:
         return {}
-    learned = rows.where(F.col("lang").isin([r.lang for r in found])).withColumn("doc", fingerprint(F.col("text")))
+    langs = [r.lang for r in found]
+    learned = rows.where(F.col("lang").isin(langs)).withColumn("doc", fingerprint(F.col("text")))
     # Only texts that may have copies are moved to drop these.
     copied = stored(learned.groupBy("lang", "doc").count().where("count > 1").select("lang", "doc"), "copied-texts")
     different = learned.join(copied, ["lang", "doc"], "left_anti").select("lang", "text").unionByName(
@@ -151,23 +161,25 @@ def common_words(rows: DataFrame) -> dict[str, list[int]]:
         for batch in batches:
             for part, raw, offs in blocks(batch):
                 hashes, counts = words(raw, offs, fold=False)
-                langs, lang = np.unique(np.array(part.column("lang").to_pylist(), str), return_inverse=True)
+                lang = part.column("lang")
+                lang = pc.index_in(lang, pa.array(langs, lang.type)).to_numpy().astype(np.int64)
                 # Words are numbered, so that one number stands for a word of a text, or of a language.
                 found, word = np.unique(hashes, return_inverse=True)
                 size = max(1, len(found))
-                text, word = np.divmod(np.unique(np.repeat(np.arange(len(counts)), counts) * size + word), size)
+                # With counts np.unique sorts, which takes a fraction of the time that its hash table takes.
+                once, _ = np.unique(np.repeat(np.arange(len(counts)) * size, counts) + word, return_counts=True)
+                text, word = np.divmod(once, size)
                 pairs, n = np.unique(lang[text] * size + word, return_counts=True)
                 lang, word = np.divmod(pairs, size)
-                yield pa.record_batch({"lang": pa.array(langs.tolist(), pa.string()).take(pa.array(lang)),
-                                       "word": found[word].view(np.int64), "n": n})
+                yield pa.record_batch({"lang": lang.astype(np.int32), "word": found[word].view(np.int64), "n": n})
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = (different.mapInArrow(count, "lang string, word long, n long")
+    top = (different.mapInArrow(count, "lang int, word long, n long")
            .groupBy("lang", "word").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMMON_WORDS).collect())
-    out: dict[str, list[int]] = {r.lang: [] for r in found}
+    out: dict[str, list[int]] = {lang: [] for lang in langs}
     for r in top:
-        out[r.lang].append(r.word)
+        out[langs[r.lang]].append(r.word)
     return out
 
 

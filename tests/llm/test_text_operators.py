@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ ODD = [None, "", " ", "\n\n", "a", "é " * 30, "same line\nsame line", "same lin
 
 def test_word_hashes_equal_words():
     texts = ["The the THE x", "", "  x\n\tthe ", "é É"]
-    import pyarrow as pa
     ((_, raw, offs),) = common.blocks(pa.record_batch({"text": texts}))
     hashes, counts = common.words(raw, offs)
     assert counts.tolist() == [4, 0, 2, 2]
@@ -355,3 +355,38 @@ def test_common_words_count_a_text_once(spark):
     found = quality.common_words(spark.createDataFrame(rows, "text string, lang string"))
     assert {x: sorted(h) for x, h in found.items()} == {x: sorted(h) for x, h in expected.items()}
     assert all(len(h) == quality.COMMON_WORDS for h in found.values())
+
+
+def test_common_words_of_odd_labels(spark):
+    labels = ["", "en", "x" * 300, "En "]
+    rows = [(t, lang) for lang in labels for t in [f"word{len(lang)} both {i}" for i in range(12)] + ["", None]]
+    rows += [("word0 unlabelled", None)] * 20
+    found = quality.common_words(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(found) == set(labels)
+    for lang, hashed in found.items():
+        raw = np.frombuffer(f"both word{len(lang)}".encode(), np.uint8)
+        expected, _ = common.words(raw, np.array([0, len(raw)]), fold=False)
+        assert set(hashed[:2]) == set(expected.view(np.int64).tolist())
+
+
+def test_common_words_are_counted_by_number_of_label(spark, monkeypatch):
+    rows = spark.createDataFrame([(prose(i, 20), "de") for i in range(quality.MIN_DOCUMENTS)], "text string, lang string")
+    counted, run = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *args: counted.append(run(*args)) or counted[-1])
+    assert len(quality.common_words(rows)["de"]) == quality.COMMON_WORDS
+    assert [dict(df.dtypes)["lang"] for df in counted] == ["int"]
+
+
+def test_repeated_words_and_figures_of_odd_texts():
+    texts = ["a b c a b c", "a b c", None, "", "x " * 9, "<p> é|é\n<p> é|é\n\n#", "a b", "* b c a b"]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    ((rows, raw, offs),) = common.blocks(batch)
+    found = quality.measures(rows, "text", raw, offs, *common.words(raw, offs, fold=False))
+    for i, text in enumerate(t or "" for t in texts):
+        split = text.split()
+        windows = Counter(zip(split, split[1:], split[2:]))
+        repeated = {k + step for k in range(len(split) - 2) for step in range(3) if windows[tuple(split[k:k + 3])] > 1}
+        lines = [x for x in text.split("\n") if x.strip()]
+        assert {name: int(n[i]) for name, n in found.items()} == {
+            "n_words": len(split), "word_chars": len("".join(split)), "n_symbols": sum(text.count(c) for c in "#*$%&|<>"),
+            "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated)}
