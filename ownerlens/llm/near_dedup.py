@@ -186,17 +186,29 @@ def _linked(classes: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: f
     return stored(merge_classes(classes, links), "classes")
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """Those of ``members`` whose bucket has several classes."""
+    halves = [F.col("class.a"), F.col("class.b")]
+    mixed_bands = members.groupBy("band").agg(
+        F.struct(*map(F.min, halves)).alias("low"), F.struct(*map(F.max, halves)).alias("high"))
+    return members.join(mixed_bands.where("low != high").select("band"), "band", "left_semi")
+
+
 def _led_pairs(members: DataFrame, leaders: int) -> DataFrame:
     """(doc, leader, a, b): every member of a bucket with each leader of another class, and
-    the two classes. Leaders have the smallest hashes, which differ between buckets."""
+    the two classes. Leaders have the smallest hashes, which differ between buckets. Two texts
+    that lead each other are one pair."""
+    # Most buckets have one class only, so they go before leaders are looked for.
+    members = stored(_in_mixed_buckets(members), "members")
     found = [F.min(F.struct(F.xxhash64("doc", "band", F.lit(i)).alias("rank"), "doc", "class"))
              for i in range(leaders)]
-    led = members.groupBy("band").agg(F.array(*found).alias("leads"), F.min("class").alias("low"),
-                                      F.max("class").alias("high")).where("low != high")
-    pairs = members.join(led.select("band", F.explode("leads").alias("lead")), "band")
-    return (pairs.where(F.col("class") != F.col("lead.class"))
-            .select("doc", F.col("lead.doc").alias("leader"), F.col("class").alias("a"),
-                    F.col("lead.class").alias("b")).distinct())
+    led = members.groupBy("band").agg(F.array(*found).alias("leads"))
+    pairs = members.join(led.select("band", F.explode("leads").alias("lead")), "band").where(
+        F.col("class") != F.col("lead.class"))
+    both = F.struct("doc", "class"), F.struct("lead.doc", "lead.class")
+    return pairs.select(F.least(*both).alias("x"), F.greatest(*both).alias("y")).select(
+        F.col("x.doc").alias("doc"), F.col("y.doc").alias("leader"), F.col("x.class").alias("a"),
+        F.col("y.class").alias("b")).distinct()
 
 
 @releases_memory
@@ -217,10 +229,7 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 def _rare_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(doc, leader, a, b): all pairs of texts of different classes that may reach
     ``similarity``, and their classes. Texts without another class in any bucket are left out."""
-    mixed_bands = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low != high").select("band")
-    texts = stored(members.join(mixed_bands, "band", "left_semi").select("doc", "class").distinct()
-                   .join(sets, "doc"), "unsettled")
+    texts = stored(_in_mixed_buckets(members).select("doc", "class").distinct().join(sets, "doc"), "unsettled")
     counts = texts.select("shingles").mapInArrow(_frequencies, "cell long, n long").groupBy("cell").agg(
         F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(CELLS, np.int64)

@@ -230,6 +230,19 @@ def test_blocks_in_several_tasks_and_repeated_rows(spark, monkeypatch):
     assert len(whole) == rows.count() and scores() == whole
 
 
+def test_texts_that_lead_each_other_are_one_pair(spark):
+    alone, one, two, three, four = [(i, 0) for i in range(5)]
+    rows = [(1, one, (7, 1)), (1, two, (7, 2)), (2, two, (7, 2)), (2, one, (7, 1)),  # classes that differ in a half only
+            (3, three, three), (3, four, three), (4, alone, alone), (5, three, three), (5, four, three), (5, one, (7, 1))]
+    members = spark.createDataFrame(rows, "band long, doc struct<a:long,b:long>, class struct<a:long,b:long>")
+    classes = {doc: name for _, doc, name in rows}
+    pairs = [tuple(map(tuple, r)) for r in near_dedup._led_pairs(members, 4).select("doc", "leader", "a", "b").collect()]
+    assert all((a, b) == (classes[x], classes[y]) for x, y, a, b in pairs)
+    found = {frozenset(p[:2]) for p in pairs}
+    assert len(pairs) == len(found)
+    assert {one, two} in found and found <= {frozenset((one, x)) for x in (two, three, four)}
+
+
 def test_page_text_without_template(spark):
     page = ('<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div><div>Read our rules</div><div>'
             '<h1>Title {0}</h1><p>Words &amp; more\n {1}<br>x<p>Second {0}</div></div><div class="comments">no</div>')
