@@ -106,25 +106,25 @@ def _tally(grams: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _block_counts(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each word and pair of a block, of one part of them. Where two tasks read one
-    block, each gives its own rows."""
-    def counts(texts: pa.Table) -> pa.Table:
+    block, each gives its own rows. Words have a ``source``, a number for each block and task."""
+    def counts(texts: pa.Table, source: int) -> pa.Table:
         _, kind, *both = _tokens(texts)
         out = []
-        for single, grams in zip((True, False), both, strict=True):
+        for source, grams in zip((source, None), both, strict=True):
             chosen = grams % np.uint64(PARTS) == part
             grams, _, (n, kept) = _tally(grams[chosen], kind[chosen])
             # Neighbours with equal counts and near hashes take less room in a shuffle.
             order = np.argsort((np.minimum(n, 15) * 16 + np.minimum(kept, 15)).astype(np.uint8), kind="stable")
             out.append(pa.record_batch({
-                "gram": grams[order].view(np.int64), "single": np.full(len(grams), single),
+                "gram": grams[order].view(np.int64), "source": pa.repeat(pa.scalar(source, pa.int64()), len(grams)),
                 "block": np.full(len(grams), texts.column("block")[0].as_py()),
                 "n": n[order], "kept": kept[order]}))
         release_memory()
         return pa.Table.from_batches(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _block_tables(batches):
-            yield from counts(texts).to_batches(_ROWS)
+        for source, texts in enumerate(_block_tables(batches), TaskContext.get().partitionId() << 32):
+            yield from counts(texts, source).to_batches(_ROWS)
         release_memory()
     return run
 
@@ -229,15 +229,16 @@ def score_texts(documents: DataFrame, text: str = "text", training: Column | Non
         everywhere = Window.partitionBy("gram")
         totals = reduce(DataFrame.union, [stored(
             rows.drop("key").mapInArrow(
-                _block_counts(part), "gram long, single boolean, block long, n long, kept long")
+                _block_counts(part), "gram long, source long, block long, n long, kept long")
             .withColumns({"all_n": F.sum("n").over(everywhere), "all_kept": F.sum("kept").over(everywhere),
-                          "first": F.min("block").over(everywhere)})
+                          "first": F.min("source").over(everywhere)})
             .select("block", "gram", F.col("all_n").alias("n"), F.col("all_kept").alias("kept"),
-                    F.expr("single and block = first").alias("word"), F.expr("all_n > n").alias("elsewhere"),
+                    # One row of each word, which counts it in the whole vocabulary.
+                    F.expr("source = first").alias("word"), F.expr("all_n > n").alias("elsewhere"),
                     # Texts set aside are also looked at without the others of their block.
                     F.expr("n > kept and (all_n > n or all_kept > 0)").alias("aside"))
             .where("word or elsewhere or aside"), "word-counts") for part in range(PARTS)])
-        total, kept, distinct = totals.where("word").dropDuplicates(["gram"]).agg(
+        total, kept, distinct = totals.where("word").agg(
             F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
         histogram = np.zeros(CONTEXTS * _BINS * _BINS)

@@ -215,6 +215,15 @@ def test_texts_are_counted_where_they_are_read(spark, monkeypatch):
     assert counting and all(plan.count("Exchange hashpartitioning") == 1 for plan in counting)
 
 
+def test_vocabulary_is_counted_without_moving_words(spark, monkeypatch):
+    rows = docs(spark, [prose(i, 20) for i in range(9)] + ODD)
+    plans, first = [], type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda df: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), first(df))[1])
+    assert language_model.score_texts(rows).count() == 9 + len(ODD)
+    assert plans and all("hashpartitioning" not in plan for plan in plans)
+
+
 def test_blocks_in_several_tasks_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TEXT_BYTES", 2000)
     rows = docs(spark, [prose(i % 40, 25) for i in range(60)] + ODD)
